@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (regions, categories) and per-geography totals stay far
+# below this; anything larger is left to a shuffle join (with AQE free to
+# convert it at run time when its real size turns out small).
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
+
+    The proof is a bounded scan: at most ``max_rows + 1`` rows are counted, so
+    the check costs little even when the table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).groupBy().agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return F.broadcast(df) if n <= max_rows else df
