@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY
+from ledgerline.operators import checks
+from ledgerline.plans import build, cleaning, feed, quality, storage
 from ledgerline.plans import metrics as m
 from ledgerline.plans import saved_queries as q
 from ledgerline.plans.models import ShopModels
-from ledgerline.sources.tables import RawTables
+from ledgerline.schemas import CONTRACTS, RAW_SCHEMAS
+from ledgerline.session import new_run_folder
+from ledgerline.sources.sinks import append_rows, delete_rows, read_snapshot, read_table, write_snapshot, write_table
+from ledgerline.sources.tables import RAW_TABLES, RawTables
 
 AS_OF = dt.date(2026, 12, 31)
 
@@ -267,3 +272,150 @@ def top_customer_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_product_categories(spark: SparkSession, folder: str) -> DataFrame:
     return q.top_product_categories(models(spark, folder).fct_product_performance, 5)
+
+
+# ---------------------------------------------------------------------------
+# data tests and contracts
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows without an email."""
+    return checks.check_not_null(RawTables(spark, folder).customers, "email")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids carried by more than one nightly order row."""
+    return checks.check_unique(RawTables(spark, folder).orders, "order_id")
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order statuses outside the accepted list, compared exactly."""
+    return checks.check_accepted_values(RawTables(spark, folder).orders, "status", quality.ORDER_STATUSES)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Order customer ids missing from the customer export."""
+    raw = RawTables(spark, folder)
+    return checks.check_relationships(raw.orders, "customer_id", raw.customers, "customer_id")
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL or repeated primary keys of the five keyed core marts."""
+    mm = models(spark, folder)
+    keyed = {name: c.key for name, c in CONTRACTS.items() if c.key}
+    return checks.check_constraints({name: mm.model(name) for name in keyed}, keyed)
+
+
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared column test over raw tables, staging models and marts."""
+    mm = models(spark, folder)
+    return quality.run_data_tests(lambda name: mm.raw.table(name) if name in RAW_TABLES else mm.model(name))
+
+
+# ---------------------------------------------------------------------------
+# builds (stored under a fresh folder of the shared checkpoint folder)
+
+
+def build_platform_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return build.build_platform_marts(models(spark, folder), new_run_folder(spark, "marts"))
+
+
+def build_marketing_marts(spark: SparkSession, folder: str) -> DataFrame:
+    mm, out = models(spark, folder), new_run_folder(spark, "marts")
+    build.build_platform_marts(mm, out)
+    return build.build_marketing_marts(mm, out)
+
+
+def build_finance_marts(spark: SparkSession, folder: str) -> DataFrame:
+    mm, out = models(spark, folder), new_run_folder(spark, "marts")
+    build.build_platform_marts(mm, out)
+    return build.build_finance_marts(mm, out)
+
+
+def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return build.build_all_marts(models(spark, folder), new_run_folder(spark, "marts"))
+
+
+# ---------------------------------------------------------------------------
+# cleaning
+
+
+def dedupe_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order; losing rows go to a quarantine table."""
+    out = new_run_folder(spark, "dedupe-orders")
+    kept, lost = cleaning.dedupe_raw_orders(RawTables(spark, folder).orders)
+    write_table(lost, f"{out}/raw_orders_quarantine", "Nightly order rows that lost to a later row of the same order.")
+    write_table(kept, f"{out}/raw_orders_clean", "Nightly orders, one row per order.")
+    return read_table(spark, f"{out}/raw_orders_clean")
+
+
+def dedupe_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer, the latest registration; other rows go to a quarantine table."""
+    out = new_run_folder(spark, "dedupe-customers")
+    kept, lost = cleaning.dedupe_raw_customers(RawTables(spark, folder).customers)
+    write_table(lost, f"{out}/raw_customers_quarantine", "Customer rows replaced by a later registration.")
+    write_table(kept, f"{out}/raw_customers_clean", "Customers, one row per customer.")
+    return read_table(spark, f"{out}/raw_customers_clean")
+
+
+def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that pass their tests; failing lines and extra copies are quarantined."""
+    out = new_run_folder(spark, "order-lines")
+    good, bad = cleaning.quarantine_bad_order_lines(RawTables(spark, folder).order_items)
+    write_table(bad, f"{out}/raw_order_items_quarantine", "Order lines failing their tests, with the reason.")
+    write_table(good, f"{out}/raw_order_items_clean", "Order lines passing their tests, one per line id.")
+    return read_table(spark, f"{out}/raw_order_items_clean")
+
+
+# ---------------------------------------------------------------------------
+# raw table maintenance and the change feed
+
+
+def append_new_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Append feed orders missing from the nightly table; a second run appends nothing."""
+    raw = RawTables(spark, folder)
+    path = f"{new_run_folder(spark, 'orders')}/raw_orders"
+    raw.orders.write.parquet(path)
+    for _ in range(2):
+        stored = read_table(spark, path)
+        new = feed.new_orders_from_feed(stored, raw.order_updates).checkpoint(eager=True)
+        append_rows(new, path)
+    return read_table(spark, path)
+
+
+def delete_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete nightly orders placed before 2023 from the stored raw orders."""
+    path = f"{new_run_folder(spark, 'orders')}/raw_orders"
+    RawTables(spark, folder).orders.write.parquet(path)
+    before = F.col("created_at") < F.lit(dt.date(2023, 1, 1)).cast("timestamp_ntz")
+    return delete_rows(spark, path, before, RAW_SCHEMAS["raw_orders"])
+
+
+def refresh_orders_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole change feed into the stored orders table, in place."""
+    raw = RawTables(spark, folder)
+    path = f"{new_run_folder(spark, 'orders')}/orders"
+    feed.create_orders_table(raw.orders, path)
+    feed.merge_feed(spark, path, raw.order_updates)
+    return feed.read_orders_table(spark, path)
+
+
+def write_orders_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store fct_orders partitioned by geography and order month; return what reads back."""
+    path = f"{new_run_folder(spark, 'orders')}/fct_orders"
+    storage.write_orders_partitioned(models(spark, folder).fct_orders, path)
+    return storage.read_orders_partitioned(spark, path)
+
+
+def scan_orders_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """EMEA orders of Q1 2025, read from the partitioned order folder with partition pruning."""
+    path = f"{new_run_folder(spark, 'orders')}/fct_orders"
+    storage.write_orders_partitioned(models(spark, folder).fct_orders, path)
+    return storage.scan_orders_partitions(spark, path, "EMEA", dt.date(2025, 1, 1), dt.date(2025, 4, 1))
+
+
+def write_ltv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lifetime-value table as the snapshot of AS_OF and read that snapshot back."""
+    root = f"{new_run_folder(spark, 'snapshots')}/fct_customer_lifetime_value"
+    write_snapshot(models(spark, folder).fct_customer_lifetime_value, root, AS_OF)
+    return read_snapshot(spark, root, AS_OF, storage.LTV_SNAPSHOT_SCHEMA)

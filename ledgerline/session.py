@@ -28,14 +28,23 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "ledgerline", shuffle_partitions: int = 8, **conf) -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    app: str = "ledgerline",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+    **conf,
+) -> SparkSession:
+    """A session with the recommended settings; ``checkpoint_dir`` only if the cluster names none."""
     builder = SparkSession.builder.master(master).appName(app)
     settings = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if checkpoint_dir is not None:
+        ensure_checkpoint_dir(spark, checkpoint_dir)
     for key, value in settings.items():
-        if not key.startswith("spark.ui"):
+        if key.startswith("spark.sql."):
             try:
                 spark.conf.set(key, value)
             except Exception:
@@ -58,9 +67,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     try:
         return shared_root(spark)
     except RuntimeError:
+        # spark.checkpoint.dir is fixed at start-up; the context setting is what checkpoint() uses
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        return fallback
+        return shared_root(spark)
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
