@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY
 from ledgerline.operators import checks
-from ledgerline.plans import build, cleaning, feed, quality, storage
+from ledgerline.plans import analytics, build, churn_model, cleaning, feed, quality, storage
 from ledgerline.plans import metrics as m
 from ledgerline.plans import saved_queries as q
 from ledgerline.plans.models import ShopModels
@@ -419,3 +419,49 @@ def write_ltv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{new_run_folder(spark, 'snapshots')}/fct_customer_lifetime_value"
     write_snapshot(models(spark, folder).fct_customer_lifetime_value, root, AS_OF)
     return read_snapshot(spark, root, AS_OF, storage.LTV_SNAPSHOT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# analytics
+
+
+def revenue_recognition_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_recognition_by_period(models(spark, folder).fct_revenue_recognised)
+
+
+def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    mm = models(spark, folder)
+    return analytics.reconcile_revenue(
+        mm.fct_customer_lifetime_value,
+        mm.fct_revenue_by_region,
+        mm.fct_product_performance,
+        mm.fct_revenue_recognised,
+        mm.fct_orders,
+    )
+
+
+def approx_customers_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_customers_by_region_month(models(spark, folder).fct_orders)
+
+
+def order_value_quantiles_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_value_quantiles_by_geography(models(spark, folder).fct_orders)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(models(spark, folder).stg_orders)
+
+
+def product_affinity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    mm = models(spark, folder)
+    return analytics.product_affinity_pairs(mm.stg_orders, mm.stg_order_items, 1000)
+
+
+def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    mm = models(spark, folder)
+    return analytics.churn_features(mm.raw.customers, mm.int_orders_enriched, AS_OF)
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    mm = models(spark, folder)
+    return churn_model.churn_propensity(mm.raw.customers, mm.int_orders_enriched, AS_OF)

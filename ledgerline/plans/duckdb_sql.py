@@ -436,3 +436,141 @@ FROM (
             FROM fct_orders WHERE status = 'completed') s
 """
 )
+
+# ---------------------------------------------------------------------------
+# data tests
+
+CHECK_NOT_NULL = "SELECT * FROM raw_customers WHERE email IS NULL"
+CHECK_UNIQUE = (
+    "SELECT order_id, count(*) AS n_rows FROM raw_orders WHERE order_id IS NOT NULL "
+    "GROUP BY order_id HAVING count(*) > 1"
+)
+CHECK_ACCEPTED_VALUES = (
+    "SELECT status, count(*) AS n_rows FROM raw_orders "
+    "WHERE status IS NOT NULL AND status NOT IN ('pending', 'completed', 'returned', 'cancelled') GROUP BY status"
+)
+CHECK_RELATIONSHIPS = (
+    "SELECT customer_id, count(*) AS n_rows FROM raw_orders o WHERE customer_id IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM raw_customers c WHERE c.customer_id = o.customer_id) GROUP BY customer_id"
+)
+CHECK_CONSTRAINTS = _with(
+    " UNION ALL ".join(
+        f"SELECT '{m}' AS model, CAST({k} AS BIGINT) AS key_value, count(*) AS n_rows FROM {m} "
+        f"GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+        for m, k in [
+            ("dim_customers", "customer_id"),
+            ("fct_customer_lifetime_value", "customer_id"),
+            ("fct_orders", "order_id"),
+            ("dim_products", "product_id"),
+            ("fct_product_performance", "product_id"),
+        ]
+    )
+)
+
+# ---------------------------------------------------------------------------
+# cleaning and the change feed
+
+DEDUPE_RAW_ORDERS = """
+SELECT order_id, customer_id, status, created_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, status DESC NULLS LAST,
+                               customer_id DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+  FROM raw_orders) r
+WHERE rn = 1
+"""
+DEDUPE_RAW_CUSTOMERS = """
+SELECT customer_id, first_name, last_name, email, company, country, aws_region, customer_tier, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC NULLS LAST, email DESC NULLS LAST,
+                               first_name DESC NULLS LAST, last_name DESC NULLS LAST, company DESC NULLS LAST,
+                               country DESC NULLS LAST, aws_region DESC NULLS LAST,
+                               customer_tier DESC NULLS LAST) AS rn
+  FROM raw_customers) r
+WHERE rn = 1
+"""
+QUARANTINE_BAD_ORDER_LINES = """
+WITH v AS (SELECT DISTINCT * FROM raw_order_items),
+k AS (SELECT order_item_id, count(*) AS n FROM v GROUP BY order_item_id)
+SELECT v.order_item_id, v.order_id, v.product_id, v.quantity, v.unit_price
+FROM v JOIN k ON v.order_item_id IS NOT DISTINCT FROM k.order_item_id
+WHERE k.n = 1 AND v.order_id IS NOT NULL AND v.product_id IS NOT NULL
+"""
+APPEND_NEW_ORDERS = """
+SELECT order_id, customer_id, status, created_at, updated_at FROM raw_orders
+UNION ALL
+SELECT order_id, customer_id, status, created_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, seq_no DESC) AS rn
+  FROM order_updates u
+  WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = u.order_id)) n
+WHERE rn = 1
+"""
+DELETE_RAW_ROWS = "SELECT * FROM raw_orders WHERE NOT coalesce(created_at < TIMESTAMP '2023-01-01', false)"
+REFRESH_ORDERS_FROM_FEED = """
+WITH c AS (
+  SELECT order_id, customer_id, status, created_at, updated_at, 0 AS src, CAST(NULL AS BIGINT) AS seq FROM raw_orders
+  UNION ALL
+  SELECT order_id, customer_id, status, created_at, updated_at, 1 AS src, seq_no AS seq FROM order_updates)
+SELECT order_id, customer_id, status, created_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, src DESC,
+                               seq DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST,
+                               created_at DESC NULLS LAST) AS rn
+  FROM c) w
+WHERE rn = 1
+"""
+WRITE_ORDERS_PARTITIONED = FCT_ORDERS
+SCAN_ORDERS_PARTITIONS = _with(
+    "SELECT * FROM fct_orders WHERE geography = 'EMEA' "
+    "AND order_date >= TIMESTAMP '2025-01-01' AND order_date < TIMESTAMP '2025-04-01'"
+)
+WRITE_LTV_SNAPSHOT = _with("SELECT DATE '2026-12-31' AS snapshot_date, * FROM fct_customer_lifetime_value")
+
+# ---------------------------------------------------------------------------
+# analytics
+
+CUSTOMER_COHORT_RETENTION = _with(
+    f"""
+, a AS (SELECT DISTINCT customer_id, order_month AS m FROM stg_orders
+        WHERE is_completed AND customer_id IS NOT NULL AND created_at IS NOT NULL),
+c AS (SELECT customer_id, min(m) AS cm FROM a GROUP BY customer_id),
+s AS (SELECT cm, count(*) AS size FROM c GROUP BY cm)
+SELECT c.cm AS cohort_month, CAST(date_diff('month', c.cm, a.m) AS INTEGER) AS months_since,
+       s.size AS cohort_size, count(*) AS active_customers,
+       CAST({_div("count(*)", "s.size", 6, 0, 0)} AS DECIMAL(18,6)) AS retention_rate
+FROM a JOIN c ON a.customer_id = c.customer_id JOIN s ON s.cm = c.cm
+GROUP BY c.cm, a.m, s.size
+"""
+)
+PRODUCT_AFFINITY_PAIRS = _with(
+    """
+, co AS (SELECT DISTINCT order_id FROM stg_orders WHERE is_completed),
+b AS (SELECT DISTINCT order_id, product_id FROM stg_order_items
+      WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM co)),
+p AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+pairs AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n FROM b x JOIN b y
+          ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT pairs.a AS product_a, pairs.b AS product_b, pairs.n AS n_orders, pa.n AS orders_a, pb.n AS orders_b
+FROM pairs JOIN p pa ON pa.product_id = pairs.a JOIN p pb ON pb.product_id = pairs.b
+ORDER BY n_orders DESC, product_a, product_b LIMIT 1000
+"""
+)
+CHURN_FEATURES = _with(
+    """
+, o AS (
+  SELECT customer_id, count(*) AS orders_total, coalesce(sum(order_revenue), 0) AS revenue_total,
+         count(*) FILTER (WHERE CAST(created_at AS DATE) > DATE '2026-09-30'
+                            AND CAST(created_at AS DATE) <= DATE '2026-12-31') AS orders_3m,
+         coalesce(sum(order_revenue) FILTER (WHERE CAST(created_at AS DATE) > DATE '2026-09-30'
+                                              AND CAST(created_at AS DATE) <= DATE '2026-12-31'), 0) AS revenue_3m,
+         max(CAST(created_at AS DATE)) AS last_d
+  FROM int_orders_enriched
+  WHERE is_completed AND customer_id IS NOT NULL AND created_at < TIMESTAMP '2027-01-01'
+  GROUP BY customer_id),
+c AS (SELECT customer_id, min(CAST(created_at AS DATE)) AS since FROM raw_customers
+      WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, CAST(coalesce(o.orders_total, 0) AS BIGINT) AS orders_total,
+       CAST(coalesce(o.revenue_total, 0) AS DECIMAL(18,2)) AS revenue_total,
+       CAST(coalesce(o.orders_3m, 0) AS BIGINT) AS orders_3m,
+       CAST(coalesce(o.revenue_3m, 0) AS DECIMAL(18,2)) AS revenue_3m,
+       CAST(date_diff('day', o.last_d, DATE '2026-12-31') AS INTEGER) AS days_since_last_order,
+       CAST(date_diff('day', c.since, DATE '2026-12-31') AS INTEGER) AS tenure_days
+FROM c LEFT JOIN o ON c.customer_id = o.customer_id
+"""
+)
