@@ -574,3 +574,16 @@ SELECT c.customer_id, CAST(coalesce(o.orders_total, 0) AS BIGINT) AS orders_tota
 FROM c LEFT JOIN o ON c.customer_id = o.customer_id
 """
 )
+
+# ---------------------------------------------------------------------------
+# streams (final state after the whole feed)
+
+STREAM_ORDER_FEED_INGEST = "SELECT DISTINCT * FROM order_updates"
+STREAM_UPSERT_ORDERS = REFRESH_ORDERS_FROM_FEED
+STREAM_ORDER_CHANGES_PER_HOUR = """
+SELECT CAST(date_trunc('hour', updated_at) AS TIMESTAMP) AS window_start, lower(trim(status)) AS status,
+       count(*) AS n_changes
+FROM (SELECT DISTINCT * FROM order_updates) r
+WHERE updated_at IS NOT NULL
+GROUP BY 1, 2
+"""
