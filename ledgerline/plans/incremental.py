@@ -72,7 +72,7 @@ def refresh_fct_orders(raw: RawTables, path: str) -> DataFrame:
     state = _state_path(path)
     fps = input_fingerprints(raw).checkpoint(eager=True)
     hwm = raw.orders.agg(F.max("updated_at").alias("high_water_mark"))
-    fresh = not _exists(spark, path) or not _exists(spark, state)
+    fresh = not _exists(spark, path) or not _exists(spark, f"{state}/fingerprints")
     full = fresh
     changed_buckets: list[int] = []
     if not fresh:

@@ -231,8 +231,21 @@ def apply_revenue_batch(
     states = winners(candidates, "order_id", ("updated_at", "seq_no"), [*FEED_COLUMNS, "month_key"]).checkpoint(eager=True)
     states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(state_path)
     current = read_table(spark, state_path).where(month_filter)
-    months = revenue_for_months(current, lines, customers, regions)
-    months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(sink_path)
+    months = revenue_for_months(current, lines, customers, regions).withColumn("_present", F.lit(True))
+    # a touched month left without completed orders still needs its partition replaced:
+    # it gets one marker row that readers skip
+    touched_df = spark.createDataFrame([(t,) for t in touched], "month_key date")
+    markers = touched_df.join(months.select("month_key"), touched_df["month_key"].eqNullSafe(months["month_key"]), "left_anti")
+    markers = markers.select(
+        F.lit(None).cast("timestamp_ntz").alias("order_month"),
+        F.lit(None).cast("string").alias("geography"),
+        F.lit(None).cast("decimal(18,2)").alias("completed_revenue"),
+        F.lit(None).cast("bigint").alias("completed_orders"),
+        "month_key",
+        F.lit(False).alias("_present"),
+    )
+    out = months.select(*REVENUE_COLUMNS, "month_key", "_present").unionByName(markers)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(sink_path)
 
 
 def start_revenue_by_region_month(
@@ -253,4 +266,4 @@ def start_revenue_by_region_month(
 
 
 def read_revenue_by_region_month(spark: SparkSession, sink_path: str) -> DataFrame:
-    return read_table(spark, sink_path).select(*REVENUE_COLUMNS)
+    return read_table(spark, sink_path).where(F.col("_present")).select(*REVENUE_COLUMNS)
