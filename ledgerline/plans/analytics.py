@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY, as_date, midnight, ratio, sum_or_zero
+from ledgerline.operators.joins import bounded_broadcast
 
 
 def revenue_recognition_by_period(fct_revenue_recognised: DataFrame) -> DataFrame:
@@ -48,16 +49,38 @@ def reconcile_revenue(
     return stacked.select("source", "completed_revenue", (F.col("completed_revenue") - base).cast(MONEY).alias("difference"))
 
 
-def approx_customers_by_region_month(fct_orders: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per order month and geography.
+def approx_customers_by_region_month(
+    fct_orders: DataFrame, relative_sd: float = 0.01, exact_below: int = 200
+) -> DataFrame:
+    """Estimated distinct buying customers per order month and geography.
 
-    Sketches merge map-side, so the cost per group is a fixed-size register
-    array no matter how many orders or how hot one customer is.
+    Every group gets a HyperLogLog++ sketch (fixed-size registers merged
+    map-side, whatever the number of orders or the weight of one customer).
+    Groups the sketch puts below ``exact_below`` are then counted exactly:
+    their keys are few (bounded by the number of groups), and a sketch's
+    relative error is largest exactly there. Large groups keep the estimate.
     """
-    return (
-        fct_orders.where(F.col("is_completed"))
-        .groupBy("order_month", "geography")
-        .agg(F.approx_count_distinct("customer_id", relative_sd).cast("bigint").alias("approx_customers"))
+    keys = ["order_month", "geography"]
+    completed = fct_orders.where(F.col("is_completed"))
+    estimates = completed.groupBy(*keys).agg(
+        F.approx_count_distinct("customer_id", relative_sd).alias("estimate")
+    )
+    small = bounded_broadcast(
+        estimates.where(F.col("estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    )
+    on_small = F.col("order_month").eqNullSafe(F.col("_s_order_month")) & F.col("geography").eqNullSafe(
+        F.col("_s_geography")
+    )
+    exact = (
+        completed.join(small, on_small, "left_semi")
+        .groupBy(*[F.col(k).alias(f"_e_{k}") for k in keys])
+        .agg(F.countDistinct("customer_id").alias("exact"))
+    )
+    on_exact = F.col("order_month").eqNullSafe(F.col("_e_order_month")) & F.col("geography").eqNullSafe(
+        F.col("_e_geography")
+    )
+    return estimates.join(exact, on_exact, "left").select(
+        *keys, F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_customers")
     )
 
 
