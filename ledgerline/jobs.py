@@ -307,7 +307,11 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every declared column test over raw tables, staging models and marts."""
+    """Every declared column test over raw tables, staging models and marts.
+
+    All tests form one plan, so Spark runs independent stages side by side and
+    reuses identical shuffles of the models several marts share.
+    """
     mm = models(spark, folder)
     return quality.run_data_tests(lambda name: mm.raw.table(name) if name in RAW_TABLES else mm.model(name))
 

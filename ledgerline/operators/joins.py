@@ -1,13 +1,18 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers with an explicit size check before broadcasting.
+
+The fixed reference tables (regions, categories) are joined without a hint:
+Spark broadcasts a side only when its planned size is under
+``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution, when
+the measured size of its shuffle output is; otherwise it keeps a shuffle
+join. ``bounded_broadcast`` is for derived tables whose planned size says
+little (an aggregate over a large table that yields a handful of rows).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (regions, categories) and per-geography totals stay far
-# below this; anything larger is left to a shuffle join (with AQE free to
-# convert it at run time when its real size turns out small).
 BROADCAST_ROW_LIMIT = 100_000
 
 

@@ -10,8 +10,8 @@ Design notes for scale:
   that places a large share of all orders.
 * Order-to-customer joins are shuffle joins: customers grow with the data.
   A hot ``customer_id`` is split by adaptive execution's skew-join handling.
-  Only the fixed reference tables (regions, categories) are broadcast, behind
-  a row-count check.
+  Only the fixed reference tables (regions, categories) are broadcast, by
+  Spark's own planned- and measured-size checks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date, days_between, dec, mean, midnight, ratio
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schemas import CONTRACTS
 
 # Lifetime-value rules: recency window, score boost and segment thresholds
@@ -99,12 +98,11 @@ def int_customer_orders(stg_customers: DataFrame, int_orders_enriched: DataFrame
 
 
 def _regions(stg_aws_regions: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        stg_aws_regions.select(
-            F.col("region_code").alias("_region_code"),
-            F.col("region_name"),
-            F.col("geography"),
-        )
+    # a reference table: Spark's planned and measured size checks broadcast it
+    return stg_aws_regions.select(
+        F.col("region_code").alias("_region_code"),
+        F.col("region_name"),
+        F.col("geography"),
     )
 
 
@@ -185,8 +183,8 @@ def fct_revenue_by_region(fct_orders: DataFrame) -> DataFrame:
 
 def dim_products(stg_products: DataFrame, raw_product_categories: DataFrame) -> DataFrame:
     """Products, inactive ones included, with the category name (NULL when unknown)."""
-    categories = bounded_broadcast(
-        raw_product_categories.select(F.col("category_id").alias("_category_id"), F.col("name").alias("category_name"))
+    categories = raw_product_categories.select(
+        F.col("category_id").alias("_category_id"), F.col("name").alias("category_name")
     )
     joined = stg_products.join(categories, F.col("category_id") == F.col("_category_id"), "left")
     return _contract_cols("dim_products", joined)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date, midnight, ratio
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.plans.core import RECENCY_DAYS
 from ledgerline.schemas import MART_SCHEMAS
 
@@ -61,10 +60,8 @@ def mart_region_performance(fct_revenue_by_region: DataFrame, dim_customers: Dat
     registered = dim_customers.where(F.col("customer_id").isNotNull() & F.col("geography").isNotNull()).groupBy(
         F.col("geography").alias("_geography")
     ).agg(F.count(F.lit(1)).alias("total_registered_customers"))
-    # one row per geography: bounded by the reference table of regions
-    joined = fct_revenue_by_region.join(
-        bounded_broadcast(registered), F.col("geography") == F.col("_geography"), "left"
-    )
+    # one row per geography: adaptive execution sees the few rows and broadcasts them
+    joined = fct_revenue_by_region.join(registered, F.col("geography") == F.col("_geography"), "left")
     out = joined.select(
         "order_month",
         "geography",

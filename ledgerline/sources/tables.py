@@ -36,8 +36,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one raw table of ``folder``."""
-    return conform(spark.read.parquet(table_path(folder, name)), name)
+    """Scan one raw table of ``folder`` under its declared schema (no footer schema inference)."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 @dataclass

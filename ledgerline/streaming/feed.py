@@ -17,7 +17,6 @@ from ledgerline.plans.core import int_orders_enriched
 from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items
 from ledgerline.functions import month_start
 from ledgerline.operators.dedupe import winners
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schemas import RAW_SCHEMAS
 from ledgerline.sources.sinks import read_table
 
@@ -195,7 +194,7 @@ def revenue_for_months(orders: DataFrame, lines: DataFrame, customers: DataFrame
     )
     enriched = int_orders_enriched(staged, lines).where(F.col("is_completed"))
     geo = stg_customers(customers).join(
-        bounded_broadcast(stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography")),
+        stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography"),
         "aws_region",
         "left",
     ).select("customer_id", "geography")
