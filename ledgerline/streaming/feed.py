@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import feed as feed_merge
-from ledgerline.plans.core import int_orders_enriched
 from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items
 from ledgerline.functions import month_start
 from ledgerline.operators.dedupe import winners
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schemas import RAW_SCHEMAS
 from ledgerline.sources.sinks import read_table
 
@@ -179,44 +179,74 @@ def read_changes_per_hour(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 REVENUE_COLUMNS = ["order_month", "geography", "completed_revenue", "completed_orders"]
+TOTAL_BUCKETS = 64
 
 
-def revenue_for_months(orders: DataFrame, lines: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Completed revenue per order month and customer geography of the given current order states."""
-    staged = orders.select(
-        "order_id",
-        "customer_id",
-        F.lower(F.col("status")).alias("status"),
-        "created_at",
-        "updated_at",
-        F.coalesce(F.lower(F.col("status")) == "completed", F.lit(False)).alias("is_completed"),
-        month_start(F.col("created_at")).alias("order_month"),
+def _order_bucket(col: str = "order_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(TOTAL_BUCKETS)).cast("int")
+
+
+def store_order_totals(lines: DataFrame, path: str) -> None:
+    """Line revenue per order, stored once and bucketed by order_id for pruned lookups."""
+    totals = (
+        stg_order_items(lines)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("line_total").cast("decimal(18,2)").alias("order_revenue"))
+        .withColumn("bucket", _order_bucket())
     )
-    enriched = int_orders_enriched(staged, lines).where(F.col("is_completed"))
-    geo = stg_customers(customers).join(
+    totals.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def _geographies(customers: DataFrame, regions: DataFrame) -> DataFrame:
+    return stg_customers(customers).join(
         stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography"),
         "aws_region",
         "left",
     ).select("customer_id", "geography")
+
+
+def with_contributions(states: DataFrame, totals_path: str, customers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Order states with their line revenue and one row per matching customer row (geography).
+
+    Only the totals buckets of these orders are read, and the customer table is
+    filtered by the (batch-sized, row-checked) set of their customer ids before
+    the join, so the cost follows the batch, not the tables.
+    """
+    spark = states.sparkSession
+    buckets = [r["b"] for r in states.select(_order_bucket().alias("b")).distinct().collect()]
+    totals = (
+        read_table(spark, totals_path)
+        .where(F.col("bucket").isin(buckets))
+        .join(states.select("order_id"), "order_id", "left_semi")
+        .select("order_id", "order_revenue")
+    )
+    ids = bounded_broadcast(states.where(F.col("customer_id").isNotNull()).select("customer_id").distinct())
+    geo = _geographies(customers, regions).join(ids, "customer_id", "left_semi")
+    return states.join(totals, "order_id", "left").join(geo, "customer_id", "left")
+
+
+def revenue_for_months(states: DataFrame) -> DataFrame:
+    """Completed revenue per order month and geography from order states with contributions."""
+    completed = F.coalesce(F.lower(F.col("status")) == "completed", F.lit(False))
     return (
-        enriched.join(geo, "customer_id", "left")
-        .groupBy("order_month", "geography")
+        states.where(completed)
+        .groupBy(month_start(F.col("created_at")).alias("order_month"), "geography")
         .agg(
             F.coalesce(F.sum("order_revenue"), F.lit(0)).cast("decimal(18,2)").alias("completed_revenue"),
             F.count(F.lit(1)).alias("completed_orders"),
         )
-        .withColumn("month_key", F.col("order_month").cast("date"))
     )
 
 
 def apply_revenue_batch(
-    batch: DataFrame, state_path: str, sink_path: str, lines: DataFrame, customers: DataFrame, regions: DataFrame
+    batch: DataFrame, state_path: str, sink_path: str, totals_path: str, customers: DataFrame, regions: DataFrame
 ) -> None:
     """Fold one micro-batch into the order states and recompute the months it touches.
 
     Order states are partitioned by order month (an order's month never
-    changes), so both the state merge and the revenue recomputation read and
-    rewrite only the touched months; re-running a batch gives the same tables.
+    changes), so the merge and the revenue sums read and rewrite only the
+    touched months; re-running a batch gives the same tables.
     """
     spark = batch.sparkSession
     incoming = batch.select(*FEED_COLUMNS).withColumn("month_key", month_start(F.col("created_at")).cast("date"))
@@ -224,17 +254,28 @@ def apply_revenue_batch(
     month_filter = F.col("month_key").isin([t for t in touched if t is not None])
     if None in touched:
         month_filter = month_filter | F.col("month_key").isNull()
+    has_state = _table_exists(spark, state_path)
+    stored = read_table(spark, state_path).where(month_filter) if has_state else None
     candidates = incoming
-    if _table_exists(spark, state_path):
-        candidates = read_table(spark, state_path).where(month_filter).select(*FEED_COLUMNS, "month_key").unionByName(incoming)
-    states = winners(candidates, "order_id", ("updated_at", "seq_no"), [*FEED_COLUMNS, "month_key"]).checkpoint(eager=True)
-    states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(state_path)
-    current = read_table(spark, state_path).where(month_filter)
-    months = revenue_for_months(current, lines, customers, regions).withColumn("_present", F.lit(True))
+    if stored is not None:
+        prior = stored.join(incoming.select("order_id").distinct(), "order_id", "left_semi")
+        candidates = prior.select(*FEED_COLUMNS, "month_key").unionByName(incoming)
+    latest = winners(candidates, "order_id", ("updated_at", "seq_no"), [*FEED_COLUMNS, "month_key"])
+    changed = with_contributions(latest, totals_path, customers, regions)
+    months = changed
+    if stored is not None:
+        untouched_orders = stored.join(incoming.select("order_id").distinct(), "order_id", "left_anti")
+        months = untouched_orders.unionByName(changed.select(*stored.columns))
+    months = months.checkpoint(eager=True)
+    months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(state_path)
+
+    sums = revenue_for_months(read_table(spark, state_path).where(month_filter)).withColumn(
+        "month_key", F.col("order_month").cast("date")
+    ).withColumn("_present", F.lit(True))
     # a touched month left without completed orders still needs its partition replaced:
     # it gets one marker row that readers skip
     touched_df = spark.createDataFrame([(t,) for t in touched], "month_key date")
-    markers = touched_df.join(months.select("month_key"), touched_df["month_key"].eqNullSafe(months["month_key"]), "left_anti")
+    markers = touched_df.join(sums.select("month_key"), touched_df["month_key"].eqNullSafe(sums["month_key"]), "left_anti")
     markers = markers.select(
         F.lit(None).cast("timestamp_ntz").alias("order_month"),
         F.lit(None).cast("string").alias("geography"),
@@ -243,7 +284,7 @@ def apply_revenue_batch(
         "month_key",
         F.lit(False).alias("_present"),
     )
-    out = months.select(*REVENUE_COLUMNS, "month_key", "_present").unionByName(markers)
+    out = sums.select(*REVENUE_COLUMNS, "month_key", "_present").unionByName(markers)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(sink_path)
 
 
@@ -257,9 +298,16 @@ def start_revenue_by_region_month(
     regions: DataFrame,
     available_now: bool = True,
 ) -> StreamingQuery:
-    lines = stg_order_items(lines)
+    """Keep completed revenue per order month and geography current from the feed.
+
+    Line totals per order are stored once beside the state (the order lines
+    are a nightly table, not part of the stream).
+    """
+    totals_path = state_path.rstrip("/") + "_order_totals"
+    if not _table_exists(stream.sparkSession, totals_path):
+        store_order_totals(lines, totals_path)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _id: apply_revenue_batch(batch, state_path, sink_path, lines, customers, regions)
+        lambda batch, _id: apply_revenue_batch(batch, state_path, sink_path, totals_path, customers, regions)
     )
     return _start(writer, checkpoint, available_now)
 

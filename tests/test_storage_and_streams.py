@@ -130,9 +130,17 @@ def test_stream_revenue_equals_batch_over_whole_feed(spark, small_folder, folder
         )
         q.awaitTermination()
     streamed = streams.read_revenue_by_region_month(spark, f"{folder}/revenue")
+    # brute force: latest record of every order, its lines, its customer rows, then sums
     latest = winners(raw.order_updates, "order_id", ("updated_at", "seq_no"))
-    batch = streams.revenue_for_months(latest, stg_order_items(raw.order_items), raw.customers, raw.regions).select(
-        *streams.REVENUE_COLUMNS
+    totals = stg_order_items(raw.order_items).groupBy("order_id").agg(F.sum("line_total").alias("rev"))
+    geo = raw.customers.join(raw.regions.select(F.col("region_code").alias("aws_region"), "geography"), "aws_region", "left")
+    batch = (
+        latest.where(F.lower("status") == "completed")
+        .join(totals, "order_id", "left")
+        .join(geo.select("customer_id", F.upper("geography").alias("geography")), "customer_id", "left")
+        .groupBy(F.trunc(F.col("created_at").cast("date"), "month").cast("timestamp_ntz").alias("order_month"), "geography")
+        .agg(F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(18,2)").alias("completed_revenue"),
+             F.count(F.lit(1)).alias("completed_orders"))
     )
     assert rows(streamed) == rows(batch)
 
