@@ -18,6 +18,27 @@ from ledgerline.plans import core, finance, marketing, staging
 from ledgerline.sources.tables import RawTables
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
+ALL_MODELS = (
+    "stg_customers",
+    "stg_orders",
+    "stg_order_items",
+    "stg_products",
+    "stg_aws_regions",
+    "int_orders_enriched",
+    "int_customer_orders",
+    "dim_customers",
+    "fct_customer_lifetime_value",
+    "fct_orders",
+    "fct_revenue_by_region",
+    "dim_products",
+    "fct_product_performance",
+    "time_spine_day",
+    "mart_customer_segments",
+    "mart_region_performance",
+    "fct_revenue_recognised",
+    "fct_product_revenue",
+    "fct_geography_pnl",
+)
 
 
 class ShopModels:
@@ -111,3 +132,8 @@ class ShopModels:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def register_views(self, names: tuple[str, ...] = ALL_MODELS) -> None:
+        """Expose models to SQL (``spark.sql("select ... from fct_orders")``) without storing them."""
+        for name in names:
+            self.model(name).createOrReplaceTempView(name)
