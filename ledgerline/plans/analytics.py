@@ -133,12 +133,32 @@ def customer_cohort_retention(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def product_affinity_pairs(stg_orders: DataFrame, stg_order_items: DataFrame, top: int = 1000) -> DataFrame:
-    """The product pairs bought together in the most completed orders.
+def _pairs_among(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Co-occurrence counts of candidate products, pairs a < b within each basket."""
+    sub = baskets.join(candidates, "product_id", "left_semi")
+    a = sub.select("order_id", F.col("product_id").alias("product_a"))
+    b = sub.select("order_id", F.col("product_id").alias("product_b"))
+    return (
+        a.join(b, "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+    )
+
 
-    Each order's distinct product set is paired with itself on ``order_id``
-    (pairs a < b only). The pair counts are aggregated with a map-side partial
-    step, then ranked; only ``top`` rows are kept, as the report asks.
+def product_affinity_pairs(
+    stg_orders: DataFrame, stg_order_items: DataFrame, top: int = 1000, probe_products: int = 256
+) -> DataFrame:
+    """The product pairs bought together in the most completed orders (exact top ``top``).
+
+    Pairs are formed only among products that can reach the top list. A first
+    pass pairs the ``probe_products`` most frequent products; the ``top``-th
+    largest count t among those pairs is a lower bound of the true ``top``-th
+    count (more pairs can only raise it). A pair's count never exceeds either
+    product's order count, so the second pass pairs only products bought in at
+    least t orders and keeps pairs counted at least t: every pair of the top
+    list is among them. The long tail of rare products never enters the
+    within-order pairing; counts are aggregated map-side before ranking.
     """
     completed = stg_orders.where(F.col("is_completed")).select("order_id").distinct()
     baskets = (
@@ -146,20 +166,22 @@ def product_affinity_pairs(stg_orders: DataFrame, stg_order_items: DataFrame, to
         .select("order_id", "product_id")
         .distinct()
         .join(completed, "order_id", "left_semi")
-    )
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-    )
-    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    ranked = pairs.orderBy(F.col("n_orders").desc(), "product_a", "product_b").limit(top)
+    ).checkpoint(eager=True)
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).checkpoint(eager=True)
+
+    probe = per_product.orderBy(F.col("orders").desc(), "product_id").limit(probe_products).select("product_id")
+    probe_counts = _pairs_among(baskets, probe).select("n_orders")
+    # the top-th largest probe count, or 1 when the probe has fewer pairs (top rows reach the driver at most)
+    ranked = probe_counts.orderBy(F.col("n_orders").desc()).limit(top)
+    kept = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("n_orders").alias("t")).first()
+    threshold = kept["t"] if kept["n"] >= top else 1
+
+    candidates = per_product.where(F.col("orders") >= threshold).select("product_id")
+    strong = _pairs_among(baskets, candidates).where(F.col("n_orders") >= threshold)
+    best = strong.orderBy(F.col("n_orders").desc(), "product_a", "product_b").limit(top)
     pa = per_product.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
     pb = per_product.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
-    return ranked.join(pa, "product_a").join(pb, "product_b").select(
+    return best.join(pa, "product_a").join(pb, "product_b").select(
         "product_a", "product_b", "n_orders", "orders_a", "orders_b"
     )
 
