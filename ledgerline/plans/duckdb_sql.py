@@ -587,3 +587,109 @@ FROM (SELECT DISTINCT * FROM order_updates) r
 WHERE updated_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+# ---------------------------------------------------------------------------
+# data-test report and build reports
+
+
+def _declared_test_sql() -> str:
+    from ledgerline.plans.quality import DECLARED_TESTS
+
+    parts = []
+    for table, spec in DECLARED_TESTS.items():
+        for c in spec.not_null:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS test_name, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {table}"
+            )
+        for c in spec.unique:
+            parts.append(
+                f"SELECT '{table}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {table} "
+                f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1) d)"
+            )
+        for c, values in spec.accepted.items():
+            listed = ", ".join(f"'{v}'" for v in values)
+            parts.append(
+                f"SELECT '{table}', '{c}', 'accepted_values', "
+                f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({listed})) FROM {table}"
+            )
+        for c, (parent, field) in spec.relationships.items():
+            parts.append(
+                f"SELECT '{table}', '{c}', 'relationships', count(DISTINCT {c}) FROM {table} t "
+                f"WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = t.{c})"
+            )
+    union = "\nUNION ALL ".join(parts)
+    return (
+        f"SELECT table_name, column_name, test_name, CAST(failures AS BIGINT) AS failures, "
+        f"CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({union}) r"
+    )
+
+
+RUN_DATA_TESTS = _with(_declared_test_sql())
+
+_TIME_SPINE_ROWS = (
+    "(SELECT count(*) FROM range(DATE '2020-01-01', DATE '2029-01-01', INTERVAL 1 DAY) d(day) "
+    "WHERE day > DATE '2021-12-31' AND day < DATE '2029-12-31')"
+)
+
+
+def _key_failures(model: str, key: str) -> str:
+    return (
+        f"(SELECT coalesce(sum(n), 0) FROM (SELECT {key}, count(*) AS n FROM {model} GROUP BY {key} "
+        f"HAVING {key} IS NULL OR count(*) > 1) k)"
+    )
+
+
+_PLATFORM_REPORT = " UNION ALL ".join(
+    [
+        f"SELECT '{m}' AS model, (SELECT count(*) FROM {m}) AS row_count, {_key_failures(m, k)} AS key_failures"
+        for m, k in [
+            ("dim_customers", "customer_id"),
+            ("fct_customer_lifetime_value", "customer_id"),
+            ("fct_orders", "order_id"),
+        ]
+    ]
+    + ["SELECT 'fct_revenue_by_region', (SELECT count(*) FROM fct_revenue_by_region), 0"]
+    + [
+        f"SELECT '{m}', (SELECT count(*) FROM {m}), {_key_failures(m, k)}"
+        for m, k in [("dim_products", "product_id"), ("fct_product_performance", "product_id")]
+    ]
+    + [f"SELECT 'time_spine_day', {_TIME_SPINE_ROWS}, 0"]
+)
+BUILD_PLATFORM_MARTS = _with(
+    f"SELECT model, CAST(row_count AS BIGINT) AS row_count, CAST(key_failures AS BIGINT) AS key_failures, "
+    f"key_failures = 0 AS written FROM ({_PLATFORM_REPORT}) r"
+)
+BUILD_MARKETING_MARTS = _with(
+    f"""
+SELECT 'mart_customer_segments' AS model, CAST((SELECT count(*) FROM mart_customer_segments) AS BIGINT) AS row_count,
+       CAST({_key_failures("mart_customer_segments", "customer_id")} AS BIGINT) AS key_failures, true AS written
+UNION ALL
+SELECT 'mart_region_performance', CAST((SELECT count(*) FROM mart_region_performance) AS BIGINT), CAST(0 AS BIGINT), true
+"""
+)
+BUILD_FINANCE_MARTS = _with(
+    """
+SELECT 'fct_revenue_recognised' AS model, CAST((SELECT count(*) FROM fct_revenue_recognised) AS BIGINT) AS row_count,
+       CAST((SELECT count(*) FROM fct_revenue_recognised WHERE recognised_revenue IS NULL) AS BIGINT) AS null_recognised,
+       true AS written
+UNION ALL SELECT 'fct_product_revenue', CAST((SELECT count(*) FROM fct_product_revenue) AS BIGINT), CAST(0 AS BIGINT), true
+UNION ALL SELECT 'fct_geography_pnl', CAST((SELECT count(*) FROM fct_geography_pnl) AS BIGINT), CAST(0 AS BIGINT), true
+"""
+)
+_ALL_REPORT = f"""
+SELECT model, row_count, key_failures = 0 AS written FROM ({_PLATFORM_REPORT}) p
+UNION ALL SELECT 'mart_customer_segments', (SELECT count(*) FROM mart_customer_segments), true
+UNION ALL SELECT 'mart_region_performance', (SELECT count(*) FROM mart_region_performance), true
+UNION ALL SELECT 'fct_revenue_recognised', (SELECT count(*) FROM fct_revenue_recognised), true
+UNION ALL SELECT 'fct_product_revenue', (SELECT count(*) FROM fct_product_revenue), true
+UNION ALL SELECT 'fct_geography_pnl', (SELECT count(*) FROM fct_geography_pnl), true
+"""
+BUILD_ALL_MARTS = _with(
+    f"""
+, tests AS ({_declared_test_sql()})
+SELECT a.model, CAST(a.row_count AS BIGINT) AS row_count, a.written,
+       CAST((SELECT count(*) FROM tests t WHERE t.status = 'fail' AND t.table_name = a.model) AS BIGINT) AS failed_tests
+FROM ({_ALL_REPORT}) a
+"""
+)
