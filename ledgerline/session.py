@@ -8,6 +8,7 @@ checkpoint folder (``spark.checkpoint.dir``), which every executor can reach.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,24 +53,34 @@ def build_session(
     return spark
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return root
+    """The cluster's shared folder for checkpoints and written tables.
+
+    In local mode without one, a fresh temporary folder is used (and made the
+    checkpoint folder); on a cluster a missing setting is an error, since a
+    machine-local folder is not visible to other executors.
+    """
+    root = _configured_root(spark)
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only when none is configured."""
-    try:
-        return shared_root(spark)
-    except RuntimeError:
-        # spark.checkpoint.dir is fixed at start-up; the context setting is what checkpoint() uses
-        spark.sparkContext.setCheckpointDir(fallback)
-        return shared_root(spark)
+    root = _configured_root(spark)
+    if root:
+        return root
+    # spark.checkpoint.dir is fixed at start-up; the context setting is what checkpoint() uses
+    spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
