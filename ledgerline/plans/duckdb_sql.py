@@ -693,3 +693,21 @@ SELECT a.model, CAST(a.row_count AS BIGINT) AS row_count, a.written,
 FROM ({_ALL_REPORT}) a
 """
 )
+
+# ---------------------------------------------------------------------------
+# jobs whose stored result equals a model
+
+ENFORCE_CONTRACT = FCT_ORDERS
+INCREMENTAL_ORDERS_REFRESH = FCT_ORDERS
+SEED_RAW_TABLES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_loaded FROM {t}"
+    for t in ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_product_categories", "cloud_regions")
+)
+# the lifetime-value table as of 2026-06-30: orders placed up to that day, recency cutoff 90 days before it
+_CHAIN_JUNE_2026 = MODEL_CHAIN.replace(
+    "  FROM raw_orders),", "  FROM raw_orders WHERE created_at < TIMESTAMP '2026-07-01'),", 1
+).replace(CUTOFF_90D, "2026-04-01 00:00:00")
+READ_LTV_SNAPSHOT = (
+    f"WITH {_CHAIN_JUNE_2026.strip()}\n"
+    "SELECT DATE '2026-06-30' AS snapshot_date, * FROM fct_customer_lifetime_value\n"
+)

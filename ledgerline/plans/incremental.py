@@ -1,15 +1,18 @@
 """Incremental refresh of the stored order fact table.
 
-The stored table is Parquet partitioned by a hash bucket of ``order_id``.
-Beside it, a small state table keeps per-bucket fingerprints of the inputs
-(order rows and order lines by order bucket, customer rows by customer
-bucket, the region table as a whole) and the high-water mark of
-``updated_at``. A refresh fingerprints the current inputs with one cheap
-aggregation each, finds the order buckets whose inputs changed (directly,
-or through a changed customer of one of their orders), recomputes fct_orders
-for those buckets only and rewrites just their partitions. The result equals
-a full rebuild whatever changed: new, changed or deleted orders, lines or
-customers.
+The stored table is Parquet partitioned by order month (the month of
+``order_date``; an order's month never changes), because changes concentrate
+on recent orders. Beside it, a small state table keeps order-independent
+fingerprints of the inputs: order rows per order month, order lines per hash
+bucket of ``order_id``, customer rows per hash bucket of ``customer_id``, and
+the region table as a whole, plus the high-water mark of ``updated_at``.
+
+A refresh fingerprints the current inputs with one map-side aggregation each,
+finds the months whose orders changed directly or through a changed line or
+customer (both traced to the months of the orders they touch, before and
+after), recomputes fct_orders for those months only and rewrites just their
+partitions. The result equals a full rebuild whatever changed: new, changed
+or deleted orders, lines or customers.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from ledgerline.sources.sinks import read_table
 from ledgerline.sources.tables import RawTables
 
 N_BUCKETS = 256
+PARTITION = "order_month_start"
 FCT_COLUMNS = [f.name for f in CONTRACTS["fct_orders"].schema.fields]
 
 
@@ -32,30 +36,33 @@ def _bucket(col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(N_BUCKETS)).cast("int")
 
 
-def _fingerprint(df: DataFrame, key: str, kind: str) -> DataFrame:
-    """(kind, bucket, fp): an order-independent hash-sum of the rows of each bucket."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    return df.groupBy(_bucket(key).alias("bucket")).agg(
-        F.sum(row_hash).cast("string").alias("fp"), F.count(F.lit(1)).alias("n")
-    ).select(F.lit(kind).alias("kind"), "bucket", F.concat_ws(":", "fp", F.col("n").cast("string")).alias("fp"))
+def _month(ts: str) -> Column:
+    return F.trunc(F.col(ts).cast("date"), "month")
+
+
+def _row_hash(df: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+
+
+def _fingerprint(df: DataFrame, group: Column, kind: str) -> DataFrame:
+    """(kind, part, fp): an order-independent hash-sum and row count of each group of rows."""
+    return df.groupBy(group.cast("string").alias("part")).agg(
+        F.sum(_row_hash(df)).cast("string").alias("_sum"), F.count(F.lit(1)).alias("_n")
+    ).select(F.lit(kind).alias("kind"), "part", F.concat_ws(":", "_sum", F.col("_n").cast("string")).alias("fp"))
 
 
 def input_fingerprints(raw: RawTables) -> DataFrame:
     regions = raw.regions
-    region_fp = regions.agg(
-        F.concat_ws(":", F.sum(F.xxhash64(*[F.col(c) for c in regions.columns]).cast("decimal(38,0)")).cast("string"),
-                    F.count(F.lit(1)).cast("string")).alias("fp")
-    ).select(F.lit("regions").alias("kind"), F.lit(0).alias("bucket"), "fp")
     return (
-        _fingerprint(raw.orders, "order_id", "orders")
-        .unionByName(_fingerprint(raw.order_items, "order_id", "lines"))
-        .unionByName(_fingerprint(raw.customers, "customer_id", "customers"))
-        .unionByName(region_fp)
+        _fingerprint(raw.orders, _month("created_at"), "orders")
+        .unionByName(_fingerprint(raw.order_items, _bucket("order_id"), "lines"))
+        .unionByName(_fingerprint(raw.customers, _bucket("customer_id"), "customers"))
+        .unionByName(_fingerprint(regions, F.lit("all"), "regions"))
     )
 
 
 def _state_path(path: str) -> str:
-    return os.path.join(os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/")) + "_refresh_state")
+    return path.rstrip("/") + "_refresh_state"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -66,64 +73,88 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+    writer = df.repartition(PARTITION).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION).parquet(path)
+
+
+def _affected_months(raw: RawTables, stored: DataFrame, changed: list) -> set | None:
+    """Order months to recompute, or None when everything must be rebuilt."""
+    if any(r["kind"] == "regions" for r in changed):
+        return None
+    months = {r["part"] for r in changed if r["kind"] == "orders"}
+    line_buckets = [int(r["part"]) for r in changed if r["kind"] == "lines"]
+    customer_buckets = [int(r["part"]) for r in changed if r["kind"] == "customers"]
+    touched = []
+    if line_buckets:
+        touched.append(raw.orders.where(_bucket("order_id").isin(line_buckets)).select(_month("created_at").alias("m")))
+        touched.append(stored.where(_bucket("order_id").isin(line_buckets)).select(F.col(PARTITION).alias("m")))
+    if customer_buckets:
+        touched.append(raw.orders.where(_bucket("customer_id").isin(customer_buckets)).select(_month("created_at").alias("m")))
+        touched.append(stored.where(_bucket("customer_id").isin(customer_buckets)).select(F.col(PARTITION).alias("m")))
+    for t in touched:
+        # at most one row per order month
+        months |= {r["m"].isoformat() if r["m"] is not None else None for r in t.distinct().collect()}
+    return months
+
+
 def refresh_fct_orders(raw: RawTables, path: str) -> DataFrame:
-    """Bring the stored fct_orders at ``path`` up to date with ``raw``; returns the refresh report."""
+    """Bring the stored fct_orders at ``path`` up to date with ``raw``; returns a one-row report."""
     spark = raw.spark
     state = _state_path(path)
     fps = input_fingerprints(raw).checkpoint(eager=True)
     hwm = raw.orders.agg(F.max("updated_at").alias("high_water_mark"))
-    fresh = not _exists(spark, path) or not _exists(spark, f"{state}/fingerprints")
-    full = fresh
-    changed_buckets: list[int] = []
-    if not fresh:
+    months: set | None = None
+    if _exists(spark, path) and _exists(spark, f"{state}/fingerprints"):
         old = read_table(spark, f"{state}/fingerprints")
-        diff = fps.alias("n").join(
-            old.alias("o"), (F.col("n.kind") == F.col("o.kind")) & (F.col("n.bucket") == F.col("o.bucket")), "full"
-        ).where(~F.col("n.fp").eqNullSafe(F.col("o.fp"))).select(
-            F.coalesce(F.col("n.kind"), F.col("o.kind")).alias("kind"),
-            F.coalesce(F.col("n.bucket"), F.col("o.bucket")).alias("bucket"),
+        same = F.col("n.kind") == F.col("o.kind")
+        diff = (
+            fps.alias("n")
+            .join(old.alias("o"), same & F.col("n.part").eqNullSafe(F.col("o.part")), "full")
+            .where(~F.col("n.fp").eqNullSafe(F.col("o.fp")))
+            .select(
+                F.coalesce(F.col("n.kind"), F.col("o.kind")).alias("kind"),
+                F.coalesce(F.col("n.part"), F.col("o.part")).alias("part"),
+            )
         )
-        # bounded by 3 x N_BUCKETS + 1 rows
-        changed = diff.collect()
-        if any(r["kind"] == "regions" for r in changed):
-            full = True
-        else:
-            order_buckets = {r["bucket"] for r in changed if r["kind"] in ("orders", "lines")}
-            customer_buckets = [r["bucket"] for r in changed if r["kind"] == "customers"]
-            if customer_buckets:
-                # order buckets of orders (now or before) placed by a changed customer
-                now = raw.orders.where(_bucket("customer_id").isin(customer_buckets)).select(_bucket("order_id").alias("b"))
-                before = read_table(spark, path).where(_bucket("customer_id").isin(customer_buckets)).select(
-                    F.col("bucket").alias("b")
-                )
-                order_buckets |= {r["b"] for r in now.unionByName(before).distinct().collect()}
-            changed_buckets = sorted(order_buckets)
-
-    if full:
-        rebuilt = ShopModels(raw).fct_orders.withColumn("bucket", _bucket("order_id"))
-        rebuilt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    elif changed_buckets:
-        in_scope = raw.replace(
-            raw_orders=raw.orders.where(_bucket("order_id").isin(changed_buckets)),
-            raw_order_items=raw.order_items.where(_bucket("order_id").isin(changed_buckets)),
-        )
-        rebuilt = ShopModels(in_scope).fct_orders.withColumn("bucket", _bucket("order_id")).checkpoint(eager=True)
-        present = {r["bucket"] for r in rebuilt.select("bucket").distinct().collect()}
-        if present == set(changed_buckets):
-            rebuilt.repartition("bucket").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("bucket").parquet(path)
-        else:
-            # a bucket lost all its orders: dynamic overwrite cannot empty it, so rewrite the table
-            kept = read_table(spark, path).where(~F.col("bucket").isin(changed_buckets))
-            table = kept.unionByName(rebuilt.select(*kept.columns)).checkpoint(eager=True)
-            table.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # bounded by the number of months plus 2 x N_BUCKETS + 1 rows
+        months = _affected_months(raw, read_table(spark, path), diff.collect())
+
+    if months is None:
+        rebuilt = ShopModels(raw).fct_orders.withColumn(PARTITION, _month("order_date"))
+        _write(rebuilt, path, dynamic=False)
+        mode, n_months = "full", -1
+    else:
+        mode, n_months = "incremental", len(months)
+        if months:
+            listed = [m for m in months if m is not None]
+            in_scope = F.col("_m").isin(listed) if listed else F.lit(False)
+            if None in months:
+                in_scope = in_scope | F.col("_m").isNull()
+            orders = raw.orders.withColumn("_m", _month("created_at").cast("string")).where(in_scope).drop("_m")
+            lines = raw.order_items.join(orders.select("order_id"), "order_id", "left_semi")
+            rebuilt = (
+                ShopModels(raw.replace(raw_orders=orders, raw_order_items=lines))
+                .fct_orders.withColumn(PARTITION, _month("order_date"))
+                .checkpoint(eager=True)
+            )
+            present = {r[PARTITION].isoformat() if r[PARTITION] else None for r in rebuilt.select(PARTITION).distinct().collect()}
+            if present == months:
+                _write(rebuilt, path, dynamic=True)
+            else:
+                # a month lost all its orders: dynamic overwrite cannot empty a partition, so rewrite the table
+                stored = read_table(spark, path)
+                keep = ~F.col(PARTITION).cast("string").isin(listed) if listed else F.lit(True)
+                if None in months:
+                    keep = keep & F.col(PARTITION).isNotNull()
+                table = stored.where(keep).unionByName(rebuilt.select(*stored.columns)).checkpoint(eager=True)
+                _write(table, path, dynamic=False)
 
     fps.write.mode("overwrite").parquet(f"{state}/fingerprints")
     hwm.write.mode("overwrite").parquet(f"{state}/high_water_mark")
-    return spark.createDataFrame(
-        [("full" if full else "incremental", len(changed_buckets))], "mode string, rewritten_buckets int"
-    )
+    return spark.createDataFrame([(mode, n_months)], "mode string, rewritten_months int")
 
 
 def read_fct_orders(spark: SparkSession, path: str) -> DataFrame:
