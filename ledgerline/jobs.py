@@ -30,6 +30,7 @@ AS_OF = dt.date(2026, 12, 31)
 
 
 def models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> ShopModels:
+    """The model graph over the raw tables of ``folder`` for the reporting date."""
     return ShopModels(RawTables(spark, folder), as_of)
 
 
@@ -38,30 +39,37 @@ def models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> ShopMode
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer export, typed, with full name and lower-cased email and tier; every row kept."""
     return models(spark, folder).stg_customers
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly orders, typed, with lower-cased status, completed flag and order month; every row kept."""
     return models(spark, folder).stg_orders
 
 
 def stg_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines, typed, with the exact line total; every row kept."""
     return models(spark, folder).stg_order_items
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product catalog with renamed, typed columns."""
     return models(spark, folder).stg_products
 
 
 def stg_aws_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosting regions with the geography upper-cased."""
     return models(spark, folder).stg_aws_regions
 
 
 def int_orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order row with its line count, units and revenue (NULL for an order without lines)."""
     return models(spark, folder).int_orders_enriched
 
 
 def int_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer row with count, revenue, mean and first and last time of completed orders."""
     return models(spark, folder).int_customer_orders
 
 
@@ -70,46 +78,57 @@ def int_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension with the hosting region's name and geography."""
     return models(spark, folder).dim_customers
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension with category name, inactive products included."""
     return models(spark, folder).dim_products
 
 
 def fct_customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer lifetime revenue, recency-boosted score and value segment."""
     return models(spark, folder).fct_customer_lifetime_value
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact table of every status with customer and region attributes."""
     return models(spark, folder).fct_orders
 
 
 def fct_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly completed-order revenue, orders and customers by geography and region."""
     return models(spark, folder).fct_revenue_by_region
 
 
 def fct_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product orders, units, revenue and mean selling price over completed orders."""
     return models(spark, folder).fct_product_performance
 
 
 def mart_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Marketing segment and win-back and upsell flags per customer."""
     return models(spark, folder).mart_customer_segments
 
 
 def mart_region_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly regional revenue with active against all registered customers of the geography."""
     return models(spark, folder).mart_region_performance
 
 
 def fct_revenue_recognised(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, revenue recognised when completed and amount returned, by finance period."""
     return models(spark, folder).fct_revenue_recognised
 
 
 def fct_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product revenue with the mean discount from list price."""
     return models(spark, folder).fct_product_revenue
 
 
 def fct_geography_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly regional revenue with quarter label, previous row's revenue and growth fraction."""
     return models(spark, folder).fct_geography_pnl
 
 
@@ -118,61 +137,75 @@ def fct_geography_pnl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed-order revenue by geography, the headline revenue metric."""
     return m.total_revenue(models(spark, folder).fct_orders, ["geography"])
 
 
 def metric_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders of any status by geography."""
     return m.order_metrics(models(spark, folder).fct_orders, ["geography"], ["order_count"])
 
 
 def metric_avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean order revenue over orders of any status by geography."""
     return m.order_metrics(models(spark, folder).fct_orders, ["geography"], ["avg_order_value"])
 
 
 def metric_revenue_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue divided by all customers (non-buyers included) by geography."""
     mm = models(spark, folder)
     return m.revenue_per_customer(mm.fct_orders, mm.fct_customer_lifetime_value, ["geography"])
 
 
 def metric_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers of the lifetime-value table by geography, buyers or not."""
     return m.customer_count(models(spark, folder).fct_customer_lifetime_value, ["geography"], "active_customers")
 
 
 def metric_customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers by geography, the divisor of revenue per customer."""
     return m.customer_count(models(spark, folder).fct_customer_lifetime_value, ["geography"], "customer_count")
 
 
 def metric_avg_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean customer lifetime revenue by value segment."""
     return m.avg_ltv(models(spark, folder).fct_customer_lifetime_value, ["ltv_segment"])
 
 
 def metric_total_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of customer lifetime revenue by value segment."""
     return m.total_customer_revenue(models(spark, folder).fct_customer_lifetime_value, ["ltv_segment"])
 
 
 def metric_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time product revenue by category."""
     return m.product_metrics(models(spark, folder).fct_product_performance, ["category_name"], ["product_revenue"])
 
 
 def metric_units_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time units sold by category."""
     return m.product_metrics(models(spark, folder).fct_product_performance, ["category_name"], ["units_sold"])
 
 
 def metric_product_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the sum over products of their distinct completed orders."""
     return m.product_metrics(
         models(spark, folder).fct_product_performance, ["category_name"], ["product_order_count"]
     )
 
 
 def metric_revenue_ytd(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date order revenue (all statuses) for every calendar day."""
     return m.revenue_ytd(models(spark, folder).fct_orders)
 
 
 def metric_revenue_trailing_3m(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing three-month order revenue (all statuses) for every calendar day."""
     return m.revenue_trailing_3m(models(spark, folder).fct_orders)
 
 
 def metric_revenue_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month growth of completed revenue, in percent."""
     return m.revenue_mom_growth(models(spark, folder).fct_orders)
 
 
@@ -181,17 +214,20 @@ def metric_revenue_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline order metrics by customer tier."""
     return m.order_metrics(
         models(spark, folder).fct_orders, ["customer_tier"], ["total_revenue", "order_count", "avg_order_value"]
     )
 
 
 def metrics_by_time_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics by calendar quarter of the order date."""
     quarter = F.trunc(F.col("order_date").cast("date"), "quarter").alias("order__order_date__quarter")
     return m.order_metrics(models(spark, folder).fct_orders, [quarter], ["total_revenue", "order_count"])
 
 
 def metrics_entity_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed order revenue by the ordering customer's value segment."""
     mm = models(spark, folder)
     return m.revenue_by_customer_attribute(mm.fct_orders, mm.fct_customer_lifetime_value, "ltv_segment").select(
         F.col("ltv_segment").alias("customer__ltv_segment"), "total_revenue"
@@ -199,6 +235,7 @@ def metrics_entity_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics by month for enterprise customers in EMEA."""
     orders = models(spark, folder).fct_orders.where(
         (F.col("geography") == "EMEA") & (F.col("customer_tier") == "enterprise")
     )
@@ -206,6 +243,7 @@ def metrics_where(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily order metrics for the first quarter of 2025."""
     orders = models(spark, folder).fct_orders.where(
         (F.col("order_date") >= F.lit(dt.date(2025, 1, 1)).cast("timestamp_ntz"))
         & (F.col("order_date") < F.lit(dt.date(2025, 4, 1)).cast("timestamp_ntz"))
@@ -215,6 +253,7 @@ def metrics_time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_multi_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and customer metrics side by side by geography."""
     mm = models(spark, folder)
     revenue = m.total_revenue(mm.fct_orders, ["geography"])
     customers = m.customer_metrics(mm.fct_customer_lifetime_value, ["geography"])
@@ -232,45 +271,55 @@ def metrics_multi_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue, order count and mean order value by order month and geography."""
     return q.revenue_by_geography(models(spark, folder).fct_orders)
 
 
 def customer_segment_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, customers, mean lifetime value and revenue per customer by value segment."""
     mm = models(spark, folder)
     return q.customer_segment_performance(mm.fct_orders, mm.fct_customer_lifetime_value)
 
 
 def product_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time product revenue and units by category."""
     return q.product_category_revenue(models(spark, folder).fct_product_performance)
 
 
 def regional_customer_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by geography and sign-up month."""
     return q.regional_customer_growth(models(spark, folder).fct_customer_lifetime_value)
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row snapshot of headline revenue, order and customer figures."""
     mm = models(spark, folder)
     return q.executive_kpis(mm.fct_orders, mm.fct_customer_lifetime_value, AS_OF)
 
 
 def geography_quarter_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue of EMEA in the first quarter of 2025 (one row)."""
     return q.geography_quarter_revenue(models(spark, folder).fct_revenue_by_region, "EMEA", 2025, 1)
 
 
 def mom_growth_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month completed revenue growth for each month of 2025."""
     return q.mom_growth_trend(models(spark, folder).fct_orders, 2025)
 
 
 def top_growth_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The hosting region and month of 2025 with the highest month-over-month growth."""
     return q.top_growth_region(models(spark, folder).fct_orders, 2025)
 
 
 def top_customer_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The value segment with the most completed revenue."""
     mm = models(spark, folder)
     return q.top_customer_segment(mm.fct_orders, mm.fct_customer_lifetime_value)
 
 
 def top_product_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The five product categories with the most revenue, ranked."""
     return q.top_product_categories(models(spark, folder).fct_product_performance, 5)
 
 
@@ -321,22 +370,26 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_platform_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and store the six core marts and the calendar; one report row per mart."""
     return build.build_platform_marts(models(spark, folder), new_run_folder(spark, "marts"))
 
 
 def build_marketing_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Core build, then build and store the two marketing marts from it."""
     mm, out = models(spark, folder), new_run_folder(spark, "marts")
     build.build_platform_marts(mm, out)
     return build.build_marketing_marts(mm, out)
 
 
 def build_finance_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Core build, then build and store the three finance marts from it."""
     mm, out = models(spark, folder), new_run_folder(spark, "marts")
     build.build_platform_marts(mm, out)
     return build.build_finance_marts(mm, out)
 
 
 def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Core, marketing and finance builds in order, then every data test; one row per mart."""
     return build.build_all_marts(models(spark, folder), new_run_folder(spark, "marts"))
 
 
@@ -430,10 +483,12 @@ def write_ltv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_recognition_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Recognised and returned revenue per finance period and geography."""
     return analytics.revenue_recognition_by_period(models(spark, folder).fct_revenue_recognised)
 
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue as each mart and the headline metric see it, with each gap."""
     mm = models(spark, folder)
     return analytics.reconcile_revenue(
         mm.fct_customer_lifetime_value,
@@ -445,27 +500,33 @@ def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_customers_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per month and geography."""
     return analytics.approx_customers_by_region_month(models(spark, folder).fct_orders)
 
 
 def order_value_quantiles_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order revenue."""
     return analytics.order_value_quantiles_by_geography(models(spark, folder).fct_orders)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first completed order."""
     return analytics.customer_cohort_retention(models(spark, folder).stg_orders)
 
 
 def product_affinity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 1000 product pairs bought together in the most completed orders."""
     mm = models(spark, folder)
     return analytics.product_affinity_pairs(mm.stg_orders, mm.stg_order_items, 1000)
 
 
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer recency, frequency and revenue features as of the reporting date."""
     mm = models(spark, folder)
     return analytics.churn_features(mm.raw.customers, mm.int_orders_enriched, AS_OF)
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability of no completed order in the next 90 days."""
     mm = models(spark, folder)
     return churn_model.churn_propensity(mm.raw.customers, mm.int_orders_enriched, AS_OF)
