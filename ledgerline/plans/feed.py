@@ -57,6 +57,7 @@ def create_orders_table(raw_orders: DataFrame, path: str, n_buckets: int = DEFAU
         merged.withColumn("bucket", bucket_of(F.col("order_id"), n_buckets))
         .repartition("bucket")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("bucket")
         .parquet(path)
     )

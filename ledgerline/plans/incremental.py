@@ -17,7 +17,6 @@ or deleted orders, lines or customers.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +74,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     writer = df.repartition(PARTITION).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(PARTITION).parquet(path)
 
 

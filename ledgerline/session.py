@@ -24,7 +24,6 @@ RECOMMENDED_CONF = {
     # zoneless timestamps; dates never shift with the session zone
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 

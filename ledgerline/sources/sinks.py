@@ -77,7 +77,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     files, while adaptive execution still splits a hot partition across
     several tasks.
     """
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*by).parquet(path)
 
 
 def write_snapshot(df: DataFrame, root: str, snapshot_date: str | dt.date, column: str = "snapshot_date") -> None:

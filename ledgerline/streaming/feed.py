@@ -195,7 +195,9 @@ def store_order_totals(lines: DataFrame, path: str) -> None:
         .agg(F.sum("line_total").cast("decimal(18,2)").alias("order_revenue"))
         .withColumn("bucket", _order_bucket())
     )
-    totals.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "bucket"
+    ).parquet(path)
 
 
 def _geographies(customers: DataFrame, regions: DataFrame) -> DataFrame:

@@ -160,3 +160,11 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_folder, folder):
     changed = raw.replace(raw_customers=moved)
     incremental.refresh_fct_orders(changed, path)
     assert rows(incremental.read_fct_orders(spark, path)) == rows(ShopModels(changed).fct_orders)
+
+
+def test_partitioned_rewrite_replaces_whole_folder(spark, small_folder, folder):
+    orders = ShopModels(RawTables(spark, small_folder)).fct_orders
+    storage.write_orders_partitioned(orders, f"{folder}/o")
+    only_emea = orders.where(F.col("geography") == "EMEA")
+    storage.write_orders_partitioned(only_emea, f"{folder}/o")
+    assert rows(storage.read_orders_partitioned(spark, f"{folder}/o")) == rows(only_emea)
