@@ -355,6 +355,11 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_constraints({name: mm.model(name) for name in keyed}, keyed)
 
 
+def _tested_table(mm: ShopModels, name: str) -> DataFrame:
+    name = quality.SOURCE_TABLES.get(name, name)
+    return mm.raw.table(name) if name in RAW_TABLES else mm.model(name)
+
+
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared column test over raw tables, staging models and marts.
 
@@ -362,7 +367,7 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     reuses identical shuffles of the models several marts share.
     """
     mm = models(spark, folder)
-    return quality.run_data_tests(lambda name: mm.raw.table(name) if name in RAW_TABLES else mm.model(name))
+    return quality.run_data_tests(lambda name: _tested_table(mm, name))
 
 
 # ---------------------------------------------------------------------------

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ledgerline.operators.checks import key_violations
 from ledgerline.operators.contracts import enforce_contract
 from ledgerline.plans.models import ShopModels
-from ledgerline.plans.quality import run_data_tests
+from ledgerline.plans.quality import SOURCE_TABLES, run_data_tests
 from ledgerline.schemas import CONTRACTS, MART_SCHEMAS
 from ledgerline.sources.sinks import read_table, write_table
+from ledgerline.sources.tables import RAW_TABLES
 
 CORE_MARTS = (
     "dim_customers",
@@ -46,9 +47,20 @@ def _use(models: ShopModels, name: str, df: DataFrame) -> None:
 
 
 def _key_failures(df: DataFrame, key: str | None) -> int:
+    return _rows_and_key_failures(df, key)[1]
+
+
+def _rows_and_key_failures(df: DataFrame, key: str | None) -> tuple[int, int]:
+    """Row count and rows whose key is NULL or repeated, in one aggregation."""
     if key is None:
-        return 0
-    return int(key_violations(df, key).agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0])
+        return df.count(), 0
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    bad = F.col(key).isNull() | (F.col("_n") > 1)
+    r = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).alias("failures"),
+    ).first()
+    return int(r["rows"]), int(r["failures"])
 
 
 def _report(models: ShopModels, rows: list[tuple], schema: str) -> DataFrame:
@@ -56,7 +68,12 @@ def _report(models: ShopModels, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
-    """Build, check and store the core marts and the calendar; one report row per mart."""
+    """Build, check and store the core marts and the calendar; one report row per mart.
+
+    A keyed mart is checkpointed, checked (row count and key failures in one
+    aggregation) and written from the checkpoint only when its key holds. A
+    mart without a key is written straight away and counted from its files.
+    """
     _use(models, "int_orders_enriched", models.int_orders_enriched.checkpoint(eager=True))
     rows = []
     for name in CORE_MARTS:
@@ -64,22 +81,22 @@ def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
         df = models.model(name)
         if contract is not None:
             df = enforce_contract(df, contract.schema, name)
-        df = df.checkpoint(eager=True)
         key = contract.key if contract else None
-        row_count = df.count()
-        failures = _key_failures(df, key)
-        written = failures == 0
-        if written:
-            path = mart_path(out, name)
-            write_table(
-                df,
-                path,
-                contract.description if contract else "One row per calendar day.",
-                contract.column_docs if contract else {},
-            )
+        path = mart_path(out, name)
+        description = contract.description if contract else "One row per calendar day."
+        docs = contract.column_docs if contract else {}
+        if key is None:
+            write_table(df, path, description, docs)
             df = read_table(models.spark, path)
+            row_count, failures = df.count(), 0
+        else:
+            df = df.checkpoint(eager=True)
+            row_count, failures = _rows_and_key_failures(df, key)
+            if failures == 0:
+                write_table(df, path, description, docs)
+                df = read_table(models.spark, path)
         _use(models, name, df)
-        rows.append((name, row_count, failures, written))
+        rows.append((name, row_count, failures, failures == 0))
     return _report(models, rows, "model string, row_count bigint, key_failures bigint, written boolean")
 
 
@@ -129,7 +146,11 @@ def build_all_marts(models: ShopModels, out: str) -> DataFrame:
     core = build_platform_marts(models, out).select("model", "row_count", "written")
     marketing = build_marketing_marts(models, out).select("model", "row_count", "written")
     finance = build_finance_marts(models, out).select("model", "row_count", "written")
-    tests = run_data_tests(lambda name: models.raw.table(name) if name.startswith(("raw_", "cloud_")) else models.model(name))
+    def tested(name: str) -> DataFrame:
+        name = SOURCE_TABLES.get(name, name)
+        return models.raw.table(name) if name in RAW_TABLES else models.model(name)
+
+    tests = run_data_tests(tested)
     write_table(tests, mart_path(out, TEST_REPORT), "Result of every declared column test.")
     stored_tests = read_table(models.spark, mart_path(out, TEST_REPORT))
     failed = stored_tests.where(F.col("status") == "fail").groupBy(F.col("table_name").alias("model")).agg(

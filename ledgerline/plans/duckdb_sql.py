@@ -593,29 +593,30 @@ GROUP BY 1, 2
 
 
 def _declared_test_sql() -> str:
-    from ledgerline.plans.quality import DECLARED_TESTS
+    from ledgerline.plans.quality import DECLARED_TESTS, SOURCE_TABLES
 
     parts = []
-    for table, spec in DECLARED_TESTS.items():
+    for name, spec in DECLARED_TESTS.items():
+        table = SOURCE_TABLES.get(name, name)
         for c in spec.not_null:
             parts.append(
-                f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS test_name, "
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, 'not_null' AS test_name, "
                 f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {table}"
             )
         for c in spec.unique:
             parts.append(
-                f"SELECT '{table}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {table} "
+                f"SELECT '{name}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {table} "
                 f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1) d)"
             )
         for c, values in spec.accepted.items():
             listed = ", ".join(f"'{v}'" for v in values)
             parts.append(
-                f"SELECT '{table}', '{c}', 'accepted_values', "
+                f"SELECT '{name}', '{c}', 'accepted_values', "
                 f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({listed})) FROM {table}"
             )
         for c, (parent, field) in spec.relationships.items():
             parts.append(
-                f"SELECT '{table}', '{c}', 'relationships', count(DISTINCT {c}) FROM {table} t "
+                f"SELECT '{name}', '{c}', 'relationships', count(DISTINCT {c}) FROM {table} t "
                 f"WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = t.{c})"
             )
     union = "\nUNION ALL ".join(parts)

@@ -37,6 +37,8 @@ class TableTests:
         return len(self.not_null) + len(self.unique) + len(self.accepted) + len(self.relationships)
 
 
+# Declared tests by table. The hosting-region source is declared as aws_regions;
+# its rows are the cloud_regions table (see SOURCE_TABLES).
 DECLARED_TESTS: dict[str, TableTests] = {
     "raw_customers": TableTests(("customer_id", "email", "created_at"), ("customer_id", "email")),
     "raw_orders": TableTests(
@@ -48,7 +50,7 @@ DECLARED_TESTS: dict[str, TableTests] = {
     "raw_order_items": TableTests(("order_item_id", "order_id", "product_id"), ("order_item_id",)),
     "raw_products": TableTests(("product_id", "sku"), ("product_id", "sku")),
     "raw_product_categories": TableTests(("category_id",), ("category_id",)),
-    "cloud_regions": TableTests(("region_code", "geography"), ("region_code",), {"geography": GEOGRAPHIES}),
+    "aws_regions": TableTests(("region_code", "geography"), ("region_code",), {"geography": GEOGRAPHIES}),
     "stg_customers": TableTests(
         ("customer_id", "email", "aws_region", "created_at"),
         ("customer_id", "email"),
@@ -82,6 +84,10 @@ DECLARED_TESTS: dict[str, TableTests] = {
 }
 
 
+# declared source name -> table that holds its rows
+SOURCE_TABLES = {"aws_regions": "cloud_regions"}
+
+
 def run_data_tests(
     table: Callable[[str], DataFrame],
     select: Mapping[str, TableTests] | None = None,
