@@ -171,7 +171,7 @@ def product_affinity_pairs(
 
     probe = per_product.orderBy(F.col("orders").desc(), "product_id").limit(probe_products).select("product_id")
     probe_counts = _pairs_among(baskets, probe).select("n_orders")
-    # the top-th largest probe count, or 1 when the probe has fewer pairs (top rows reach the driver at most)
+    # the top-th largest probe count, or 1 when the probe has fewer pairs (at most top rows are read back)
     ranked = probe_counts.orderBy(F.col("n_orders").desc()).limit(top)
     kept = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("n_orders").alias("t")).first()
     threshold = kept["t"] if kept["n"] >= top else 1

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the models, metrics and saved queries return.
+"""Declarative SQL (DuckDB dialect) stating what the models, metrics and saved queries return.
 
 Each constant is one self-contained query over the raw tables registered as
 views under their own names. They serve as independent tests of the Spark

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of Spark results with the same question asked in SQL to DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 

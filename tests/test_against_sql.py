@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from oracle import compare, duckdb_connection
+from sql_compare import compare, duckdb_connection
 
 from ledgerline import jobs
 from ledgerline.plans import duckdb_sql
 
-# job name -> reference SQL constant
+# job name -> SQL constant stating its result
 PAIRS = {
     name: getattr(duckdb_sql, name.upper())
     for name in [
@@ -45,7 +45,7 @@ def odd_db(odd_folder):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, small_folder, small_db, name):
+def test_matches_sql(spark, small_folder, small_db, name):
     assert compare(getattr(jobs, name)(spark, small_folder), small_db, PAIRS[name]) == []
 
 
@@ -58,5 +58,5 @@ ODD_SUBSET = [
 
 
 @pytest.mark.parametrize("name", ODD_SUBSET)
-def test_matches_reference_sql_on_odd_rows(spark, odd_folder, odd_db, name):
+def test_matches_sql_on_odd_rows(spark, odd_folder, odd_db, name):
     assert compare(getattr(jobs, name)(spark, odd_folder), odd_db, PAIRS[name]) == []
