@@ -62,8 +62,11 @@ def approx_customers_by_region_month(
     """
     keys = ["order_month", "geography"]
     completed = fct_orders.where(F.col("is_completed"))
-    estimates = completed.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", relative_sd).alias("estimate")
+    # one row per group, kept so the size check and the final join reuse it
+    estimates = (
+        completed.groupBy(*keys)
+        .agg(F.approx_count_distinct("customer_id", relative_sd).alias("estimate"))
+        .checkpoint(eager=True)
     )
     small = bounded_broadcast(
         estimates.where(F.col("estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
