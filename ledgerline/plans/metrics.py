@@ -159,42 +159,67 @@ def _daily_revenue(fct_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _calendar(daily: DataFrame) -> DataFrame:
-    """Every date from the first to the last day present (bounded by the calendar span)."""
-    return daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("day")
-    )
-
+def _calendar(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every date from the first to the last day present, for every group of ``by``.
 
-def revenue_ytd(fct_orders: DataFrame) -> DataFrame:
-    """Running order revenue (all statuses) from 1 January to each calendar day, for every day."""
-    daily = _daily_revenue(fct_orders)
-    days = _calendar(daily).join(daily, "day", "left")
-    w = Window.partitionBy(F.year("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    The two bounds come back to the driver as scalars; each group row then
+    expands its own day range, so no join is needed to build the grid.
+    """
+    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if bounds["lo"] is None:
+        return daily.select(*by, "day").where(F.lit(False))
+    days = F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("day")
+    if not by:
+        return daily.sparkSession.range(1).select(days)
+    return daily.select(*by).distinct().select(*by, days)
+
+
+def _fill_grid(grid: DataFrame, values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Left-join per-day values onto the calendar grid on the day and NULL-safe group keys."""
+    renamed = values.select(*[F.col(k).alias(f"_v_{k}") for k in by], F.col("day").alias("_v_day"), F.col(value))
+    cond = F.col("day") == F.col("_v_day")
+    for k in by:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_v_{k}"))
+    return grid.join(renamed, cond, "left").select(*by, "day", value)
+
+
+def revenue_ytd(fct_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Running order revenue (all statuses) from 1 January to each calendar day, per group of ``by``."""
+    by = list(by)
+    daily = _daily_revenue(fct_orders, by)
+    days = _fill_grid(_calendar(daily, by), daily, by, "rev")
+    w = (
+        Window.partitionBy(*by, F.year("day"))
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return days.select(
+        *by,
         F.col("day").alias("metric_time__day"),
         F.sum("rev").over(w).cast(MONEY).alias("revenue_ytd"),
     )
 
 
-def revenue_trailing_3m(fct_orders: DataFrame, months: int = 3) -> DataFrame:
-    """Order revenue (all statuses) over d - 3 months < day <= d, for every calendar day d.
+def revenue_trailing_3m(fct_orders: DataFrame, months: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    """Order revenue (all statuses) over d - 3 months < day <= d, for every calendar day d and group.
 
     Each day's sum is fanned out to the (at most about 93) days whose window
     contains it, then summed per day: an equi-aggregation instead of a range
     join, linear in the number of days.
     """
-    daily = _daily_revenue(fct_orders)
+    by = list(by)
+    daily = _daily_revenue(fct_orders, by)
     fan = daily.select(
+        *by,
         F.explode(F.sequence(F.col("day"), F.date_add(F.add_months(F.col("day"), months), 3))).alias("d"),
-        F.col("day"),
+        F.col("day").alias("_from"),
         F.col("rev"),
-    ).where(F.add_months(F.col("d"), -months) < F.col("day"))
-    window_sums = fan.groupBy(F.col("d").alias("day")).agg(F.sum("rev").alias("trailing"))
-    return (
-        _calendar(daily)
-        .join(window_sums, "day", "left")
-        .select(F.col("day").alias("metric_time__day"), F.col("trailing").cast(MONEY).alias("revenue_trailing_3m"))
+    ).where(F.add_months(F.col("d"), -months) < F.col("_from"))
+    window_sums = fan.groupBy(*by, F.col("d").alias("day")).agg(F.sum("rev").alias("trailing"))
+    return _fill_grid(_calendar(daily, by), window_sums, by, "trailing").select(
+        *by,
+        F.col("day").alias("metric_time__day"),
+        F.col("trailing").cast(MONEY).alias("revenue_trailing_3m"),
     )
 
 

@@ -131,24 +131,31 @@ def _aggregate(
     return frame.groupBy(*keys).agg(*[SIMPLE_METRICS[n].aggregate().alias(n) for n in names])
 
 
+def _order_dims(orders: DataFrame, names: Sequence[str]) -> list[str]:
+    dims = []
+    for g in names:
+        column = g.split("__")[-1]
+        if column not in orders.columns or g.startswith(("customer__", "product__", "metric_time__")):
+            raise ValueError(f"{g!r} is not an order dimension")
+        dims.append(column)
+    return dims
+
+
 def _time_metric(models: ShopModels, name: str, group_by: Sequence[str], start, end) -> DataFrame:
     orders = models.fct_orders
     if name in ("revenue_ytd", "revenue_trailing_3m"):
-        if list(group_by) != ["metric_time__day"]:
-            raise ValueError(f"{name} is computed per calendar day: group by ['metric_time__day']")
-        out = m.revenue_ytd(orders) if name == "revenue_ytd" else m.revenue_trailing_3m(orders)
+        if not group_by or group_by[0] != "metric_time__day":
+            raise ValueError(f"{name} is computed per calendar day: 'metric_time__day' must come first")
+        dims = _order_dims(orders, group_by[1:])
+        out = m.revenue_ytd(orders, dims) if name == "revenue_ytd" else m.revenue_trailing_3m(orders, by=dims)
+        out = out.select("metric_time__day", *[F.col(d).alias(g) for d, g in zip(dims, group_by[1:])], name)
         time_col = "metric_time__day"
         lo = F.lit(start) if start else None
         hi = F.lit(end) if end else None
     else:
         if not group_by or group_by[0] != "metric_time__month":
             raise ValueError("revenue_mom_growth needs 'metric_time__month' as its first grouping")
-        dims = []
-        for g in group_by[1:]:
-            column = g.split("__")[-1]
-            if column not in orders.columns:
-                raise ValueError(f"{g!r} is not an order dimension")
-            dims.append(column)
+        dims = _order_dims(orders, group_by[1:])
         out = m.revenue_mom_growth(orders, dims)
         out = out.select(
             F.col("metric_time__month").cast("date").alias("metric_time__month"),

@@ -77,3 +77,18 @@ def test_single_row_without_grouping(spark, small_folder, models):
     assert len(got) == 1
     assert (got[0].total_revenue, got[0].order_count, got[0].active_customers) == (
         kpis.total_revenue, kpis.order_count, kpis.active_customers)
+
+
+def test_cumulative_metrics_by_dimension(spark, models):
+    per_geo = query_metrics(models, ["revenue_ytd"], ["metric_time__day", "geography"])
+    total = {r.metric_time__day: r.revenue_ytd for r in query_metrics(models, ["revenue_ytd"], ["metric_time__day"]).collect()}
+    summed = {}
+    for r in per_geo.collect():
+        if r.revenue_ytd is not None:
+            summed[r.metric_time__day] = summed.get(r.metric_time__day, 0) + r.revenue_ytd
+    assert {d: v for d, v in total.items() if v is not None} == summed
+    days = per_geo.select("metric_time__day").distinct().count()
+    groups = per_geo.select("geography").distinct().count()
+    assert per_geo.count() == days * groups
+    trailing = query_metrics(models, ["revenue_trailing_3m"], ["metric_time__day", "geography"])
+    assert trailing.count() == days * groups
