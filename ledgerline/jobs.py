@@ -21,9 +21,9 @@ from ledgerline.plans import analytics, build, churn_model, cleaning, feed, qual
 from ledgerline.plans import metrics as m
 from ledgerline.plans import saved_queries as q
 from ledgerline.plans.models import ShopModels
-from ledgerline.schemas import CONTRACTS, RAW_SCHEMAS
+from ledgerline.schemas import CONTRACTS
 from ledgerline.session import new_run_folder
-from ledgerline.sources.sinks import append_rows, delete_rows, read_snapshot, read_table, write_snapshot, write_table
+from ledgerline.sources.sinks import read_snapshot, read_table, write_snapshot, write_table
 from ledgerline.sources.tables import RAW_TABLES, RawTables
 
 AS_OF = dt.date(2026, 12, 31)
@@ -433,26 +433,6 @@ def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 # raw table maintenance and the change feed
 
 
-def append_new_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Append feed orders missing from the nightly table; a second run appends nothing."""
-    raw = RawTables(spark, folder)
-    path = f"{new_run_folder(spark, 'orders')}/raw_orders"
-    raw.orders.write.parquet(path)
-    for _ in range(2):
-        stored = read_table(spark, path)
-        new = feed.new_orders_from_feed(stored, raw.order_updates).checkpoint(eager=True)
-        append_rows(new, path)
-    return read_table(spark, path)
-
-
-def delete_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete nightly orders placed before 2023 from the stored raw orders."""
-    path = f"{new_run_folder(spark, 'orders')}/raw_orders"
-    RawTables(spark, folder).orders.write.parquet(path)
-    before = F.col("created_at") < F.lit(dt.date(2023, 1, 1)).cast("timestamp_ntz")
-    return delete_rows(spark, path, before, RAW_SCHEMAS["raw_orders"])
-
-
 def refresh_orders_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole change feed into the stored orders table, in place."""
     raw = RawTables(spark, folder)

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.checks import key_violations
 from ledgerline.operators.contracts import enforce_contract
 from ledgerline.plans.models import ShopModels
 from ledgerline.plans.quality import SOURCE_TABLES, run_data_tests

@@ -86,3 +86,18 @@ def new_orders_from_feed(raw_orders: DataFrame, order_updates: DataFrame) -> Dat
     known = raw_orders.select(F.col("order_id").alias("_known"))
     latest = latest_feed_records(order_updates)
     return latest.join(known, F.col("order_id") == F.col("_known"), "left_anti")
+
+
+def append_new_orders(spark: SparkSession, orders_path: str, order_updates: DataFrame) -> int:
+    """Append to the stored raw orders the feed orders it lacks; existing files stay.
+
+    Safe to re-run: orders already present (from an earlier run too) are not
+    appended again. The new rows are checkpointed before the append, so the
+    table being extended is never read and written by the same job.
+    """
+    stored = read_table(spark, orders_path, RAW_SCHEMAS["raw_orders"])
+    new = new_orders_from_feed(stored, order_updates).checkpoint(eager=True)
+    n = new.count()
+    if n:
+        new.write.mode("append").parquet(orders_path)
+    return n

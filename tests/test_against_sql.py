@@ -26,7 +26,7 @@ PAIRS = {
         "executive_kpis", "geography_quarter_revenue", "mom_growth_trend", "top_growth_region",
         "top_customer_segment", "top_product_categories", "check_not_null", "check_unique",
         "check_accepted_values", "check_relationships", "check_constraints", "dedupe_raw_orders",
-        "dedupe_raw_customers", "quarantine_bad_order_lines", "append_new_orders", "delete_raw_rows",
+        "dedupe_raw_customers", "quarantine_bad_order_lines",
         "refresh_orders_from_feed", "write_orders_partitioned", "scan_orders_partitions", "write_ltv_snapshot",
         "revenue_recognition_by_period", "reconcile_revenue", "customer_cohort_retention",
         "product_affinity_pairs", "churn_features", "run_data_tests", "build_platform_marts",

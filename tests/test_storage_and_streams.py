@@ -168,3 +168,15 @@ def test_partitioned_rewrite_replaces_whole_folder(spark, small_folder, folder):
     only_emea = orders.where(F.col("geography") == "EMEA")
     storage.write_orders_partitioned(only_emea, f"{folder}/o")
     assert rows(storage.read_orders_partitioned(spark, f"{folder}/o")) == rows(only_emea)
+
+
+def test_append_new_orders_once_and_only_once(spark, small_folder, folder):
+    raw = RawTables(spark, small_folder)
+    raw.orders.write.parquet(f"{folder}/raw_orders")
+    first = feed.append_new_orders(spark, f"{folder}/raw_orders", raw.order_updates)
+    second = feed.append_new_orders(spark, f"{folder}/raw_orders", raw.order_updates)
+    stored = spark.read.parquet(f"{folder}/raw_orders")
+    feed_ids = {r.order_id for r in raw.order_updates.select("order_id").distinct().collect()}
+    raw_ids = {r.order_id for r in raw.orders.select("order_id").distinct().collect()}
+    assert first == len(feed_ids - raw_ids) and second == 0
+    assert stored.count() == raw.orders.count() + first
