@@ -8,7 +8,7 @@ never stops the run; the report is one small DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -90,13 +90,20 @@ SOURCE_TABLES = {"aws_regions": "cloud_regions"}
 
 def run_data_tests(
     table: Callable[[str], DataFrame],
-    select: Mapping[str, TableTests] | None = None,
+    select: Mapping[str, TableTests] | Iterable[str] | None = None,
 ) -> DataFrame:
     """Run the declared tests; ``table(name)`` supplies each tested table or model.
 
-    Returns one row per test: table_name, column_name, test_name, failures, status.
+    ``select`` limits the run to some tables (their names, or name-to-tests
+    mappings of one's own). Returns one row per test: table_name, column_name,
+    test_name, failures, status.
     """
-    tests = select or DECLARED_TESTS
+    if select is None:
+        tests = DECLARED_TESTS
+    elif isinstance(select, Mapping):
+        tests = select
+    else:
+        tests = {name: DECLARED_TESTS[name] for name in select}
     parts = []
     for name, spec in tests.items():
         df = table(name)

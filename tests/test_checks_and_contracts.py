@@ -84,3 +84,9 @@ def test_contract_rounds_half_away_and_fails_on_overflow(spark):
     big = spark.createDataFrame([(D("12345678901.00"),)], "total_revenue decimal(20,2)")
     with pytest.raises(Exception):
         big.select(F.col("total_revenue").cast(contract["total_revenue"].dataType)).collect()
+
+
+def test_report_for_selected_tables_by_name(spark, orders, customers):
+    tables = {"raw_orders": orders, "raw_customers": customers}
+    report = run_data_tests(tables.__getitem__, ["raw_customers"]).collect()
+    assert {r.table_name for r in report} == {"raw_customers"} and len(report) == 5

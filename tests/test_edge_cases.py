@@ -176,3 +176,8 @@ def test_results_do_not_depend_on_session_time_zone(spark, shop):
 def test_left_joins_keep_every_order(shop):
     assert shop.fct_orders.count() == shop.stg_orders.count()
     assert shop.fct_orders.where(F.col("order_id") == 17).first().order_revenue is None
+
+
+def test_flagship_by_month(shop):
+    months = q.geography_quarter_revenue(shop.fct_revenue_by_region, "EMEA", 2025, 1, by_month=True).collect()
+    assert [(r.order_month, r.total_revenue) for r in months] == [(ts("2025-01-01 00:00"), D("13000.00"))]
