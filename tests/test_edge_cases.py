@@ -181,3 +181,30 @@ def test_left_joins_keep_every_order(shop):
 def test_flagship_by_month(shop):
     months = q.geography_quarter_revenue(shop.fct_revenue_by_region, "EMEA", 2025, 1, by_month=True).collect()
     assert [(r.order_month, r.total_revenue) for r in months] == [(ts("2025-01-01 00:00"), D("13000.00"))]
+
+
+def test_revenue_reconciles_when_keys_are_intact(shop):
+    from ledgerline.plans.analytics import reconcile_revenue
+
+    rec = reconcile_revenue(
+        shop.fct_customer_lifetime_value,
+        shop.fct_revenue_by_region,
+        shop.fct_product_performance,
+        shop.fct_revenue_recognised,
+        shop.fct_orders,
+    ).collect()
+    assert len(rec) == 5
+    assert {r.completed_revenue for r in rec} == {D("18519.99")}
+    assert {r.difference for r in rec} == {D("0.00")}
+
+
+def test_results_do_not_depend_on_partition_count(spark, shop):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    outputs = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            outputs.append(sorted(map(tuple, shop.mart_customer_segments.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert outputs[0] == outputs[1]
