@@ -505,6 +505,12 @@ def product_affinity_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_affinity_pairs(mm.stg_orders, mm.stg_order_items, 1000)
 
 
+def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed line revenue, units and orders per product category and order month."""
+    mm = models(spark, folder)
+    return analytics.revenue_by_category_month(mm.stg_orders, mm.stg_order_items, mm.dim_products)
+
+
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer recency, frequency and revenue features as of the reporting date."""
     mm = models(spark, folder)

@@ -189,6 +189,29 @@ def product_affinity_pairs(
     )
 
 
+def revenue_by_category_month(stg_orders: DataFrame, stg_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Completed line revenue, units and distinct orders per product category and order month.
+
+    Lines pair with completed order rows as in the product mart (a repeated
+    order row repeats its lines); lines of unknown products fall in the NULL
+    category. Lines are first reduced to one row per (order, product) before
+    the category lookup, and the product dimension is joined on its key.
+    """
+    completed = stg_orders.where(F.col("is_completed")).select("order_id", "order_month")
+    per_product = (
+        stg_order_items.join(completed, "order_id", "inner")
+        .groupBy("order_month", "product_id", "order_id")
+        .agg(F.sum("line_total").alias("_rev"), F.sum("quantity").alias("_units"))
+    )
+    products = dim_products.select(F.col("product_id").alias("_pid"), "category_name")
+    joined = per_product.join(products, F.col("product_id") == F.col("_pid"), "left")
+    return joined.groupBy("category_name", "order_month").agg(
+        sum_or_zero(F.col("_rev")).alias("revenue"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+        F.countDistinct("order_id").alias("orders"),
+    )
+
+
 def churn_features(
     raw_customers: DataFrame, int_orders_enriched: DataFrame, as_of: str | dt.date, recent_months: int = 3
 ) -> DataFrame:

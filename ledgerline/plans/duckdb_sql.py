@@ -712,3 +712,16 @@ READ_LTV_SNAPSHOT = (
     f"WITH {_CHAIN_JUNE_2026.strip()}\n"
     "SELECT DATE '2026-06-30' AS snapshot_date, * FROM fct_customer_lifetime_value\n"
 )
+
+REVENUE_BY_CATEGORY_MONTH = _with(
+    """
+SELECT d.category_name, o.order_month,
+       CAST(coalesce(sum(i.line_total), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units,
+       count(DISTINCT i.order_id) AS orders
+FROM stg_order_items i
+JOIN stg_orders o ON i.order_id = o.order_id AND o.is_completed
+LEFT JOIN dim_products d ON d.product_id = i.product_id
+GROUP BY d.category_name, o.order_month
+"""
+)

@@ -29,7 +29,7 @@ PAIRS = {
         "dedupe_raw_customers", "quarantine_bad_order_lines",
         "refresh_orders_from_feed", "write_orders_partitioned", "scan_orders_partitions", "write_ltv_snapshot",
         "revenue_recognition_by_period", "reconcile_revenue", "customer_cohort_retention",
-        "product_affinity_pairs", "churn_features", "run_data_tests", "build_platform_marts",
+        "product_affinity_pairs", "churn_features", "run_data_tests", "revenue_by_category_month", "build_platform_marts",
     ]
 }
 
