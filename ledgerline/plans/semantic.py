@@ -99,7 +99,8 @@ def _resolve(models: ShopModels, model: str, frame: DataFrame, name: str) -> tup
         clv = models.fct_customer_lifetime_value
         if column not in clv.columns:
             raise ValueError(f"{name!r} is not a customer dimension")
-        attr = f"_{name}"
+        # named as asked, so a where clause can refer to it too
+        attr = name
         attrs = clv.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("_cid"), F.col(column).alias(attr))
         frame = frame.join(attrs, F.col("customer_id") == F.col("_cid"), "left").drop("_cid")
         expr = F.col(attr) if grain is None else _period_start(F.col(attr), grain)
@@ -141,17 +142,27 @@ def _order_dims(orders: DataFrame, names: Sequence[str]) -> list[str]:
     return dims
 
 
-def _time_metric(models: ShopModels, name: str, group_by: Sequence[str], start, end) -> DataFrame:
+def _time_metric(
+    models: ShopModels, name: str, group_by: Sequence[str], start, end, period_agg: str = "last"
+) -> DataFrame:
     orders = models.fct_orders
     if name in ("revenue_ytd", "revenue_trailing_3m"):
-        if not group_by or group_by[0] != "metric_time__day":
-            raise ValueError(f"{name} is computed per calendar day: 'metric_time__day' must come first")
+        if not group_by or not group_by[0].startswith("metric_time__"):
+            raise ValueError(f"{name} needs a 'metric_time__<grain>' as its first grouping")
+        grain = group_by[0].split("__")[1]
         dims = _order_dims(orders, group_by[1:])
-        out = m.revenue_ytd(orders, dims) if name == "revenue_ytd" else m.revenue_trailing_3m(orders, by=dims)
-        out = out.select("metric_time__day", *[F.col(d).alias(g) for d, g in zip(dims, group_by[1:])], name)
-        time_col = "metric_time__day"
-        lo = F.lit(start) if start else None
-        hi = F.lit(end) if end else None
+        daily = m.revenue_ytd(orders, dims) if name == "revenue_ytd" else m.revenue_trailing_3m(orders, by=dims)
+        daily = daily.select("metric_time__day", *[F.col(d).alias(g) for d, g in zip(dims, group_by[1:])], name)
+        if start:
+            daily = daily.where(F.col("metric_time__day") >= F.lit(start))
+        if end:
+            daily = daily.where(F.col("metric_time__day") <= F.lit(end))
+        if grain == "day":
+            return daily
+        # a coarser period is represented by its last (or first) day in range
+        pick = F.max_by if period_agg == "last" else F.min_by
+        period = _period_start(F.col("metric_time__day"), grain).alias(group_by[0])
+        return daily.groupBy(period, *group_by[1:]).agg(pick(F.col(name), F.col("metric_time__day")).alias(name))
     else:
         if not group_by or group_by[0] != "metric_time__month":
             raise ValueError("revenue_mom_growth needs 'metric_time__month' as its first grouping")
@@ -180,8 +191,13 @@ def query_metrics(
     where: Column | str | None = None,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    period_agg: str = "last",
 ) -> DataFrame:
-    """Group keys (named as given) followed by one column per requested metric."""
+    """Group keys (named as given) followed by one column per requested metric.
+
+    ``period_agg`` ('last' or 'first') picks the day that stands for a period
+    when a cumulative metric is grouped by a grain coarser than a day.
+    """
     start = as_date(start) if start is not None else None
     end = as_date(end) if end is not None else None
     group_by = list(group_by)
@@ -189,7 +205,7 @@ def query_metrics(
     if time_metrics:
         if len(metrics) != 1:
             raise ValueError("ask for a cumulative or growth metric on its own")
-        return _time_metric(models, time_metrics[0], group_by, start, end)
+        return _time_metric(models, time_metrics[0], group_by, start, end, period_agg)
 
     needed: list[str] = []
     for n in metrics:

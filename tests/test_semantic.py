@@ -92,3 +92,22 @@ def test_cumulative_metrics_by_dimension(spark, models):
     assert per_geo.count() == days * groups
     trailing = query_metrics(models, ["revenue_trailing_3m"], ["metric_time__day", "geography"])
     assert trailing.count() == days * groups
+
+
+def test_where_on_a_customer_attribute(spark, small_folder, models):
+    got = query_metrics(models, ["total_revenue"], ["customer__ltv_segment"], where="customer__ltv_segment = 'champion'")
+    all_segments = {r.customer__ltv_segment: r.total_revenue for r in query_metrics(models, ["total_revenue"], ["customer__ltv_segment"]).collect()}
+    assert [tuple(r) for r in got.collect()] == [("champion", all_segments["champion"])]
+
+
+def test_cumulative_metric_at_month_grain_takes_the_last_day(spark, models):
+    daily = {r.metric_time__day: r.revenue_ytd for r in query_metrics(models, ["revenue_ytd"], ["metric_time__day"]).collect()}
+    monthly = query_metrics(models, ["revenue_ytd"], ["metric_time__month"]).collect()
+    assert monthly
+    for r in monthly:
+        in_month = [d for d in daily if d.year == r.metric_time__month.year and d.month == r.metric_time__month.month]
+        assert r.revenue_ytd == daily[max(in_month)]
+    first = query_metrics(models, ["revenue_ytd"], ["metric_time__month"], period_agg="first").collect()
+    for r in first:
+        in_month = [d for d in daily if d.year == r.metric_time__month.year and d.month == r.metric_time__month.month]
+        assert r.revenue_ytd == daily[min(in_month)]
