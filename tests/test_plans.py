@@ -31,3 +31,23 @@ def test_filters_and_projection_reach_the_scan(spark, small_folder):
     # the order scan reads only the columns the metric needs
     scan_lines = [line for line in plan.splitlines() if "raw_orders" in line and "ReadSchema" in line]
     assert scan_lines and all("updated_at" not in line for line in scan_lines)
+
+
+@pytest.mark.parametrize("name", ["fct_geography_pnl", "metric_revenue_ytd", "metric_revenue_trailing_3m", "executive_kpis"])
+def test_windows_over_fact_data_are_partitioned(spark, small_folder, name):
+    plan = plan_text(getattr(jobs, name)(spark, small_folder))
+    windows = [line for line in plan.splitlines() if line.strip().lstrip("+-: ").startswith("Window ")]
+    assert all("], [], [" not in line for line in windows), windows
+
+
+def test_partitioned_scan_prunes(spark, small_folder):
+    import datetime as dt
+
+    from ledgerline.plans import storage
+    from ledgerline.session import new_run_folder
+
+    path = new_run_folder(spark, "plan-test") + "/orders"
+    storage.write_orders_partitioned(jobs.fct_orders(spark, small_folder), path)
+    plan = plan_text(storage.scan_orders_partitions(spark, path, "EMEA", dt.date(2025, 1, 1), dt.date(2025, 4, 1)))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and "isnotnull(geography" in scan
