@@ -406,8 +406,8 @@ def dedupe_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order; losing rows go to a quarantine table."""
     out = new_run_folder(spark, "dedupe-orders")
     kept, lost = cleaning.dedupe_raw_orders(RawTables(spark, folder).orders)
-    write_table(lost, f"{out}/raw_orders_quarantine", "Nightly order rows that lost to a later row of the same order.")
-    write_table(kept, f"{out}/raw_orders_clean", "Nightly orders, one row per order.")
+    write_table(lost, f"{out}/raw_orders_quarantine")
+    write_table(kept, f"{out}/raw_orders_clean")
     return read_table(spark, f"{out}/raw_orders_clean")
 
 
@@ -415,8 +415,8 @@ def dedupe_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer, the latest registration; other rows go to a quarantine table."""
     out = new_run_folder(spark, "dedupe-customers")
     kept, lost = cleaning.dedupe_raw_customers(RawTables(spark, folder).customers)
-    write_table(lost, f"{out}/raw_customers_quarantine", "Customer rows replaced by a later registration.")
-    write_table(kept, f"{out}/raw_customers_clean", "Customers, one row per customer.")
+    write_table(lost, f"{out}/raw_customers_quarantine")
+    write_table(kept, f"{out}/raw_customers_clean")
     return read_table(spark, f"{out}/raw_customers_clean")
 
 
@@ -424,8 +424,8 @@ def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines that pass their tests; failing lines and extra copies are quarantined."""
     out = new_run_folder(spark, "order-lines")
     good, bad = cleaning.quarantine_bad_order_lines(RawTables(spark, folder).order_items)
-    write_table(bad, f"{out}/raw_order_items_quarantine", "Order lines failing their tests, with the reason.")
-    write_table(good, f"{out}/raw_order_items_clean", "Order lines passing their tests, one per line id.")
+    write_table(bad, f"{out}/raw_order_items_quarantine")
+    write_table(good, f"{out}/raw_order_items_clean")
     return read_table(spark, f"{out}/raw_order_items_clean")
 
 

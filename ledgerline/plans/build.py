@@ -19,7 +19,7 @@ from ledgerline.operators.contracts import enforce_contract
 from ledgerline.plans.models import ShopModels
 from ledgerline.plans.quality import SOURCE_TABLES, run_data_tests
 from ledgerline.schemas import CONTRACTS, MART_SCHEMAS
-from ledgerline.sources.sinks import read_table, write_table
+from ledgerline.sources.sinks import read_table, write_catalog, write_table
 from ledgerline.sources.tables import RAW_TABLES
 
 CORE_MARTS = (
@@ -32,8 +32,16 @@ CORE_MARTS = (
     "time_spine_day",
 )
 MARKETING_MARTS = ("mart_customer_segments", "mart_region_performance")
+MART_DESCRIPTIONS = {
+    "mart_customer_segments": "Marketing segment and win-back and upsell flags per customer.",
+    "mart_region_performance": "Monthly regional revenue with active against all registered customers of the geography.",
+    "fct_revenue_recognised": "Per order, revenue recognised when completed and amount returned, by finance period.",
+    "fct_product_revenue": "Per product revenue with the mean discount from list price.",
+    "fct_geography_pnl": "Monthly regional revenue with quarter label, previous month's revenue and growth.",
+}
 FINANCE_MARTS = ("fct_revenue_recognised", "fct_product_revenue", "fct_geography_pnl")
 TEST_REPORT = "data_test_results"
+CATALOG = "_catalog"
 
 
 def mart_path(root: str, name: str) -> str:
@@ -75,6 +83,7 @@ def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
     """
     _use(models, "int_orders_enriched", models.int_orders_enriched.checkpoint(eager=True))
     rows = []
+    described: dict[str, tuple[str, dict]] = {}
     for name in CORE_MARTS:
         contract = CONTRACTS.get(name)
         df = models.model(name)
@@ -85,17 +94,20 @@ def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
         description = contract.description if contract else "One row per calendar day."
         docs = contract.column_docs if contract else {}
         if key is None:
-            write_table(df, path, description, docs)
+            write_table(df, path, docs)
             df = read_table(models.spark, path)
             row_count, failures = df.count(), 0
         else:
             df = df.checkpoint(eager=True)
             row_count, failures = _rows_and_key_failures(df, key)
             if failures == 0:
-                write_table(df, path, description, docs)
+                write_table(df, path, docs)
                 df = read_table(models.spark, path)
+        if failures == 0:
+            described[name] = (description, docs)
         _use(models, name, df)
         rows.append((name, row_count, failures, failures == 0))
+    write_catalog(models.spark, mart_path(out, CATALOG), described)
     return _report(models, rows, "model string, row_count bigint, key_failures bigint, written boolean")
 
 
@@ -117,11 +129,12 @@ def build_marketing_marts(models: ShopModels, out: str) -> DataFrame:
     rows = []
     for name in MARKETING_MARTS:
         df = models.model(name).select([F.col(f.name) for f in MART_SCHEMAS[name].fields])
-        write_table(df, mart_path(out, name), name.replace("_", " "))
+        write_table(df, mart_path(out, name))
         stored = read_table(models.spark, mart_path(out, name))
         failures = _key_failures(stored, "customer_id") if name == "mart_customer_segments" else 0
         rows.append((name, stored.count(), failures, True))
         _use(models, name, stored)
+    write_catalog(models.spark, mart_path(out, CATALOG), {n: (MART_DESCRIPTIONS[n], {}) for n in MARKETING_MARTS})
     return _report(models, rows, "model string, row_count bigint, key_failures bigint, written boolean")
 
 
@@ -130,13 +143,14 @@ def build_finance_marts(models: ShopModels, out: str) -> DataFrame:
     stored_or_built(models, out, CORE_MARTS)
     rows = []
     for name in FINANCE_MARTS:
-        write_table(models.model(name), mart_path(out, name), name.replace("_", " "))
+        write_table(models.model(name), mart_path(out, name))
         stored = read_table(models.spark, mart_path(out, name))
         null_recognised = (
             stored.where(F.col("recognised_revenue").isNull()).count() if name == "fct_revenue_recognised" else 0
         )
         rows.append((name, stored.count(), null_recognised, True))
         _use(models, name, stored)
+    write_catalog(models.spark, mart_path(out, CATALOG), {n: (MART_DESCRIPTIONS[n], {}) for n in FINANCE_MARTS})
     return _report(models, rows, "model string, row_count bigint, null_recognised bigint, written boolean")
 
 
@@ -150,7 +164,8 @@ def build_all_marts(models: ShopModels, out: str) -> DataFrame:
         return models.raw.table(name) if name in RAW_TABLES else models.model(name)
 
     tests = run_data_tests(tested)
-    write_table(tests, mart_path(out, TEST_REPORT), "Result of every declared column test.")
+    write_table(tests, mart_path(out, TEST_REPORT))
+    write_catalog(models.spark, mart_path(out, CATALOG), {TEST_REPORT: ("Result of every declared column test.", {})})
     stored_tests = read_table(models.spark, mart_path(out, TEST_REPORT))
     failed = stored_tests.where(F.col("status") == "fail").groupBy(F.col("table_name").alias("model")).agg(
         F.count(F.lit(1)).alias("failed_tests")

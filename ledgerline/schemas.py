@@ -151,6 +151,7 @@ CONTRACTS: dict[str, Contract] = {
             "list_price decimal(10,2), is_active boolean",
             "product_id",
             "Product dimension with category name, inactive products included.",
+            {"product_id": "Catalog product key", "category_name": "Name of the product's category; NULL when unknown"},
         ),
         _contract(
             "fct_product_performance",
@@ -159,6 +160,10 @@ CONTRACTS: dict[str, Contract] = {
             "avg_selling_price decimal(10,2)",
             "product_id",
             "Per product orders, units, revenue and mean selling price over completed orders.",
+            {
+                "total_orders": "Distinct completed orders with the product",
+                "avg_selling_price": "Unweighted mean unit price over completed order lines; NULL when unsold",
+            },
         ),
     ]
 }

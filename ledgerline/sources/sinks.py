@@ -9,7 +9,6 @@ cutting the lineage to the old files.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +17,6 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions import as_date
 
-DESCRIPTION_DIR = "_description"
-
-
 def with_docs(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
     """Attach column descriptions as column metadata (stored in the Parquet schema)."""
     for col, doc in column_docs.items():
@@ -29,18 +25,9 @@ def with_docs(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
     return df
 
 
-def write_table(
-    df: DataFrame, path: str, description: str | None = None, column_docs: Mapping[str, str] | None = None
-) -> None:
-    """Replace the table at ``path`` in full, keeping table and column descriptions."""
+def write_table(df: DataFrame, path: str, column_docs: Mapping[str, str] | None = None) -> None:
+    """Replace the table at ``path`` in full; column descriptions travel in the Parquet schema."""
     with_docs(df, column_docs or {}).write.mode("overwrite").parquet(path)
-    if description is not None:
-        spark = df.sparkSession
-        text = json.dumps({"description": description, "columns": dict(column_docs or {})})
-        # a folder starting with '_' is invisible to Parquet readers of the table
-        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{path.rstrip('/')}/{DESCRIPTION_DIR}"
-        )
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -48,9 +35,30 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def read_description(spark: SparkSession, path: str) -> dict:
-    row = spark.read.text(f"{path.rstrip('/')}/{DESCRIPTION_DIR}").first()
-    return json.loads(row["value"]) if row else {}
+def write_catalog(spark: SparkSession, path: str, entries: Mapping[str, tuple[str, Mapping[str, str]]]) -> None:
+    """Record table and column descriptions of stored tables in one small catalog table.
+
+    ``entries`` maps a table name to (table description, column descriptions).
+    The catalog is partitioned by table name, so each write replaces only the
+    entries of the tables it names.
+    """
+    rows = [
+        (table, description, column, doc)
+        for table, (description, columns) in entries.items()
+        for column, doc in ([(None, None)] + sorted(columns.items()))
+    ]
+    (
+        spark.createDataFrame(rows, "table_name string, table_description string, column_name string, column_description string")
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("table_name")
+        .parquet(path)
+    )
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

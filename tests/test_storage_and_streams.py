@@ -180,3 +180,15 @@ def test_append_new_orders_once_and_only_once(spark, small_folder, folder):
     raw_ids = {r.order_id for r in raw.orders.select("order_id").distinct().collect()}
     assert first == len(feed_ids - raw_ids) and second == 0
     assert stored.count() == raw.orders.count() + first
+
+
+def test_core_build_keeps_descriptions(spark, small_folder, folder):
+    from ledgerline.plans import build
+
+    report = {r.model: r for r in build.build_platform_marts(ShopModels(RawTables(spark, small_folder)), folder).collect()}
+    assert report["dim_products"].written and report["time_spine_day"].row_count == 2557
+    catalog = spark.read.parquet(f"{folder}/{build.CATALOG}")
+    tables = {r.table_name: r.table_description for r in catalog.where("column_name IS NULL").collect()}
+    assert set(tables) == {m for m, r in report.items() if r.written}
+    stored = spark.read.parquet(f"{folder}/dim_products")
+    assert stored.schema["product_id"].metadata.get("comment") == "Catalog product key"
