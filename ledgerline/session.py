@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     # zoneless timestamps; dates never shift with the session zone
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # checkpoint files of this run are removed by Spark once nothing refers to them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -43,12 +45,10 @@ def build_session(
     spark = builder.getOrCreate()
     if checkpoint_dir is not None:
         ensure_checkpoint_dir(spark, checkpoint_dir)
+    # an existing session keeps its start-up settings; the modifiable ones are applied here
     for key, value in settings.items():
-        if key.startswith("spark.sql."):
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
     return spark
 
 
