@@ -48,18 +48,23 @@ def split_winners(
     Identical rows are first counted once per distinct content, so repeated
     copies never travel through the shuffle one by one. Losers carry a
     ``reason``: ``exact_repeat`` for extra copies of the winning row, else
-    ``loser_reason``.
+    ``loser_reason``. Both results come from one checkpointed intermediate,
+    so the winner aggregation and its join run once for the two outputs.
     """
     columns = df.columns
     best = winners(df, key, order, columns)
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    marked = copies.alias("c").join(
-        best.alias("w"), F.col(f"c.{key}").eqNullSafe(F.col(f"w.{key}")), "left"
-    ).select(
-        *[F.col(f"c.{c}").alias(c) for c in columns],
-        F.col("_copies"),
-        F.coalesce(_row_equal(columns, "c", "w"), F.lit(False)).alias("_is_winner"),
+    marked = (
+        copies.alias("c")
+        .join(best.alias("w"), F.col(f"c.{key}").eqNullSafe(F.col(f"w.{key}")), "left")
+        .select(
+            *[F.col(f"c.{c}").alias(c) for c in columns],
+            F.col("_copies"),
+            F.coalesce(_row_equal(columns, "c", "w"), F.lit(False)).alias("_is_winner"),
+        )
+        .checkpoint(eager=True)
     )
+    kept = marked.where(F.col("_is_winner")).select(*columns)
     n_lost = F.when(F.col("_is_winner"), F.col("_copies") - 1).otherwise(F.col("_copies"))
     reason = F.when(F.col("_is_winner"), F.lit("exact_repeat")).otherwise(F.lit(loser_reason))
     losers = (
@@ -67,7 +72,7 @@ def split_winners(
         .select(*columns, reason.alias("reason"), F.explode(F.sequence(F.lit(1).cast("bigint"), n_lost.cast("bigint"))).alias("_copy"))
         .drop("_copy")
     )
-    return best, losers
+    return kept, losers
 
 
 def validate_keyed_rows(
@@ -91,7 +96,8 @@ def validate_keyed_rows(
     reason = F.coalesce(
         null_reason, F.when(F.col("_versions") > 1, F.lit(f"conflicting_rows_for_{key}"))
     )
-    marked = marked.withColumn("_reason", reason)
+    # both outputs come from one checkpointed intermediate
+    marked = marked.withColumn("_reason", reason).checkpoint(eager=True)
     passing = marked.where(F.col("_reason").isNull()).select(*columns)
     n_out = F.when(F.col("_reason").isNull(), F.col("_copies") - 1).otherwise(F.col("_copies"))
     quarantined = (

@@ -90,3 +90,19 @@ def test_report_for_selected_tables_by_name(spark, orders, customers):
     tables = {"raw_orders": orders, "raw_customers": customers}
     report = run_data_tests(tables.__getitem__, ["raw_customers"]).collect()
     assert {r.table_name for r in report} == {"raw_customers"} and len(report) == 5
+
+
+def test_cleaning_accounts_for_every_input_row(spark, odd_folder):
+    from ledgerline.plans import cleaning
+
+    raw = RawTables(spark, odd_folder)
+    for table, clean in (
+        (raw.orders, cleaning.dedupe_raw_orders),
+        (raw.customers, cleaning.dedupe_raw_customers),
+        (raw.order_items, cleaning.quarantine_bad_order_lines),
+    ):
+        kept, lost = clean(table)
+        key = table.columns[0]
+        assert kept.count() + lost.count() == table.count()
+        assert kept.count() == kept.select(key).distinct().count()
+        assert set(lost.columns) == set(table.columns) | {"reason"}
