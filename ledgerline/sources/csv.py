@@ -15,7 +15,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read UTF-8 CSV with a header under a declared schema; a malformed line fails the load.
 
     Quoted fields may hold commas, doubled quotes and line breaks; an empty
-    unquoted field is NULL, an empty quoted field is an empty string.
+    unquoted field is NULL, an empty quoted field is an empty string; blanks
+    around values are data and are kept.
     """
     return (
         spark.read.schema(schema)
@@ -27,6 +28,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("enforceSchema", False)
         .csv(path)

@@ -87,10 +87,19 @@ def test_feed_merge_is_order_independent(spark, small_folder, folder):
 def test_csv_load_round_trip_with_awkward_values(spark, folder):
     # made-up categories with commas, quotes, line breaks, non-ASCII text, empty and NULL values
     src = spark.createDataFrame(
-        [(1, 'Networking, CDN & "Edge"', "line one\nline two"), (2, "Brünnwald Hōkawa", ""), (3, "x" * 5000, None)],
+        [(1, 'Networking, CDN & "Edge"', "line one\nline two"), (2, "Brünnwald Hōkawa ", ""), (3, "x" * 5000, None),
+         (4, "  padded", " both ")],
         RAW_SCHEMAS["raw_product_categories"],
     )
-    src.write.option("header", True).option("quote", '"').option("escape", '"').option("nullValue", None).csv(f"{folder}/csv")
+    (
+        src.write.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", None)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{folder}/csv")
+    )
     back = load_csv(spark, f"{folder}/csv", RAW_SCHEMAS["raw_product_categories"])
     assert rows(back) == rows(src)
 
@@ -192,3 +201,28 @@ def test_core_build_keeps_descriptions(spark, small_folder, folder):
     assert set(tables) == {m for m, r in report.items() if r.written}
     stored = spark.read.parquet(f"{folder}/dim_products")
     assert stored.schema["product_id"].metadata.get("comment") == "Catalog product key"
+
+
+def test_csv_seed_round_trip_of_all_raw_tables(spark, odd_folder, folder):
+    from ledgerline.sources.csv import load_raw_tables
+    from ledgerline.sources.tables import RAW_TABLES
+
+    raw = RawTables(spark, odd_folder)
+    for name in RAW_TABLES:
+        (
+            raw.table(name)
+            .write.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("nullValue", None)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .csv(f"{folder}/csv/{name}")
+        )
+    counts = {r.table_name: r.rows_loaded for r in load_raw_tables(spark, f"{folder}/csv", f"{folder}/raw").collect()}
+    for name in RAW_TABLES:
+        source = raw.table(name)
+        loaded = RawTables(spark, f"{folder}/raw").table(name)
+        assert counts[name] == source.count()
+        assert rows(loaded) == rows(source), name
