@@ -100,32 +100,6 @@ def start_orders_upsert(
 # status changes per hour
 
 
-def _merge_partitions(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
-    """Replace the batch's keys in the stored table, rewriting only the partitions it touches."""
-    spark = batch.sparkSession
-    touched = [r[partition] for r in batch.select(partition).distinct().collect()]
-    rows = batch
-    if _table_exists(spark, path) and touched:
-        stored = read_table(spark, path).where(F.col(partition).isin(touched))
-        kept = stored.join(batch.select(*keys), [stored[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-        rows = kept.unionByName(batch)
-    rows = rows.checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-
-
-def utc_instant(ts_ntz) -> F.Column:
-    """The instant a zoneless UTC timestamp names, as a zoned timestamp (watermarks need one)."""
-    return F.make_timestamp(
-        F.year(ts_ntz),
-        F.month(ts_ntz),
-        F.dayofmonth(ts_ntz),
-        F.hour(ts_ntz),
-        F.minute(ts_ntz),
-        F.date_part(F.lit("SECOND"), ts_ntz),
-        F.lit("UTC"),
-    )
-
-
 def hour_start(ts_ntz) -> F.Column:
     """Start of the clock hour of a zoneless timestamp, still zoneless."""
     return F.make_timestamp_ntz(
@@ -133,40 +107,54 @@ def hour_start(ts_ntz) -> F.Column:
     )
 
 
-def changes_per_hour(stream: DataFrame, lateness: str = "11 days") -> DataFrame:
-    """Distinct records per hour of updated_at and normalised status, with bounded state.
+def count_changes(records: DataFrame) -> DataFrame:
+    """Distinct records per hour of updated_at and lower-cased, blank-trimmed status."""
+    status = F.lower(F.trim(F.col("status")))
+    return records.groupBy(hour_start(F.col("updated_at")).alias("window_start"), status.alias("status")).agg(
+        F.count(F.lit(1)).alias("n_changes")
+    )
+
+
+def apply_changes_batch(batch: DataFrame, log_path: str, sink_path: str) -> None:
+    """Fold one micro-batch into the hourly change counts, exactly, however late its records are.
 
-    The watermark trails the latest updated_at by ``lateness``; records that
-    late are still counted in their own hour, and redelivered copies (same
-    seq_no, same updated_at) are dropped within it. Hourly windows are
-    aligned on UTC hours, which are the hours of the zoneless timestamps.
+    New records (by seq_no) are appended to a change log partitioned by the
+    month of updated_at; a redelivered copy carries the same updated_at, so it
+    is found in the same month. The counts of every touched month are then
+    recomputed from the log. Both steps are idempotent, so a re-run batch
+    neither loses nor double counts, and no watermark ever drops a record.
     """
+    spark = batch.sparkSession
     records = (
-        stream.where(F.col("updated_at").isNotNull())
-        .withColumn("_event", utc_instant(F.col("updated_at")))
-        .withWatermark("_event", lateness)
-        .dropDuplicatesWithinWatermark(["seq_no"])
+        batch.where(F.col("updated_at").isNotNull())
+        .dropDuplicates(["seq_no"])
+        .withColumn("month_key", F.trunc(F.col("updated_at").cast("date"), "month"))
+    )
+    touched = [r["month_key"] for r in records.select("month_key").distinct().collect()]
+    if not touched:
+        return
+    if _table_exists(spark, log_path):
+        known = (
+            read_table(spark, log_path)
+            .where(F.col("month_key").isin(touched))
+            .select(F.col("seq_no").alias("_known"))
+        )
+        records = records.join(known, F.col("seq_no") == F.col("_known"), "left_anti")
+    records.select(*FEED_COLUMNS, "month_key").write.mode("append").partitionBy("month_key").parquet(log_path)
+    counts = count_changes(read_table(spark, log_path).where(F.col("month_key").isin(touched))).withColumn(
+        "month_key", F.trunc(F.col("window_start").cast("date"), "month")
+    )
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(
+        sink_path
     )
-    status = F.lower(F.trim(F.col("status")))
-    return records.groupBy(
-        F.window("_event", "1 hour").alias("w"),
-        hour_start(F.col("updated_at")).alias("window_start"),
-        status.alias("status"),
-    ).agg(F.count(F.lit(1)).alias("n_changes"))
 
 
 def start_changes_per_hour(
-    stream: DataFrame, sink_path: str, checkpoint: str, lateness: str = "11 days", available_now: bool = True
+    stream: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    counts = changes_per_hour(stream, lateness).select(
-        "window_start",
-        "status",
-        "n_changes",
-        F.trunc(F.col("window_start").cast("date"), "month").alias("window_month"),
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: _merge_partitions(batch, sink_path, ["window_start", "status"], "window_month")
-    )
+    """Keep status changes per hour current; the change log lives beside the sink."""
+    log_path = sink_path.rstrip("/") + "_change_log"
+    writer = stream.writeStream.foreachBatch(lambda batch, _id: apply_changes_batch(batch, log_path, sink_path))
     return _start(writer, checkpoint, available_now)
 
 
