@@ -240,11 +240,23 @@ def apply_revenue_batch(
     """
     spark = batch.sparkSession
     incoming = batch.select(*FEED_COLUMNS).withColumn("month_key", month_start(F.col("created_at")).cast("date"))
-    touched = [r["month_key"] for r in incoming.select("month_key").distinct().collect()]
+    has_state = _table_exists(spark, state_path)
+    months = incoming.select("month_key")
+    if has_state:
+        # an order's earlier state may sit in another month (its created_at may have changed):
+        # its month is rewritten too, so no stale copy stays behind
+        located = (
+            read_table(spark, state_path)
+            .select("order_id", "month_key")
+            .join(incoming.select("order_id").distinct(), "order_id", "left_semi")
+            .select("month_key")
+        )
+        months = months.unionByName(located)
+    # at most one row per order month
+    touched = [r["month_key"] for r in months.distinct().collect()]
     month_filter = F.col("month_key").isin([t for t in touched if t is not None])
     if None in touched:
         month_filter = month_filter | F.col("month_key").isNull()
-    has_state = _table_exists(spark, state_path)
     stored = read_table(spark, state_path).where(month_filter) if has_state else None
     candidates = incoming
     if stored is not None:

@@ -125,9 +125,13 @@ def _land(spark, small_folder, landing, chunks=3):
         yield
 
 
-def test_stream_revenue_equals_batch_over_whole_feed(spark, small_folder, folder):
-    raw = RawTables(spark, small_folder)
-    for _ in _land(spark, small_folder, f"{folder}/landing"):
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_stream_revenue_equals_batch_over_whole_feed(spark, folder, data):
+    from conftest import data_dir
+
+    source = data_dir(data)
+    raw = RawTables(spark, source)
+    for _ in _land(spark, source, f"{folder}/landing"):
         q = streams.start_revenue_by_region_month(
             streams.feed_stream(spark, f"{folder}/landing", 1),
             f"{folder}/states",
