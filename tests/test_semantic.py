@@ -111,3 +111,16 @@ def test_cumulative_metric_at_month_grain_takes_the_last_day(spark, models):
     for r in first:
         in_month = [d for d in daily if d.year == r.metric_time__month.year and d.month == r.metric_time__month.month]
         assert r.revenue_ytd == daily[min(in_month)]
+
+
+def test_models_as_sql_views(spark, small_folder, models):
+    models.register_views(("fct_orders", "fct_revenue_by_region"))
+    via_sql = spark.sql(
+        "SELECT geography, CAST(sum(total_revenue) AS DECIMAL(18,2)) AS total_revenue "
+        "FROM fct_revenue_by_region GROUP BY geography"
+    )
+    direct = query_metrics(models, ["total_revenue"], ["geography"])
+    got = {r.geography: r.total_revenue for r in via_sql.collect()}
+    expected = {r.geography: r.total_revenue for r in direct.collect()}
+    assert got == expected
+    assert spark.sql("SELECT count(*) AS n FROM fct_orders").first().n == models.fct_orders.count()
