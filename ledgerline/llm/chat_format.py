@@ -17,46 +17,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columnar import column_bytes, starts_of
+
 OPEN, MIDDLE, CLOSE = b"<turn>", b"<text>", b"</turn>\n"
 FORMATTED = "conv_id long, turn long, role string, formatted string, loss_start int, loss_end int"
 TURN = re.compile(r"<turn>((?:[^\\<]|\\.)*)<text>((?:[^\\<]|\\.)*)</turn>\n", re.DOTALL)
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
-def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the length of each value; nulls are empty."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]] if len(column) else np.empty(0, np.uint8)
-    return data, np.diff(offsets)
-
-
-def _starts(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64) if len(lengths) else np.empty(0, np.int64)
-
-
 def _escape(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Put a backslash before each ``\\`` and ``<``."""
     special = (data == ord("\\")) | (data == ord("<"))
     before = np.concatenate([[0], np.cumsum(special)])
     out = np.full(len(data) + int(before[-1]), ord("\\"), np.uint8)
     out[np.arange(len(data)) + before[1:]] = data
-    starts = _starts(lengths)
+    starts = starts_of(lengths)
     return out, lengths + before[starts + lengths] - before[starts]
 
 
 def _scatter(out: np.ndarray, at: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> None:
     """Copy consecutive pieces of ``data`` to the places ``at``."""
-    out[np.repeat(at - _starts(lengths), lengths) + np.arange(len(data))] = data
+    out[np.repeat(at - starts_of(lengths), lengths) + np.arange(len(data))] = data
 
 
 def assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Formatted turns, and where the text of each begins and ends, in code points."""
     n = len(texts)
-    role, role_len = _escape(*_bytes(roles))
-    text, text_len = _escape(*_bytes(texts))
+    role, role_len = _escape(*column_bytes(roles))
+    text, text_len = _escape(*column_bytes(texts))
     total = role_len + text_len + len(OPEN) + len(MIDDLE) + len(CLOSE)
-    start = _starts(total)
+    start = starts_of(total)
     out = np.empty(int(total.sum()), np.uint8)
     at = start
     for piece, lengths in (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, personal_data, quality_rules, secret_scan, source_mix
+from ledgerline.llm import decontamination, jaccard_join, personal_data, quality_rules, secret_scan, source_mix
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +16,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.secrets_report(_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return jaccard_join.link_similar(_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items they hold."""
     return decontamination.find_benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
