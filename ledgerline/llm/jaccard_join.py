@@ -7,8 +7,9 @@ passages found everywhere, are never merged but probed by binary search for each
 
 List lengths come from a fixed-size count sketch over all documents. Any order of lists gives the same result,
 so its collisions cost time only. In each short list all documents are first compared with the list's first
-one, which joins large groups of copies in linear time. Lists that then still span several components are
-searched in full between components, except for pairs that the triangle inequality rules out.
+one, then those still apart with one picked by hash, which joins large groups of copies in linear time. Lists
+that still span several components are merged in full: pairs from different components that meet in enough
+short lists to reach T are probed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columnar import shingle_sets
@@ -125,44 +126,70 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = compared.where("linked").select("a", "b")
     components = stored(connected_components(copies.union(links)), "components")
 
-    more = stored(_with_distance(_open_pairs(entries, compared, components), docs).where("linked").select("a", "b"), "links")
-    if not more.isEmpty():
-        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    for candidates in (_pivot_pairs, _merged_pairs):
+        pairs = stored(candidates(_open_lists(entries, components)), "pairs")
+        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+        more = stored(_with_distance(pairs, docs.join(involved, "doc_id", "left_semi")).where("linked").select("a", "b"), "links")
+        if not more.isEmpty():
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.union(more))
     return sets.join(components, sets["doc_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
-def _open_pairs(entries: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs in one short list but in different components that may still link.
+def _open_lists(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """Entries of the lists that span several components, one for lists with the same documents.
 
-    Distances to the list's first document bound the distance of a pair from below; where that document was not
-    compared because of its size, the sizes bound the distance to it.
+    ``shared_lists`` holds all such lists of the document.
     """
-    of = components.withColumnRenamed("component", "own")
-    placed = entries.join(of, entries["doc_id"] == of["node"], "left").select(
-        "shingle", "doc_id", "n", "b", "n_b", F.coalesce("own", "doc_id").alias("own")
+    placed = entries.select("shingle", "doc_id", "n").union(entries.select("shingle", "b", "n_b")).distinct()
+    placed = placed.join(components, placed["doc_id"] == components["node"], "left").select(
+        "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("own")
     )
-    open_lists = placed.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high").select("shingle")
-    known = compared.select(F.col("a").alias("doc_id"), "b", "distance")
-    size_gap = 1 - F.least("n", "n_b") / F.greatest("n", "n_b")
-    placed = placed.join(open_lists, "shingle").join(known, ["doc_id", "b"], "left").select(
-        "shingle", "doc_id", "n", "own",
-        F.when(F.col("doc_id") == F.col("b"), 0.0).otherwise(F.coalesce("distance", size_gap)).alias("least"),
-        F.when(F.col("doc_id") == F.col("b"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0))).alias("most"),
+    lists = placed.groupBy("shingle").agg(
+        F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("size"),
+        F.expr("bit_xor(xxhash64(doc_id))").alias("x"), F.expr("bit_xor(xxhash64(doc_id, n))").alias("y"),
     )
-    x, y = placed.alias("x"), placed.alias("y")
+    lists = lists.where("low <> high")
+    opened = stored(placed.join(lists, "shingle").select("shingle", "doc_id", "n", "own", "size", "x", "y"), "open-lists")
+    distinct = opened.groupBy("size", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle")
+    of_document = opened.groupBy("doc_id").agg(F.collect_list("shingle").alias("shared_lists"))
+    return stored(opened.join(distinct, "shingle").join(of_document, "doc_id").select("shingle", "doc_id", "n", "own", "shared_lists"), "open-lists")
+
+
+def _of_similar_size(n: str, m: str) -> Column:
+    return 5 * F.least(n, m) >= 4 * F.greatest(n, m)
+
+
+def _pivot_pairs(entries: DataFrame) -> DataFrame:
+    """Each document with one picked by hash from each of its lists, if that is in another component."""
+    pivot = F.min_by(F.struct("doc_id", "n", "own"), F.xxhash64("doc_id", "shingle")).alias("p")
+    pairs = entries.join(entries.groupBy("shingle").agg(pivot), "shingle").where("own <> p.own")
+    return pairs.select(F.col("doc_id").alias("a"), F.col("p.doc_id").alias("b"), F.col("n").alias("n_a"), F.col("p.n").alias("n_b")).where(
+        _of_similar_size("n_a", "n_b")
+    ).distinct()
+
+
+def _merged_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs from different components that share enough short lists.
+
+    What two documents share lies in the short lists of both, or in the long lists of the one whose short lists
+    end first. So the short lists must hold what the longer of both long parts leaves of the required overlap.
+    """
+    x, y = entries.alias("x"), entries.alias("y")
+    required = F.ceil(4 * (F.col("x.n") + F.col("y.n")) / 9 - 1e-9)
+    in_long_lists = F.ceil(0.8 * F.greatest("x.n", "y.n") - 1e-9) - 1
     may_link = (
-        (F.col("x.doc_id") > F.col("y.doc_id"))
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.doc_id") > F.col("y.doc_id"))
         & (F.col("x.own") != F.col("y.own"))
-        & (5 * F.least("x.n", "y.n") >= 4 * F.greatest("x.n", "y.n"))
-        & (F.col("x.least") - F.col("y.most") <= 0.2001)
-        & (F.col("y.least") - F.col("x.most") <= 0.2001)
+        & _of_similar_size("x.n", "y.n")
+        & (F.size(F.array_intersect("x.shared_lists", "y.shared_lists")) >= required - in_long_lists)
     )
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & may_link).select(
+    return x.join(y, may_link).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")
-    )
-    return pairs.distinct().join(compared.select("a", "b"), ["a", "b"], "left_anti")
+    ).distinct()
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
