@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, jaccard_join, personal_data, quality_rules, secret_scan, source_mix
+from ledgerline.llm import (
+    decontamination,
+    jaccard_join,
+    license_scan,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    source_mix,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +49,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier in the corpus."""
+    return repeated_passages.repeated_passages_report(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))
