@@ -66,7 +66,9 @@ def main(argv: list[str] | None = None) -> int:
         report = query_metrics(
             models, _split(args.metrics), _split(args.group_by), args.where, args.start, args.end
         )
-    report.show(1000, truncate=False)
+    print("\t".join(report.columns))
+    for row in report.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
     return 0
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -22,16 +22,17 @@ class ContractViolation(ValueError):
 
 
 _NUMERIC = (DecimalType, IntegerType, LongType)
-_TEMPORAL = (TimestampNTZType, DateType)
 
 
 def _convertible(src: DataType, dst: DataType) -> bool:
     if src == dst:
         return True
+    if isinstance(dst, (IntegerType, LongType)) and isinstance(src, DecimalType):
+        return src.scale == 0  # a fraction would be cut off
     if isinstance(dst, _NUMERIC):
         return isinstance(src, _NUMERIC)
-    if isinstance(dst, _TEMPORAL):
-        return isinstance(src, _TEMPORAL)
+    if isinstance(dst, TimestampNTZType):
+        return isinstance(src, DateType)  # the other way would cut off the time of day
     if isinstance(dst, StringType):
         return isinstance(src, StringType)
     if isinstance(dst, BooleanType):
@@ -45,7 +46,7 @@ def enforce_contract(df: DataFrame, contract: StructType, table: str = "table")
     Fails (``ContractViolation``) on a missing column, an extra column or a
     type that cannot be converted without changing its meaning. Decimal casts
     round half away from zero; a value too large for its type fails the job
-    at run time (ANSI casts) instead of becoming NULL.
+    at run time, whatever the session's ANSI setting.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     want = [f.name for f in contract.fields]
@@ -61,4 +62,13 @@ def enforce_contract(df: DataFrame, contract: StructType, table: str = "table")
                 f"{table}: column {f.name} of type {have[f.name].simpleString()} "
                 f"cannot become {f.dataType.simpleString()}"
             )
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.fields])
+
+    def converted(name: str, to: DataType) -> Column:
+        if have[name] == to:
+            return F.col(name)
+        value = F.col(name).try_cast(to)
+        lost = F.col(name).isNotNull() & value.isNull()
+        error = F.raise_error(F.lit(f"{table}: a value of {name} does not fit {to.simpleString()}"))
+        return F.when(lost, error.cast(to)).otherwise(value).alias(name)
+
+    return df.select([converted(f.name, f.dataType) for f in contract.fields])

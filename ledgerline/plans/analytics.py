@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY, as_date, midnight, ratio, sum_or_zero
-from ledgerline.operators.joins import bounded_broadcast
 
 
 def revenue_recognition_by_period(fct_revenue_recognised: DataFrame) -> DataFrame:
@@ -49,41 +48,17 @@ def reconcile_revenue(
     return stacked.select("source", "completed_revenue", (F.col("completed_revenue") - base).cast(MONEY).alias("difference"))
 
 
-def approx_customers_by_region_month(
-    fct_orders: DataFrame, relative_sd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def approx_customers_by_region_month(fct_orders: DataFrame, lg_size: int = 14) -> DataFrame:
     """Estimated distinct buying customers per order month and geography.
 
-    Every group gets a HyperLogLog++ sketch (fixed-size registers merged
-    map-side, whatever the number of orders or the weight of one customer).
-    Groups the sketch puts below ``exact_below`` are then counted exactly:
-    their keys are few (bounded by the number of groups), and a sketch's
-    relative error is largest exactly there. Large groups keep the estimate.
+    Every group gets one HyperLogLog sketch of 2^``lg_size`` registers, merged map-side whatever the number
+    of orders or the weight of one customer.
     """
-    keys = ["order_month", "geography"]
-    completed = fct_orders.where(F.col("is_completed"))
-    # one row per group, kept so the size check and the final join reuse it
-    estimates = (
-        completed.groupBy(*keys)
-        .agg(F.approx_count_distinct("customer_id", relative_sd).alias("estimate"))
-        .checkpoint(eager=True)
-    )
-    small = bounded_broadcast(
-        estimates.where(F.col("estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    )
-    on_small = F.col("order_month").eqNullSafe(F.col("_s_order_month")) & F.col("geography").eqNullSafe(
-        F.col("_s_geography")
-    )
-    exact = (
-        completed.join(small, on_small, "left_semi")
-        .groupBy(*[F.col(k).alias(f"_e_{k}") for k in keys])
-        .agg(F.countDistinct("customer_id").alias("exact"))
-    )
-    on_exact = F.col("order_month").eqNullSafe(F.col("_e_order_month")) & F.col("geography").eqNullSafe(
-        F.col("_e_geography")
-    )
-    return estimates.join(exact, on_exact, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_customers")
+    return (
+        fct_orders.where(F.col("is_completed"))
+        .groupBy("order_month", "geography")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(lg_size))).alias("estimate"))
+        .select("order_month", "geography", F.coalesce("estimate", F.lit(0)).cast("bigint").alias("approx_customers"))
     )
 
 
@@ -136,32 +111,10 @@ def customer_cohort_retention(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_among(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Co-occurrence counts of candidate products, pairs a < b within each basket."""
-    sub = baskets.join(candidates, "product_id", "left_semi")
-    a = sub.select("order_id", F.col("product_id").alias("product_a"))
-    b = sub.select("order_id", F.col("product_id").alias("product_b"))
-    return (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-    )
-
-
-def product_affinity_pairs(
-    stg_orders: DataFrame, stg_order_items: DataFrame, top: int = 1000, probe_products: int = 256
-) -> DataFrame:
+def product_affinity_pairs(stg_orders: DataFrame, stg_order_items: DataFrame, top: int = 1000) -> DataFrame:
     """The product pairs bought together in the most completed orders (exact top ``top``).
 
-    Pairs are formed only among products that can reach the top list. A first
-    pass pairs the ``probe_products`` most frequent products; the ``top``-th
-    largest count t among those pairs is a lower bound of the true ``top``-th
-    count (more pairs can only raise it). A pair's count never exceeds either
-    product's order count, so the second pass pairs only products bought in at
-    least t orders and keeps pairs counted at least t: every pair of the top
-    list is among them. The long tail of rare products never enters the
-    within-order pairing; counts are aggregated map-side before ranking.
+    Every order's products are paired once, each pair in order of product id, and counted map-side.
     """
     completed = stg_orders.where(F.col("is_completed")).select("order_id").distinct()
     baskets = (
@@ -169,22 +122,20 @@ def product_affinity_pairs(
         .select("order_id", "product_id")
         .distinct()
         .join(completed, "order_id", "left_semi")
-    ).checkpoint(eager=True)
-    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).checkpoint(eager=True)
-
-    probe = per_product.orderBy(F.col("orders").desc(), "product_id").limit(probe_products).select("product_id")
-    probe_counts = _pairs_among(baskets, probe).select("n_orders")
-    # the top-th largest probe count, or 1 when the probe has fewer pairs (at most top rows are read back)
-    ranked = probe_counts.orderBy(F.col("n_orders").desc()).limit(top)
-    kept = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("n_orders").alias("t")).first()
-    threshold = kept["t"] if kept["n"] >= top else 1
-
-    candidates = per_product.where(F.col("orders") >= threshold).select("product_id")
-    strong = _pairs_among(baskets, candidates).where(F.col("n_orders") >= threshold)
-    best = strong.orderBy(F.col("n_orders").desc(), "product_a", "product_b").limit(top)
-    pa = per_product.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
-    pb = per_product.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
-    return best.join(pa, "product_a").join(pb, "product_b").select(
+    )
+    other = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    best = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(other, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+        .orderBy(F.desc("n_orders"), "product_a", "product_b")
+        .limit(top)
+    )
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    of = lambda side: orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    return best.join(of("a"), "product_a").join(of("b"), "product_b").select(
         "product_a", "product_b", "n_orders", "orders_a", "orders_b"
     )
 

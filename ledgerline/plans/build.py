@@ -1,10 +1,10 @@
 """Mart builds: compute, check, store and report, in dependency order.
 
-The core build checkpoints the order-level intermediate model once (it feeds
-both the customer and the order marts), enforces each mart's column contract,
-checks its primary key on the checkpointed result, and stores only marts whose
-key holds. Downstream builds read the stored core marts; a core mart whose key
-check failed is taken from its checkpoint instead, so reports are complete.
+The core build stages the order-level intermediate model once (it feeds both the
+customer and the order marts), enforces each mart's column contract, checks its
+primary key on the staged rows, and publishes only marts whose key holds. Later
+builds of the same run read the staged marts, published or not, so they never mix
+in an older version.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ledgerline.operators.contracts import enforce_contract
 from ledgerline.plans.models import ShopModels
 from ledgerline.plans.quality import SOURCE_TABLES, run_data_tests
 from ledgerline.schemas import CONTRACTS, MART_SCHEMAS
-from ledgerline.sources.sinks import read_table, write_catalog, write_table
+from ledgerline.sources.sinks import read_table, stage, table_exists, write_catalog, write_table
 from ledgerline.sources.tables import RAW_TABLES
 
 CORE_MARTS = (
@@ -51,6 +51,7 @@ def mart_path(root: str, name: str) -> str:
 def _use(models: ShopModels, name: str, df: DataFrame) -> None:
     """Make downstream models read ``df`` for ``name`` (the model graph caches per instance)."""
     models.__dict__[name] = df
+    models.__dict__.setdefault("built", set()).add(name)
 
 
 def _key_failures(df: DataFrame, key: str | None) -> int:
@@ -77,11 +78,10 @@ def _report(models: ShopModels, rows: list[tuple], schema: str) -> DataFrame:
 def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
     """Build, check and store the core marts and the calendar; one report row per mart.
 
-    A keyed mart is checkpointed, checked (row count and key failures in one
-    aggregation) and written from the checkpoint only when its key holds. A
-    mart without a key is written straight away and counted from its files.
+    Each mart is staged, checked (row count and key failures in one aggregation)
+    and published only when its key holds.
     """
-    _use(models, "int_orders_enriched", models.int_orders_enriched.checkpoint(eager=True))
+    _use(models, "int_orders_enriched", stage(models.int_orders_enriched))
     rows = []
     described: dict[str, tuple[str, dict]] = {}
     for name in CORE_MARTS:
@@ -93,17 +93,10 @@ def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
         path = mart_path(out, name)
         description = contract.description if contract else "One row per calendar day."
         docs = contract.column_docs if contract else {}
-        if key is None:
-            write_table(df, path, docs)
-            df = read_table(models.spark, path)
-            row_count, failures = df.count(), 0
-        else:
-            df = df.checkpoint(eager=True)
-            row_count, failures = _rows_and_key_failures(df, key)
-            if failures == 0:
-                write_table(df, path, docs)
-                df = read_table(models.spark, path)
+        df = stage(df, docs)
+        row_count, failures = _rows_and_key_failures(df, key)
         if failures == 0:
+            df.write.mode("overwrite").parquet(path)
             described[name] = (description, docs)
         _use(models, name, df)
         rows.append((name, row_count, failures, failures == 0))
@@ -112,15 +105,11 @@ def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
 
 
 def stored_or_built(models: ShopModels, out: str, names: Sequence[str]) -> None:
-    """Point the model graph at stored marts where they exist."""
-    spark = models.spark
+    """Point the model graph at stored marts, except for those that this run has built itself."""
     for name in names:
         path = mart_path(out, name)
-        try:
-            _use(models, name, read_table(spark, path))
-        except Exception:
-            # not stored (failed its key check): keep the computed model
-            pass
+        if name not in models.__dict__.get("built", ()) and table_exists(models.spark, path):
+            _use(models, name, read_table(models.spark, path))
 
 
 def build_marketing_marts(models: ShopModels, out: str) -> DataFrame:

@@ -49,8 +49,11 @@ def model_inputs(features: DataFrame) -> DataFrame:
 
 
 def training_set(raw_customers: DataFrame, int_orders_enriched: DataFrame, as_of: str | dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Features as of ``as_of`` with label 1.0 when no completed order follows within the horizon."""
-    feats = model_inputs(churn_features(raw_customers, int_orders_enriched, as_of))
+    """Features as of ``as_of`` with label 1.0 when no completed order follows within the horizon.
+
+    Only customers who had signed up by ``as_of`` are in it.
+    """
+    feats = model_inputs(churn_features(raw_customers, int_orders_enriched, as_of)).where("tenure_days >= 0")
     buyers = churn_labels(int_orders_enriched, as_of, horizon_days)
     return feats.join(buyers, "customer_id", "left").withColumn(
         "label", F.when(F.col("_bought"), 0.0).otherwise(1.0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.models import ShopModels
 from ledgerline.schemas import CONTRACTS
-from ledgerline.sources.sinks import read_table
+from ledgerline.sources.sinks import read_table, table_exists
 from ledgerline.sources.tables import RawTables
 
 N_BUCKETS = 256
@@ -64,16 +64,8 @@ def _state_path(path: str) -> str:
     return path.rstrip("/") + "_refresh_state"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_table(spark, path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(PARTITION).write.mode("overwrite")
+    writer = df.hint("rebalance", PARTITION).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(PARTITION).parquet(path)
 
@@ -105,7 +97,7 @@ def refresh_fct_orders(raw: RawTables, path: str) -> DataFrame:
     fps = input_fingerprints(raw).checkpoint(eager=True)
     hwm = raw.orders.agg(F.max("updated_at").alias("high_water_mark"))
     months: set | None = None
-    if _exists(spark, path) and _exists(spark, f"{state}/fingerprints"):
+    if table_exists(spark, path) and table_exists(spark, f"{state}/fingerprints"):
         old = read_table(spark, f"{state}/fingerprints")
         same = F.col("n.kind") == F.col("o.kind")
         diff = (

@@ -186,7 +186,7 @@ def _fill_grid(grid: DataFrame, values: DataFrame, by: Sequence[str], value: str
 def revenue_ytd(fct_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Running order revenue (all statuses) from 1 January to each calendar day, per group of ``by``."""
     by = list(by)
-    daily = _daily_revenue(fct_orders, by)
+    daily = _daily_revenue(fct_orders, by).checkpoint()  # the calendar reads it too
     days = _fill_grid(_calendar(daily, by), daily, by, "rev")
     w = (
         Window.partitionBy(*by, F.year("day"))
@@ -208,7 +208,7 @@ def revenue_trailing_3m(fct_orders: DataFrame, months: int = 3, by: Sequence[str
     join, linear in the number of days.
     """
     by = list(by)
-    daily = _daily_revenue(fct_orders, by)
+    daily = _daily_revenue(fct_orders, by).checkpoint()  # the calendar reads it too
     fan = daily.select(
         *by,
         F.explode(F.sequence(F.col("day"), F.date_add(F.add_months(F.col("day"), months), 3))).alias("d"),
@@ -264,10 +264,3 @@ def revenue_mom_growth(fct_orders: DataFrame, by: Sequence[str] = ()) -> DataFra
         F.col("m").alias("metric_time__month"),
         growth.alias("revenue_mom_growth"),
     )
-
-
-def revenue_in_range(fct_orders: DataFrame, start: str | dt.date, end_inclusive: str | dt.date) -> Column:
-    """Aggregate expression: order revenue (all statuses) of orders dated start..end inclusive."""
-    lo = F.lit(as_date(start)).cast("timestamp_ntz")
-    hi = F.lit(as_date(end_inclusive) + dt.timedelta(days=1)).cast("timestamp_ntz")
-    return F.sum(F.when((F.col("order_date") >= lo) & (F.col("order_date") < hi), F.col("order_revenue")))

@@ -22,6 +22,7 @@ month-over-month metrics need their time grain and are delegated to
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -122,8 +123,7 @@ def _aggregate(
     for g in group_by:
         frame, expr = _resolve(models, model, frame, g)
         keys.append(expr)
-    if where is not None:
-        frame = frame.where(F.expr(where) if isinstance(where, str) else where)
+    frame = _filtered(models, model, frame, where)
     time_col = DEFAULT_TIME[model] or "snapshot_date"
     if start is not None:
         frame = frame.where(F.col(time_col) >= F.lit(start).cast("timestamp_ntz"))
@@ -132,6 +132,18 @@ def _aggregate(
     return frame.groupBy(*keys).agg(*[SIMPLE_METRICS[n].aggregate().alias(n) for n in names])
 
 
+def _filtered(models: ShopModels, model: str, frame: DataFrame, where: Column | str | None) -> DataFrame:
+    """Rows that meet ``where``; names such as ``customer__ltv_segment`` in a text filter need not be grouped by."""
+    if where is None:
+        return frame
+    if isinstance(where, str):
+        for name in sorted(set(re.findall(r"\b(?:order|customer|product|metric_time)__\w+", re.sub(r"'[^']*'", "", where)))):
+            if name not in frame.columns:
+                frame, value = _resolve(models, model, frame, name)
+                frame = frame.withColumn(name, value)
+    return frame.where(F.expr(where) if isinstance(where, str) else where)
+
+
 def _order_dims(orders: DataFrame, names: Sequence[str]) -> list[str]:
     dims = []
     for g in names:
@@ -143,12 +155,15 @@ def _order_dims(orders: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def _time_metric(
-    models: ShopModels, name: str, group_by: Sequence[str], start, end, period_agg: str = "last"
+    models: ShopModels, name: str, group_by: Sequence[str], where, start, end, period_agg: str = "last"
 ) -> DataFrame:
-    orders = models.fct_orders
+    if not group_by or not group_by[0].startswith("metric_time__"):
+        # without a time grouping, the latest day or month in range stands for the whole
+        time = "metric_time__month" if name == "revenue_mom_growth" else "metric_time__day"
+        series = _time_metric(models, name, [time, *group_by], where, start, end)
+        return series.groupBy(*group_by).agg(F.max_by(name, time).alias(name))
+    orders = _filtered(models, "orders", models.fct_orders, where)
     if name in ("revenue_ytd", "revenue_trailing_3m"):
-        if not group_by or not group_by[0].startswith("metric_time__"):
-            raise ValueError(f"{name} needs a 'metric_time__<grain>' as its first grouping")
         grain = group_by[0].split("__")[1]
         dims = _order_dims(orders, group_by[1:])
         daily = m.revenue_ytd(orders, dims) if name == "revenue_ytd" else m.revenue_trailing_3m(orders, by=dims)
@@ -164,8 +179,8 @@ def _time_metric(
         period = _period_start(F.col("metric_time__day"), grain).alias(group_by[0])
         return daily.groupBy(period, *group_by[1:]).agg(pick(F.col(name), F.col("metric_time__day")).alias(name))
     else:
-        if not group_by or group_by[0] != "metric_time__month":
-            raise ValueError("revenue_mom_growth needs 'metric_time__month' as its first grouping")
+        if group_by[0] != "metric_time__month":
+            raise ValueError("revenue_mom_growth has no other time grain than 'metric_time__month'")
         dims = _order_dims(orders, group_by[1:])
         out = m.revenue_mom_growth(orders, dims)
         out = out.select(
@@ -201,11 +216,7 @@ def query_metrics(
     start = as_date(start) if start is not None else None
     end = as_date(end) if end is not None else None
     group_by = list(group_by)
-    time_metrics = [n for n in metrics if n in TIME_METRICS]
-    if time_metrics:
-        if len(metrics) != 1:
-            raise ValueError("ask for a cumulative or growth metric on its own")
-        return _time_metric(models, time_metrics[0], group_by, start, end, period_agg)
+    parts = [_time_metric(models, n, group_by, where, start, end, period_agg) for n in metrics if n in TIME_METRICS]
 
     needed: list[str] = []
     for n in metrics:
@@ -214,15 +225,15 @@ def query_metrics(
         elif n in SIMPLE_METRICS:
             if n not in needed:
                 needed.append(n)
-        else:
+        elif n not in TIME_METRICS:
             raise ValueError(f"unknown metric {n!r}")
     by_model: dict[str, list[str]] = {}
     for n in needed:
         by_model.setdefault(SIMPLE_METRICS[n].model, []).append(n)
 
+    parts = [_aggregate(models, model, names, group_by, where, start, end) for model, names in by_model.items()] + parts
     result = None
-    for model, names in by_model.items():
-        part = _aggregate(models, model, names, group_by, where, start, end)
+    for part in parts:
         if result is None:
             result = part
         elif group_by:

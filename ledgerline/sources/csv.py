@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.schemas import RAW_SCHEMAS
+from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RAW_TABLES
 
 
@@ -39,13 +40,12 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def load_raw_tables(spark: SparkSession, csv_folder: str, raw_folder: str) -> DataFrame:
     """Load every raw table's CSV export and replace the stored raw table; one row per table.
 
-    Each table is written straight from the CSV reader, so a malformed line
-    fails that table's write and the stored table is left as it was.
+    A malformed line fails the load before the stored table is touched.
     """
     counts = []
     for name in RAW_TABLES:
         target = os.path.join(raw_folder, f"{name}.parquet")
-        load_csv(spark, os.path.join(csv_folder, name), RAW_SCHEMAS[name]).write.mode("overwrite").parquet(target)
+        write_table(load_csv(spark, os.path.join(csv_folder, name), RAW_SCHEMAS[name]), target)
         counts.append(
             spark.read.parquet(target).groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS rows_loaded")
         )

@@ -1,9 +1,9 @@
 """Writers and readers of stored tables: full replace, append, delete, partitioned and dated snapshots.
 
 Tables are Parquet folders. Writes go through Spark's committers, so a failed
-task attempt leaves no partial output. Where a job must replace a table it
-also reads, the input is first checkpointed to the shared checkpoint folder,
-cutting the lineage to the old files.
+task attempt leaves no partial output. A full replace first writes the new rows
+to a fresh folder and copies them over the old table only once they are complete,
+so a failing computation leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.functions import as_date
+from ledgerline.session import new_run_folder
+
 
 def with_docs(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
     """Attach column descriptions as column metadata (stored in the Parquet schema)."""
@@ -25,9 +28,31 @@ def with_docs(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
     return df
 
 
+def stage(df: DataFrame, column_docs: Mapping[str, str] | None = None) -> DataFrame:
+    """``df`` computed once into a fresh folder, to be checked before it replaces a table."""
+    df = with_docs(df, column_docs or {})
+    folder = new_run_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_table(df: DataFrame, path: str, column_docs: Mapping[str, str] | None = None) -> None:
-    """Replace the table at ``path`` in full; column descriptions travel in the Parquet schema."""
-    with_docs(df, column_docs or {}).write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` in full; column descriptions travel in the Parquet schema.
+
+    The old table is touched only after all new rows are staged, so ``df`` may also read from ``path``.
+    """
+    stage(df, column_docs).write.mode("overwrite").parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``; errors other than its absence are raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -57,10 +82,6 @@ def write_catalog(spark: SparkSession, path: str, entries: Mapping[str, tuple[st
     )
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path)
-
-
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a table; existing files are left as they are."""
     df.write.mode("append").parquet(path)
@@ -69,12 +90,10 @@ def append_rows(df: DataFrame, path: str) -> None:
 def delete_rows(spark: SparkSession, path: str, predicate: Column, schema: StructType | None = None) -> DataFrame:
     """Remove the rows for which ``predicate`` is true and store the rest in place.
 
-    A NULL predicate keeps the row. The remaining rows are checkpointed first,
-    so the table can be replaced while its old files are the input.
+    A NULL predicate keeps the row.
     """
     remaining = read_table(spark, path, schema).where(~F.coalesce(predicate, F.lit(False)))
-    remaining = remaining.checkpoint(eager=True)
-    remaining.write.mode("overwrite").parquet(path)
+    write_table(remaining, path)
     return read_table(spark, path, schema)
 
 

@@ -29,12 +29,6 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of a raw table, cast to their declared types."""
-    schema = RAW_SCHEMAS[name]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one raw table of ``folder`` under its declared schema (no footer schema inference)."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))

@@ -16,9 +16,8 @@ from ledgerline.plans import feed as feed_merge
 from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items
 from ledgerline.functions import month_start
 from ledgerline.operators.dedupe import winners
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.schemas import RAW_SCHEMAS
-from ledgerline.sources.sinks import read_table
+from ledgerline.sources.sinks import read_table, table_exists
 
 FEED_SCHEMA = RAW_SCHEMAS["order_updates"]
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
@@ -33,14 +32,6 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 16)
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        read_table(spark, path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -59,7 +50,7 @@ def append_to_change_log(batch: DataFrame, log_path: str) -> None:
     """
     spark = batch.sparkSession
     records = batch.dropDuplicates(["seq_no"])
-    if _table_exists(spark, log_path):
+    if table_exists(spark, log_path):
         bounds = records.agg(F.min("seq_no").alias("lo"), F.max("seq_no").alias("hi")).first()
         if bounds["lo"] is None:
             return
@@ -133,7 +124,7 @@ def apply_changes_batch(batch: DataFrame, log_path: str, sink_path: str) -> None
     touched = [r["month_key"] for r in records.select("month_key").distinct().collect()]
     if not touched:
         return
-    if _table_exists(spark, log_path):
+    if table_exists(spark, log_path):
         known = (
             read_table(spark, log_path)
             .where(F.col("month_key").isin(touched))
@@ -211,7 +202,7 @@ def with_contributions(states: DataFrame, totals_path: str, customers: DataFrame
         .join(states.select("order_id"), "order_id", "left_semi")
         .select("order_id", "order_revenue")
     )
-    ids = bounded_broadcast(states.where(F.col("customer_id").isNotNull()).select("customer_id").distinct())
+    ids = states.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     geo = _geographies(customers, regions).join(ids, "customer_id", "left_semi")
     return states.join(totals, "order_id", "left").join(geo, "customer_id", "left")
 
@@ -240,7 +231,7 @@ def apply_revenue_batch(
     """
     spark = batch.sparkSession
     incoming = batch.select(*FEED_COLUMNS).withColumn("month_key", month_start(F.col("created_at")).cast("date"))
-    has_state = _table_exists(spark, state_path)
+    has_state = table_exists(spark, state_path)
     months = incoming.select("month_key")
     if has_state:
         # an order's earlier state may sit in another month (its created_at may have changed):
@@ -306,7 +297,7 @@ def start_revenue_by_region_month(
     are a nightly table, not part of the stream).
     """
     totals_path = state_path.rstrip("/") + "_order_totals"
-    if not _table_exists(stream.sparkSession, totals_path):
+    if not table_exists(stream.sparkSession, totals_path):
         store_order_totals(lines, totals_path)
     writer = stream.writeStream.foreachBatch(
         lambda batch, _id: apply_revenue_batch(batch, state_path, sink_path, totals_path, customers, regions)
