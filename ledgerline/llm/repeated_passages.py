@@ -4,7 +4,9 @@ A suffix array of the whole corpus would order all text in one sequential pass.
 content, so that shuffles can share the work: the smallest hash among the 32-byte pieces of a 100-byte window is
 its anchor. Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a text falls into
 runs of windows with one anchor, about one per 35 bytes. Only runs are shuffled. Where a whole run repeats, all
-but its first occurrence are repeats; windows are compared one by one only where runs share an anchor but differ.
+but its first occurrence are repeats. Runs that share an anchor but differ mostly share a phrase too short to
+matter: they are cut into groups of eight neighbouring windows, and windows are compared one by one only where the
+93 bytes common to a group's windows occur elsewhere.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from ledgerline.llm.storage import stored
 LENGTH = 100  # bytes that must repeat
 PIECE = 32
 SPAN = LENGTH - PIECE + 1  # pieces of a window
+GROUP = 8  # neighbouring windows judged together first
 BLOCK = 1 << 20  # bytes of a text hashed at once
 _VALUES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -92,17 +95,54 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of the listed runs with its hash."""
+def _listed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, _Hashes, pa.StructArray]]:
+    """Stretches of the texts that hold listed runs: doc_id, where the stretch begins, its hashes and its runs."""
     for batch in batches:
         for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
+            if not runs.is_valid:
+                continue
             data = _bytes(text)
-            for run in runs.as_py():
-                part = data[run["at"] : run["at"] + run["windows"] + LENGTH - 1]
-                hashed = _Hashes(part).windows(LENGTH).view(np.int64)
-                n = len(hashed)
-                columns = [np.full(n, run["anchor"]), hashed, np.full(n, doc_id.as_py()), run["at"] + np.arange(n)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "hash", "doc_id", "at"])
+            block = runs.values.field("at").to_numpy() // BLOCK
+            for i in np.unique(block):
+                begin = int(i) * BLOCK
+                yield doc_id.as_py(), begin, _Hashes(data[begin : begin + BLOCK + LENGTH - 1]), runs.values.filter(pa.array(block == i))
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``counts`` items a row of its own: the index of its owner and its number there."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _find_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of neighbouring windows of the listed runs, with a hash of the bytes that all windows of a group cover.
+
+    Groups are counted back from the anchor, so equal windows of two texts lie in groups with the same common bytes.
+    """
+    for doc_id, begin, hashes, runs in _listed_runs(batches):
+        at = runs.field("at").to_numpy() - begin
+        anchor = runs.field("anchor").to_numpy().view(np.uint64)
+        pieces = hashes.windows(PIECE)[at[:, None] + np.arange(SPAN)]
+        farthest = np.argmax(pieces == anchor[:, None], axis=1)  # from the first window to the anchor
+        nearest = farthest - runs.field("windows").to_numpy() + 1
+        run, nth = _spread(farthest // GROUP - nearest // GROUP + 1)
+        low = (nearest[run] // GROUP + nth) * GROUP
+        high = np.minimum(low + GROUP, SPAN) - 1
+        place = (at + farthest)[run]
+        common = hashes.of(place - low, place - high + LENGTH)
+        first, last = np.minimum(high, farthest[run]), np.maximum(low, nearest[run])
+        columns = [common.view(np.int64), np.full(len(run), doc_id), begin + place - first, first - last + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["common", "doc_id", "at", "windows"])
+
+
+def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the listed runs with hashes of the whole and of its first half."""
+    for doc_id, begin, hashes, runs in _listed_runs(batches):
+        run, nth = _spread(runs.field("windows").to_numpy())
+        at = runs.field("at").to_numpy()[run] - begin + nth
+        whole, half = (hashes.of(at, at + size).view(np.int64) for size in (LENGTH, LENGTH // 2))
+        columns = [whole, half, np.full(len(at), doc_id), begin + at]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["whole", "half", "doc_id", "at"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,19 +172,30 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     runs = docs.where("length(text) >= 25").mapInArrow(_find_runs, "anchor long, doc_id long, at long, windows int, digest long, loops boolean")
-    anchor, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
     place = F.struct("doc_id", "at")
-    ranked = runs.select(
-        "*",
-        (place != F.min(place).over(same)).alias("again"),
-        (F.min("digest").over(anchor) != F.max("digest").over(anchor)).alias("differ"),
+    anchor = Window.partitionBy("anchor")
+    # one shuffle by anchor and one sort serve both windows
+    ranked = (
+        runs.repartition("anchor")
+        .withColumn("again", place != F.min(place).over(Window.partitionBy("anchor", "digest")))
+        .withColumn("differ", F.min("digest").over(anchor) != F.max("digest").over(anchor))
+        .withColumn("loops", F.max("loops").over(anchor))
     )
-    marked = stored(ranked.where("again or differ or loops").select("anchor", "doc_id", "at", "windows", "again"), "repeated-runs")
+    marked = stored(ranked.where("again or differ or loops").select("anchor", "doc_id", "at", "windows", "again", "loops"), "repeated-runs")
     wholly = marked.where("again").select("doc_id", "at", "windows")
 
-    single = marked.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "windows")).alias("runs"))
-    windows = docs.join(single, "doc_id").mapInArrow(_find_windows, "anchor long, hash long, doc_id long, at long")
-    first = F.min(place).over(Window.partitionBy("anchor", "hash"))
+    def with_texts(found: DataFrame) -> DataFrame:
+        # left joins throughout, so that all of them read one shuffle of the texts
+        return docs.join(found.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "windows")).alias("runs")), "doc_id", "left")
+
+    once = marked.where("not again")
+    groups = with_texts(once.where("not loops")).mapInArrow(_find_groups, "common long, doc_id long, at long, windows long")
+    shared = groups.withColumn("n", F.count("*").over(Window.partitionBy("common"))).where("n > 1")
+    unsure = shared.select(F.col("common").alias("anchor"), "doc_id", "at", "windows").union(
+        once.where("loops").select("anchor", "doc_id", "at", "windows")
+    )
+    windows = with_texts(unsure).mapInArrow(_find_windows, "whole long, half long, doc_id long, at long")
+    first = F.min(place).over(Window.partitionBy("whole", "half"))
     partly = windows.select("doc_id", "at", (place != first).alias("again")).where("again").select("doc_id", "at", F.lit(1).alias("windows"))
 
     repeats = wholly.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("repeats"))
