@@ -229,7 +229,7 @@ def metrics_by_time_grain(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_entity_join(spark: SparkSession, folder: str) -> DataFrame:
     """Completed order revenue by the ordering customer's value segment."""
     mm = models(spark, folder)
-    return m.revenue_by_customer_attribute(mm.fct_orders, mm.fct_customer_lifetime_value, "ltv_segment").select(
+    return m.revenue_by_customer_attribute(mm.int_orders_enriched, mm.fct_customer_lifetime_value, "ltv_segment").select(
         F.col("ltv_segment").alias("customer__ltv_segment"), "total_revenue"
     )
 
@@ -278,7 +278,7 @@ def revenue_by_geography(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segment_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, customers, mean lifetime value and revenue per customer by value segment."""
     mm = models(spark, folder)
-    return q.customer_segment_performance(mm.fct_orders, mm.fct_customer_lifetime_value)
+    return q.customer_segment_performance(mm.int_orders_enriched, mm.fct_customer_lifetime_value)
 
 
 def product_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +315,7 @@ def top_growth_region(spark: SparkSession, folder: str) -> DataFrame:
 def top_customer_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The value segment with the most completed revenue."""
     mm = models(spark, folder)
-    return q.top_customer_segment(mm.fct_orders, mm.fct_customer_lifetime_value)
+    return q.top_customer_segment(mm.int_orders_enriched, mm.fct_customer_lifetime_value)
 
 
 def top_product_categories(spark: SparkSession, folder: str) -> DataFrame:

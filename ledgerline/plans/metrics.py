@@ -129,21 +129,23 @@ def revenue_per_customer(fct_orders: DataFrame, clv: DataFrame, by: Sequence[str
     )
 
 
-def revenue_by_customer_attribute(fct_orders: DataFrame, clv: DataFrame, attribute: str) -> DataFrame:
+def revenue_by_customer_attribute(orders: DataFrame, clv: DataFrame, attribute: str) -> DataFrame:
     """Completed order revenue by a lifetime-value attribute of the ordering customer.
 
-    Revenue is first reduced to one row per customer_id (partial aggregation
-    absorbs a hot account), then joined to the customer rows, so the join
-    never sees individual orders. Orders of unknown or NULL customers land in
-    the NULL group; a customer with two rows counts twice, as a join would.
+    ``orders`` holds one row per order, not yet joined to customers, so a hot
+    account is summed before the shuffle and joins as a single row. Orders of
+    unknown or NULL customers land in the NULL group. ``fct_orders`` holds an
+    order once per row of its customer, and each such row meets every
+    lifetime-value row; revenue is multiplied to match.
     """
-    per_customer = (
-        fct_orders.where(F.col("status") == "completed")
-        .groupBy("customer_id")
-        .agg(F.sum("order_revenue").alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    per_customer = orders.where(F.col("status") == "completed").groupBy("customer_id").agg(F.sum("order_revenue").alias("_rev"))
+    attrs = clv.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.col(attribute).alias("_attr"),
+        F.count(F.lit(1)).over(Window.partitionBy("customer_id")).alias("_rows"),
     )
-    attrs = clv.where(F.col("customer_id").isNotNull()).select("customer_id", F.col(attribute).alias("_attr"))
-    joined = per_customer.join(attrs, "customer_id", "left")
+    revenue = (F.col("_rev") * F.coalesce("_rows", F.lit(1))).cast("decimal(28,2)")
+    joined = per_customer.join(attrs, "customer_id", "left").select("_attr", revenue.alias("_rev"))
     return joined.groupBy(F.col("_attr").alias(attribute)).agg(sum_or_zero(F.col("_rev")).alias("total_revenue"))
 
 
