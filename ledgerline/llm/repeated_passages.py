@@ -5,8 +5,8 @@ content, so that shuffles can share the work: the smallest hash among the 32-byt
 its anchor. Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a text falls into
 runs of windows with one anchor, about one per 35 bytes. Only runs are shuffled. Where a whole run repeats, all
 but its first occurrence are repeats. Runs that share an anchor but differ mostly share a phrase too short to
-matter: they are cut into groups of eight neighbouring windows, and windows are compared one by one only where the
-93 bytes common to a group's windows occur elsewhere.
+matter: they are cut into groups of eight neighbouring windows. A group matters only if the 93 bytes common to its
+windows occur elsewhere; equal groups are judged whole, and only the others by single windows.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of neighbouring windows of the listed runs, with a hash of the bytes that all windows of a group cover.
+    """Groups of neighbouring windows of the listed runs, with hashes of the bytes common to all windows and of all bytes.
 
     Groups are counted back from the anchor, so equal windows of two texts lie in groups with the same common bytes.
     """
@@ -131,8 +131,9 @@ def _find_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = (at + farthest)[run]
         common = hashes.of(place - low, place - high + LENGTH)
         first, last = np.minimum(high, farthest[run]), np.maximum(low, nearest[run])
-        columns = [common.view(np.int64), np.full(len(run), doc_id), begin + place - first, first - last + 1]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["common", "doc_id", "at", "windows"])
+        digest = hashes.of(place - first, place - last + LENGTH)
+        columns = [common.view(np.int64), digest.view(np.int64), np.full(len(run), doc_id), begin + place - first, first - last + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "doc_id", "at", "windows"])
 
 
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +164,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
+def _compare(stretches: DataFrame) -> DataFrame:
+    """Whether each stretch of windows occurs earlier as a whole, and whether others with its anchor differ."""
+    place, anchor = F.struct("doc_id", "at"), Window.partitionBy("anchor")
+    compared = (
+        stretches.repartition("anchor")  # one shuffle and one sort serve both windows
+        .withColumn("again", place != F.min(place).over(Window.partitionBy("anchor", "digest")))
+        .withColumn("differ", F.min("digest").over(anchor) != F.max("digest").over(anchor))
+    )
+    return compared.withColumn("loops", F.max("loops").over(anchor)) if "loops" in stretches.columns else compared
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) without its repeated passages.
 
@@ -172,16 +184,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     runs = docs.where("length(text) >= 25").mapInArrow(_find_runs, "anchor long, doc_id long, at long, windows int, digest long, loops boolean")
-    place = F.struct("doc_id", "at")
-    anchor = Window.partitionBy("anchor")
-    # one shuffle by anchor and one sort serve both windows
-    ranked = (
-        runs.repartition("anchor")
-        .withColumn("again", place != F.min(place).over(Window.partitionBy("anchor", "digest")))
-        .withColumn("differ", F.min("digest").over(anchor) != F.max("digest").over(anchor))
-        .withColumn("loops", F.max("loops").over(anchor))
-    )
-    marked = stored(ranked.where("again or differ or loops").select("anchor", "doc_id", "at", "windows", "again", "loops"), "repeated-runs")
+    marked = stored(_compare(runs).where("again or differ or loops").select("anchor", "doc_id", "at", "windows", "again", "loops"), "repeated-runs")
     wholly = marked.where("again").select("doc_id", "at", "windows")
 
     def with_texts(found: DataFrame) -> DataFrame:
@@ -189,16 +192,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return docs.join(found.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "windows")).alias("runs")), "doc_id", "left")
 
     once = marked.where("not again")
-    groups = with_texts(once.where("not loops")).mapInArrow(_find_groups, "common long, doc_id long, at long, windows long")
-    shared = groups.withColumn("n", F.count("*").over(Window.partitionBy("common"))).where("n > 1")
-    unsure = shared.select(F.col("common").alias("anchor"), "doc_id", "at", "windows").union(
-        once.where("loops").select("anchor", "doc_id", "at", "windows")
-    )
+    groups = with_texts(once.where("not loops")).mapInArrow(_find_groups, "anchor long, digest long, doc_id long, at long, windows long")
+    judged = _compare(groups).where("again or differ").select("anchor", "doc_id", "at", "windows", "again")
+    unsure = judged.where("not again").drop("again").union(once.where("loops").select("anchor", "doc_id", "at", "windows"))
     windows = with_texts(unsure).mapInArrow(_find_windows, "whole long, half long, doc_id long, at long")
+    place = F.struct("doc_id", "at")
     first = F.min(place).over(Window.partitionBy("whole", "half"))
     partly = windows.select("doc_id", "at", (place != first).alias("again")).where("again").select("doc_id", "at", F.lit(1).alias("windows"))
 
-    repeats = wholly.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("repeats"))
+    repeats = wholly.union(judged.where("again").select("doc_id", "at", "windows")).union(partly)
+    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("repeats"))
     return docs.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
