@@ -5,6 +5,7 @@ from ledgerline.functions.temporal import (
     as_date,
     date_lit,
     days_between,
+    hour_start,
     midnight,
     month_start,
     quarter_label,
@@ -18,6 +19,7 @@ __all__ = [
     "date_lit",
     "days_between",
     "dec",
+    "hour_start",
     "mean",
     "midnight",
     "money",

@@ -30,6 +30,11 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour, as ``timestamp_ntz``."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def quarter_start_date(ts: Column) -> Column:
     """First day of the calendar quarter, as a ``date``."""
     return F.trunc(ts.cast("date"), "quarter")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import MONEY
 from ledgerline.operators import checks
-from ledgerline.plans import analytics, build, churn_model, cleaning, feed, quality, storage
+from ledgerline.operators.dedupe import winners
+from ledgerline.plans import accounts, analytics, build, change_history, churn_model, cleaning, feed, quality, reviews, storage
 from ledgerline.plans import metrics as m
 from ledgerline.plans import saved_queries as q
 from ledgerline.plans.models import ShopModels
@@ -398,6 +399,11 @@ def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_all_marts(models(spark, folder), new_run_folder(spark, "marts"))
 
 
+def publish_clean_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw tables, then build, check and store every mart from the clean rows."""
+    return build.publish_clean_marts(RawTables(spark, folder), AS_OF, new_run_folder(spark, "clean-marts"))
+
+
 # ---------------------------------------------------------------------------
 # cleaning
 
@@ -511,6 +517,55 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.revenue_by_category_month(mm.stg_orders, mm.stg_order_items, mm.dim_products)
 
 
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed and returned revenue and the return rate per product and order month."""
+    mm = models(spark, folder)
+    return reviews.product_return_rates(mm.stg_order_items, mm.stg_orders, mm.dim_products)
+
+
+def monthly_business_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, growth, year-to-date and trailing revenue of enterprise customers by geography."""
+    return reviews.monthly_business_review(models(spark, folder).fct_orders.where("customer_tier = 'enterprise'"))
+
+
+def champion_kpis_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline and running metrics of champion customers by geography."""
+    mm = models(spark, folder)
+    return reviews.segment_kpis_by_geography(mm.int_orders_enriched, mm.fct_customer_lifetime_value, "champion", AS_OF)
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Status periods of every order, from the change feed."""
+    return change_history.order_status_history(RawTables(spark, folder).order_updates)
+
+
+def feed_latency_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency percentiles of the change feed per hour of change time."""
+    return change_history.feed_latency_by_hour(RawTables(spark, folder).order_updates)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by geography that changes once the change feed is merged into the nightly orders."""
+    raw = RawTables(spark, folder)
+    published = winners(raw.orders, "order_id", cleaning.ORDER_PRECEDENCE)
+    both = feed.nightly_candidates(raw.orders).unionByName(feed.feed_candidates(raw.order_updates))
+    restated = feed.merge_winners(both).select(*feed.ORDER_COLUMNS)
+    return change_history.revenue_restatements(
+        ShopModels(raw.replace(raw_orders=published), AS_OF).fct_orders,
+        ShopModels(raw.replace(raw_orders=restated), AS_OF).fct_orders,
+    )
+
+
+def customer_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose tier changed between two registrations, per pair of tiers."""
+    return accounts.customer_tier_migration(RawTables(spark, folder).customers)
+
+
+def resolve_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The party of every customer account: accounts connected by shared emails."""
+    return accounts.resolve_customer_accounts(RawTables(spark, folder).customers)
+
+
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer recency, frequency and revenue features as of the reporting date."""
     mm = models(spark, folder)

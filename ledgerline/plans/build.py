@@ -9,6 +9,7 @@ in an older version.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.contracts import enforce_contract
+from ledgerline.plans import cleaning
 from ledgerline.plans.models import ShopModels
 from ledgerline.plans.quality import SOURCE_TABLES, run_data_tests
 from ledgerline.schemas import CONTRACTS, MART_SCHEMAS
 from ledgerline.sources.sinks import read_table, stage, table_exists, write_catalog, write_table
-from ledgerline.sources.tables import RAW_TABLES
+from ledgerline.sources.tables import RAW_TABLES, RawTables
 
 CORE_MARTS = (
     "dim_customers",
@@ -164,3 +166,41 @@ def build_all_marts(models: ShopModels, out: str) -> DataFrame:
     return marts.join(F.broadcast(failed), "model", "left").select(
         "model", "row_count", "written", F.coalesce(F.col("failed_tests"), F.lit(0)).cast("bigint").alias("failed_tests")
     )
+
+
+MART_KEYS = {
+    **{name: contract.key for name, contract in CONTRACTS.items()},
+    "mart_customer_segments": "customer_id",
+    "fct_revenue_recognised": "order_id",
+    "fct_product_revenue": "product_id",
+}
+
+
+def publish_clean_marts(raw: RawTables, as_of: dt.date, out: str) -> DataFrame:
+    """Clean the raw tables, then build and store every mart from the clean rows; one row per mart.
+
+    Rows that lose or fail are stored beside the marts with the reason. With one
+    row per customer, order and line, every mart's key holds.
+    """
+    clean = {}
+    for name, cleaned in {
+        "raw_customers": cleaning.dedupe_raw_customers(raw.customers),
+        "raw_orders": cleaning.dedupe_raw_orders(raw.orders),
+        "raw_order_items": cleaning.quarantine_bad_order_lines(raw.order_items),
+    }.items():
+        kept, removed = cleaned
+        write_table(removed, mart_path(out, f"{name}_quarantine"))
+        clean[name] = stage(kept)
+    models = ShopModels(raw.replace(**clean), as_of)
+    build_platform_marts(models, out)
+    build_marketing_marts(models, out)
+    build_finance_marts(models, out)
+    rows = []
+    for name in (*CORE_MARTS, *MARKETING_MARTS, *FINANCE_MARTS):
+        mart = models.model(name)
+        row_count, failures = _rows_and_key_failures(mart, MART_KEYS.get(name))
+        total = mart.agg(F.sum("total_revenue")).first()[0] if "total_revenue" in mart.columns else None
+        rows.append((name, row_count, total, failures, failures == 0))
+    return _report(
+        models, rows, "model string, row_count bigint, total_revenue decimal(18,2), key_failures bigint, written boolean"
+    )

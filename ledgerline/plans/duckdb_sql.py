@@ -725,3 +725,123 @@ LEFT JOIN dim_products d ON d.product_id = i.product_id
 GROUP BY d.category_name, o.order_month
 """
 )
+
+PRODUCT_RETURN_RATES = _with(
+    f"""
+, r AS (
+  SELECT i.product_id, o.order_month,
+         coalesce(sum(CASE WHEN o.status = 'completed' THEN i.line_total END), 0) AS kept,
+         coalesce(sum(CASE WHEN o.status = 'returned' THEN i.line_total END), 0) AS back
+  FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id AND o.status IN ('completed', 'returned')
+  GROUP BY 1, 2)
+SELECT r.product_id, r.order_month, d.product_name, d.category_name,
+       CAST(kept AS DECIMAL(18,2)) AS total_revenue, CAST(back AS DECIMAL(18,2)) AS returned_amount,
+       CAST(CASE WHEN kept + back > 0 THEN {_div("back", "kept + back", 6, 2, 2)} END AS DECIMAL(18,6)) AS return_rate
+FROM r JOIN dim_products d ON d.product_id = r.product_id
+"""
+)
+ORDER_STATUS_HISTORY = """
+WITH c AS (
+  SELECT order_id, updated_at, lower(trim(status)) AS status FROM order_updates WHERE updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY seq_no DESC) = 1),
+s AS (
+  SELECT *, row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS starts
+  FROM c WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)),
+p AS (
+  SELECT order_id, status, updated_at AS valid_from,
+         lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
+  FROM s WHERE starts)
+SELECT *, valid_to IS NULL AS is_current FROM p
+"""
+FEED_LATENCY_BY_HOUR = """
+WITH l AS (
+  SELECT CAST(date_trunc('hour', updated_at) AS TIMESTAMP) AS h,
+         CAST((epoch_us(emitted_at) - epoch_us(updated_at)) AS DECIMAL(24,0)) * 0.000001 AS s
+  FROM (SELECT DISTINCT * FROM order_updates) u WHERE updated_at IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY s) AS i, count(*) OVER (PARTITION BY h) AS n FROM l)
+SELECT h AS window_start, count(*) AS n_records,
+       CAST(min(CASE WHEN i * 100 >= n * 50 THEN s END) AS DECIMAL(18,6)) AS p50_seconds,
+       CAST(min(CASE WHEN i * 100 >= n * 90 THEN s END) AS DECIMAL(18,6)) AS p90_seconds,
+       CAST(min(CASE WHEN i * 100 >= n * 99 THEN s END) AS DECIMAL(18,6)) AS p99_seconds,
+       CAST(max(s) AS DECIMAL(18,6)) AS max_seconds
+FROM r GROUP BY h
+"""
+
+
+def _completed_by_group(orders_sql: str) -> str:
+    """Completed revenue by order month and geography with the rows of ``orders_sql`` as the raw orders."""
+    chain = MODEL_CHAIN.strip().replace("FROM raw_orders)", f"FROM ({orders_sql}) raw)")
+    return f"""
+WITH {chain}
+SELECT order_month, geography, CAST(coalesce(sum(order_revenue), 0) AS DECIMAL(18,2)) AS total_revenue
+FROM fct_orders WHERE is_completed GROUP BY 1, 2
+"""
+
+
+STREAM_REVENUE_BY_REGION_MONTH = _completed_by_group(REFRESH_ORDERS_FROM_FEED)
+REVENUE_RESTATEMENTS = f"""
+SELECT coalesce(p.order_month, r.order_month) AS order_month, coalesce(p.geography, r.geography) AS geography,
+       coalesce(p.total_revenue, 0) AS published_revenue, coalesce(r.total_revenue, 0) AS restated_revenue,
+       coalesce(r.total_revenue, 0) - coalesce(p.total_revenue, 0) AS difference
+FROM ({_completed_by_group(DEDUPE_RAW_ORDERS)}) p
+FULL JOIN ({STREAM_REVENUE_BY_REGION_MONTH}) r
+ON p.order_month IS NOT DISTINCT FROM r.order_month AND p.geography IS NOT DISTINCT FROM r.geography
+WHERE coalesce(p.total_revenue, 0) <> coalesce(r.total_revenue, 0)
+"""
+CUSTOMER_TIER_MIGRATION = """
+WITH r AS (SELECT DISTINCT * FROM raw_customers),
+s AS (
+  SELECT customer_id, lower(customer_tier) AS to_tier, lag(lower(customer_tier)) OVER w AS from_tier, row_number() OVER w AS i
+  FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY created_at NULLS FIRST, email NULLS FIRST, first_name NULLS FIRST,
+                      last_name NULLS FIRST, company NULLS FIRST, country NULLS FIRST, aws_region NULLS FIRST,
+                      customer_tier NULLS FIRST))
+SELECT from_tier, to_tier, count(DISTINCT customer_id) AS n_customers
+FROM s WHERE i > 1 AND from_tier IS DISTINCT FROM to_tier GROUP BY 1, 2
+"""
+RESOLVE_CUSTOMER_ACCOUNTS = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT customer_id, trim(lower(email)) AS email FROM raw_customers WHERE trim(lower(email)) <> ''),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM e a JOIN e b USING (email)),
+reach AS (
+  SELECT DISTINCT customer_id AS a, customer_id AS b FROM raw_customers
+  UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
+SELECT a AS customer_id, min(b) AS party_id, count(*) AS n_accounts FROM reach GROUP BY a
+"""
+CHAMPION_KPIS_BY_GEOGRAPHY = _with(
+    f"""
+, champions AS (SELECT * FROM fct_customer_lifetime_value WHERE ltv_segment = 'champion'),
+o AS (
+  SELECT f.geography, coalesce(sum(CASE WHEN f.is_completed THEN order_revenue END), 0) AS total_revenue,
+         count(DISTINCT order_id) AS order_count,
+         sum(CASE WHEN order_date >= '2026-01-01' AND order_date < '2027-01-01' THEN order_revenue END) AS ytd,
+         sum(CASE WHEN order_date >= '2026-10-01' AND order_date < '2027-01-01' THEN order_revenue END) AS last_3m
+  FROM fct_orders f JOIN champions c ON f.customer_id = c.customer_id GROUP BY 1),
+c AS (
+  SELECT geography, count(DISTINCT customer_id) AS n, {_mean("total_revenue")} AS ltv FROM champions GROUP BY 1)
+SELECT coalesce(o.geography, c.geography) AS geography,
+       CAST(coalesce(o.total_revenue, 0) AS DECIMAL(18,2)) AS total_revenue, coalesce(order_count, 0) AS order_count,
+       CAST(ytd AS DECIMAL(18,2)) AS revenue_ytd, CAST(last_3m AS DECIMAL(18,2)) AS revenue_trailing_3m,
+       coalesce(n, 0) AS active_customers, CAST(ltv AS DECIMAL(18,2)) AS avg_ltv
+FROM o FULL JOIN c ON o.geography IS NOT DISTINCT FROM c.geography
+"""
+)
+MONTHLY_BUSINESS_REVIEW = _with(
+    f"""
+, f AS (SELECT * FROM fct_orders WHERE customer_tier = 'enterprise' AND order_date IS NOT NULL),
+months AS (
+  SELECT CAST(unnest(generate_series((SELECT min(date_trunc('month', order_date)) FROM f),
+                                     (SELECT max(date_trunc('month', order_date)) FROM f), INTERVAL 1 MONTH)) AS TIMESTAMP) AS m),
+grid AS (SELECT geography, m, CAST(last_day(m) AS DATE) AS d FROM (SELECT DISTINCT geography FROM f) g, months),
+growth AS ({_mom_growth(["geography"]).replace(chr(10) + ", monthly", chr(10) + "WITH monthly", 1).replace("FROM fct_orders", "FROM f")})
+SELECT g.geography, g.m AS metric_time__month,
+       CAST((SELECT coalesce(sum(order_revenue), 0) FROM f WHERE f.geography IS NOT DISTINCT FROM g.geography
+             AND is_completed AND date_trunc('month', order_date) = g.m) AS DECIMAL(18,2)) AS total_revenue,
+       r.revenue_mom_growth,
+       CAST((SELECT sum(order_revenue) FROM f WHERE f.geography IS NOT DISTINCT FROM g.geography
+             AND year(order_date) = year(g.d) AND CAST(order_date AS DATE) <= g.d) AS DECIMAL(18,2)) AS revenue_ytd,
+       CAST((SELECT sum(order_revenue) FROM f WHERE f.geography IS NOT DISTINCT FROM g.geography
+             AND CAST(order_date AS DATE) <= g.d AND CAST(order_date AS DATE) > g.d - INTERVAL 3 MONTH)
+            AS DECIMAL(18,2)) AS revenue_trailing_3m
+FROM grid g LEFT JOIN growth r ON r.geography IS NOT DISTINCT FROM g.geography AND r.metric_time__month = g.m
+"""
+)

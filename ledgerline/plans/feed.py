@@ -1,25 +1,23 @@
 """Keeping the stored orders table current from the order change feed.
 
-The stored orders table is Parquet partitioned by a hash bucket of
-``order_id``. A merge rewrites only the buckets that the incoming records
-touch (dynamic partition overwrite), so its cost follows the size of the
-change, not of the table. Which candidate wins is decided by one
-associative rule (``max`` over a precedence struct), so merging batch by
-batch, in any order, or re-running a merge after a stop gives the same table
-as one merge of everything.
+A merge never rewrites the stored table: it appends the change records that
+beat what is stored, and readers take each order's winning row. Which row wins
+is decided by one associative rule (``max`` over a precedence struct), so
+merging batch by batch, in any order, or re-running a merge after a stop gives
+the same table as one merge of everything. ``compact_orders_table`` folds the
+appended rows into the table; run it when few merges are due, say nightly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import winners
-from ledgerline.sources.sinks import read_table
+from ledgerline.sources.sinks import read_table, write_table
 from ledgerline.schemas import RAW_SCHEMAS
 
 ORDER_COLUMNS = [f.name for f in RAW_SCHEMAS["raw_orders"].fields]
-DEFAULT_BUCKETS = 64
 # Precedence of candidate rows for one order: latest change; on a tie a feed
 # record beats a nightly row and a later record an earlier one; among nightly
 # rows the greater status, then customer, then placement time.
@@ -28,10 +26,6 @@ STORED_COLUMNS = [*ORDER_COLUMNS, "_src", "_seq_no"]
 NIGHTLY, FEED = 0, 1
 
 
-def bucket_of(order_id: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(n_buckets)).cast("int")
-
-
 def nightly_candidates(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.select(*ORDER_COLUMNS, F.lit(NIGHTLY).alias("_src"), F.lit(None).cast("bigint").alias("_seq_no"))
 
@@ -50,35 +44,33 @@ def latest_feed_records(order_updates: DataFrame) -> DataFrame:
     return winners(order_updates, "order_id", ("updated_at", "seq_no"), ORDER_COLUMNS)
 
 
-def create_orders_table(raw_orders: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the nightly orders, one row per order, as the bucketed table merges update."""
-    merged = merge_winners(nightly_candidates(raw_orders))
-    (
-        merged.withColumn("bucket", bucket_of(F.col("order_id"), n_buckets))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge change records into the stored orders table, rewriting only the buckets they touch."""
-    incoming = feed_candidates(order_updates).withColumn("bucket", bucket_of(F.col("order_id"), n_buckets))
-    # at most n_buckets small integers
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_table(spark, path).where(F.col("bucket").isin(touched)).select(*STORED_COLUMNS, "bucket")
-    merged = merge_winners(current.unionByName(incoming)).withColumn("bucket", bucket_of(F.col("order_id"), n_buckets))
-    # cut the lineage to the files about to be replaced
-    merged = merged.repartition("bucket").checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def create_orders_table(raw_orders: DataFrame, path: str) -> None:
+    """Store the nightly orders, one row per order, as the table that merges append to."""
+    write_table(merge_winners(nightly_candidates(raw_orders)), path)
+
+
+def stored_rows_of(spark: SparkSession, path: str, order_updates: DataFrame) -> DataFrame:
+    """The stored rows of the orders that ``order_updates`` mentions."""
+    return read_table(spark, path).join(order_updates.select("order_id").distinct(), "order_id", "left_semi").select(*STORED_COLUMNS)
+
+
+def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None:
+    """Append the change records that beat the stored row of their order; existing files stay as they are."""
+    stored = stored_rows_of(spark, path, order_updates).withColumn("_stored", F.lit(True))
+    incoming = feed_candidates(order_updates).withColumn("_stored", F.lit(False))
+    # the precedence covers every column, so a record that is stored already ties and loses
+    best = winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
+    best.where(~F.col("_stored")).select(*STORED_COLUMNS).write.mode("append").parquet(path)
+
+
+def compact_orders_table(spark: SparkSession, path: str) -> None:
+    """Rewrite the table with one row per order; its content as read stays the same."""
+    write_table(merge_winners(read_table(spark, path)), path)
 
 
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*ORDER_COLUMNS)
+    """The current row of every order."""
+    return merge_winners(read_table(spark, path)).select(*ORDER_COLUMNS)
 
 
 def new_orders_from_feed(raw_orders: DataFrame, order_updates: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import feed as feed_merge
-from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items
-from ledgerline.functions import month_start
-from ledgerline.operators.dedupe import winners
+from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items, stg_orders
+from ledgerline.functions import MONEY, hour_start
 from ledgerline.schemas import RAW_SCHEMAS
-from ledgerline.sources.sinks import read_table, table_exists
+from ledgerline.sources.sinks import read_table, table_exists, write_table
+from ledgerline.sources.tables import RawTables
 
 FEED_SCHEMA = RAW_SCHEMAS["order_updates"]
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
@@ -91,13 +91,6 @@ def start_orders_upsert(
 # status changes per hour
 
 
-def hour_start(ts_ntz) -> F.Column:
-    """Start of the clock hour of a zoneless timestamp, still zoneless."""
-    return F.make_timestamp_ntz(
-        F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.lit(0), F.lit(0)
-    )
-
-
 def count_changes(records: DataFrame) -> DataFrame:
     """Distinct records per hour of updated_at and lower-cased, blank-trimmed status."""
     status = F.lower(F.trim(F.col("status")))
@@ -157,128 +150,93 @@ def read_changes_per_hour(spark: SparkSession, sink_path: str) -> DataFrame:
 # completed revenue per month and geography
 
 
-REVENUE_COLUMNS = ["order_month", "geography", "completed_revenue", "completed_orders"]
-TOTAL_BUCKETS = 64
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Line revenue per order."""
+    priced = stg_order_items(lines).where(F.col("order_id").isNotNull())
+    return priced.groupBy("order_id").agg(F.sum("line_total").cast("decimal(18,2)").alias("order_revenue"))
 
 
-def _order_bucket(col: str = "order_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(TOTAL_BUCKETS)).cast("int")
+def _weighted(orders: DataFrame, weight: int) -> DataFrame:
+    completed = stg_orders(orders).where("is_completed")
+    return completed.select("order_id", "customer_id", "order_month", F.lit(weight).alias("weight"))
 
 
-def store_order_totals(lines: DataFrame, path: str) -> None:
-    """Line revenue per order, stored once and bucketed by order_id for pruned lookups."""
-    totals = (
-        stg_order_items(lines)
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.sum("line_total").cast("decimal(18,2)").alias("order_revenue"))
-        .withColumn("bucket", _order_bucket())
+def completed_revenue(orders: DataFrame, totals: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Revenue and number of completed orders per order month and geography, each order times its ``weight``.
+
+    Totals and customers are first cut to those of ``orders``, so that a small
+    batch shuffles little, and orders are summed per customer before they meet
+    the customer rows, so that a hot account joins as a few rows.
+    """
+    totals = totals.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    per_customer = (
+        orders.join(totals, "order_id", "left")
+        .groupBy("customer_id", "order_month")
+        .agg(
+            F.coalesce(F.sum(F.col("weight") * F.col("order_revenue")), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+            F.sum("weight").alias("n_orders"),
+        )
+    )
+    geographies = stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography")
+    located = (
+        stg_customers(customers)
+        .join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
+        .join(geographies, "aws_region", "left")
+        .select("customer_id", "geography")
     )
-    totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "bucket"
-    ).parquet(path)
+    return _by_group(per_customer.join(located, "customer_id", "left"))
 
 
-def _geographies(customers: DataFrame, regions: DataFrame) -> DataFrame:
-    return stg_customers(customers).join(
-        stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography"),
-        "aws_region",
-        "left",
-    ).select("customer_id", "geography")
+def _by_group(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("order_month", "geography").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("n_orders").alias("n_orders")
+    )
 
 
-def with_contributions(states: DataFrame, totals_path: str, customers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Order states with their line revenue and one row per matching customer row (geography).
+def _store_revenue(revenue: DataFrame, sink_path: str, slot: int, batch_id: int) -> None:
+    """Store one batch's result as a single small file: at most one row per month and geography.
 
-    Only the totals buckets of these orders are read, and the customer table is
-    filtered by the (batch-sized, row-checked) set of their customer ids before
-    the join, so the cost follows the batch, not the tables.
+    Groups without completed orders go; a row for the batch itself keeps even an empty result readable.
     """
-    spark = states.sparkSession
-    buckets = [r["b"] for r in states.select(_order_bucket().alias("b")).distinct().collect()]
-    totals = (
-        read_table(spark, totals_path)
-        .where(F.col("bucket").isin(buckets))
-        .join(states.select("order_id"), "order_id", "left_semi")
-        .select("order_id", "order_revenue")
+    marker = revenue.sparkSession.range(1).select(
+        F.lit(None).cast("timestamp_ntz").alias("order_month"),
+        F.lit(None).cast("string").alias("geography"),
+        F.lit(0).cast("decimal(28,2)").alias("revenue"),
+        F.lit(0).cast("bigint").alias("n_orders"),
     )
-    ids = states.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    geo = _geographies(customers, regions).join(ids, "customer_id", "left_semi")
-    return states.join(totals, "order_id", "left").join(geo, "customer_id", "left")
+    rows = revenue.where("n_orders > 0").unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{sink_path}/slot={slot}")
 
 
-def revenue_for_months(states: DataFrame) -> DataFrame:
-    """Completed revenue per order month and geography from order states with contributions."""
-    completed = F.coalesce(F.lower(F.col("status")) == "completed", F.lit(False))
-    return (
-        states.where(completed)
-        .groupBy(month_start(F.col("created_at")).alias("order_month"), "geography")
-        .agg(
-            F.coalesce(F.sum("order_revenue"), F.lit(0)).cast("decimal(18,2)").alias("completed_revenue"),
-            F.count(F.lit(1)).alias("completed_orders"),
-        )
-    )
+def _latest(spark: SparkSession, sink_path: str) -> tuple[int, int]:
+    """(batch_id, slot) of the last stored result."""
+    last = read_table(spark, sink_path).agg(F.max(F.struct("batch_id", "slot")).alias("last")).first()["last"]
+    return last["batch_id"], last["slot"]
 
 
 def apply_revenue_batch(
-    batch: DataFrame, state_path: str, sink_path: str, totals_path: str, customers: DataFrame, regions: DataFrame
+    batch: DataFrame, batch_id: int, state_path: str, sink_path: str, customers: DataFrame, regions: DataFrame
 ) -> None:
-    """Fold one micro-batch into the order states and recompute the months it touches.
-
-    Order states are partitioned by order month (an order's month never
-    changes), so the merge and the revenue sums read and rewrite only the
-    touched months; re-running a batch gives the same tables.
+    """Bring the stored revenue and the orders table up to date with one micro-batch.
+
+    The revenue changes by what the batch's orders counted for after it less
+    what they counted for before, so an order that is returned, or moves to
+    another month or customer, leaves its former group. The new result goes to
+    the slot that the previous one does not use, and only then do the records
+    enter the orders table. A batch that is run again therefore either starts
+    from the same two tables or finds its result stored and only merges its records.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*FEED_COLUMNS).withColumn("month_key", month_start(F.col("created_at")).cast("date"))
-    has_state = table_exists(spark, state_path)
-    months = incoming.select("month_key")
-    if has_state:
-        # an order's earlier state may sit in another month (its created_at may have changed):
-        # its month is rewritten too, so no stale copy stays behind
-        located = (
-            read_table(spark, state_path)
-            .select("order_id", "month_key")
-            .join(incoming.select("order_id").distinct(), "order_id", "left_semi")
-            .select("month_key")
-        )
-        months = months.unionByName(located)
-    # at most one row per order month
-    touched = [r["month_key"] for r in months.distinct().collect()]
-    month_filter = F.col("month_key").isin([t for t in touched if t is not None])
-    if None in touched:
-        month_filter = month_filter | F.col("month_key").isNull()
-    stored = read_table(spark, state_path).where(month_filter) if has_state else None
-    candidates = incoming
-    if stored is not None:
-        prior = stored.join(incoming.select("order_id").distinct(), "order_id", "left_semi")
-        candidates = prior.select(*FEED_COLUMNS, "month_key").unionByName(incoming)
-    latest = winners(candidates, "order_id", ("updated_at", "seq_no"), [*FEED_COLUMNS, "month_key"])
-    changed = with_contributions(latest, totals_path, customers, regions)
-    months = changed
-    if stored is not None:
-        untouched_orders = stored.join(incoming.select("order_id").distinct(), "order_id", "left_anti")
-        months = untouched_orders.unionByName(changed.select(*stored.columns))
-    months = months.checkpoint(eager=True)
-    months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(state_path)
-
-    sums = revenue_for_months(read_table(spark, state_path).where(month_filter)).withColumn(
-        "month_key", F.col("order_month").cast("date")
-    ).withColumn("_present", F.lit(True))
-    # a touched month left without completed orders still needs its partition replaced:
-    # it gets one marker row that readers skip
-    touched_df = spark.createDataFrame([(t,) for t in touched], "month_key date")
-    markers = touched_df.join(sums.select("month_key"), touched_df["month_key"].eqNullSafe(sums["month_key"]), "left_anti")
-    markers = markers.select(
-        F.lit(None).cast("timestamp_ntz").alias("order_month"),
-        F.lit(None).cast("string").alias("geography"),
-        F.lit(None).cast("decimal(18,2)").alias("completed_revenue"),
-        F.lit(None).cast("bigint").alias("completed_orders"),
-        "month_key",
-        F.lit(False).alias("_present"),
-    )
-    out = sums.select(*REVENUE_COLUMNS, "month_key", "_present").unionByName(markers)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(sink_path)
+    orders_path = f"{state_path}/orders"
+    done, slot = _latest(spark, sink_path)
+    if batch_id > done:
+        before = feed_merge.stored_rows_of(spark, orders_path, batch)
+        after = feed_merge.merge_winners(before.unionByName(feed_merge.feed_candidates(batch)))
+        orders = _weighted(feed_merge.merge_winners(before), -1).unionByName(_weighted(after, 1))
+        change = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), customers, regions)
+        previous = read_table(spark, f"{sink_path}/slot={slot}").drop("batch_id")
+        _store_revenue(_by_group(previous.unionByName(change)), sink_path, 1 - slot, batch_id)
+    feed_merge.merge_feed(spark, orders_path, batch)
 
 
 def start_revenue_by_region_month(
@@ -286,24 +244,30 @@ def start_revenue_by_region_month(
     state_path: str,
     sink_path: str,
     checkpoint: str,
-    lines: DataFrame,
-    customers: DataFrame,
-    regions: DataFrame,
+    raw: RawTables,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep completed revenue per order month and geography current from the feed.
 
-    Line totals per order are stored once beside the state (the order lines
-    are a nightly table, not part of the stream).
+    The first start stores the nightly orders, the line total of every order
+    and the revenue they give. State, sink and checkpoint belong together:
+    start all three afresh or none.
     """
-    totals_path = state_path.rstrip("/") + "_order_totals"
-    if not table_exists(stream.sparkSession, totals_path):
-        store_order_totals(lines, totals_path)
+    spark = stream.sparkSession
+    if not table_exists(spark, sink_path):
+        feed_merge.create_orders_table(raw.orders, f"{state_path}/orders")
+        write_table(order_totals(raw.order_items), f"{state_path}/order_totals")
+        orders = _weighted(feed_merge.read_orders_table(spark, f"{state_path}/orders"), 1)
+        totals = read_table(spark, f"{state_path}/order_totals")
+        _store_revenue(completed_revenue(orders, totals, raw.customers, raw.regions), sink_path, 0, -1)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _id: apply_revenue_batch(batch, state_path, sink_path, totals_path, customers, regions)
+        lambda batch, batch_id: apply_revenue_batch(batch, batch_id, state_path, sink_path, raw.customers, raw.regions)
     )
     return _start(writer, checkpoint, available_now)
 
 
 def read_revenue_by_region_month(spark: SparkSession, sink_path: str) -> DataFrame:
-    return read_table(spark, sink_path).where(F.col("_present")).select(*REVENUE_COLUMNS)
+    """The result after the last finished batch."""
+    _, slot = _latest(spark, sink_path)
+    rows = read_table(spark, f"{sink_path}/slot={slot}").where("n_orders > 0")
+    return rows.select("order_month", "geography", F.col("revenue").cast(MONEY).alias("total_revenue"))

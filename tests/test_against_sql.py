@@ -30,6 +30,8 @@ PAIRS = {
         "refresh_orders_from_feed", "write_orders_partitioned", "scan_orders_partitions", "write_ltv_snapshot",
         "revenue_recognition_by_period", "reconcile_revenue", "customer_cohort_retention",
         "product_affinity_pairs", "churn_features", "run_data_tests", "revenue_by_category_month", "build_platform_marts",
+        "product_return_rates", "order_status_history", "feed_latency_by_hour", "revenue_restatements",
+        "customer_tier_migration", "resolve_customer_accounts", "champion_kpis_by_geography", "monthly_business_review",
     ]
 }
 
@@ -53,7 +55,9 @@ ODD_SUBSET = [
     "fct_orders", "fct_customer_lifetime_value", "fct_product_performance", "mart_customer_segments",
     "fct_geography_pnl", "metric_revenue_mom_growth", "metric_revenue_trailing_3m", "customer_segment_performance",
     "dedupe_raw_orders", "dedupe_raw_customers", "quarantine_bad_order_lines", "refresh_orders_from_feed",
-    "product_affinity_pairs", "churn_features",
+    "product_affinity_pairs", "churn_features", "product_return_rates", "order_status_history", "feed_latency_by_hour",
+    "revenue_restatements", "customer_tier_migration", "resolve_customer_accounts", "champion_kpis_by_geography",
+    "monthly_business_review",
 ]
 
 

@@ -8,12 +8,13 @@ import uuid
 from collections import Counter
 
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
+from sql_compare import compare, duckdb_connection
 
-from ledgerline.operators.dedupe import winners
 from ledgerline.plans import feed, incremental, storage
+from ledgerline.plans.duckdb_sql import STREAM_REVENUE_BY_REGION_MONTH
 from ledgerline.plans.models import ShopModels
-from ledgerline.plans.staging import stg_order_items
 from ledgerline.schemas import RAW_SCHEMAS
 from ledgerline.session import new_run_folder
 from ledgerline.sources.csv import load_csv
@@ -127,35 +128,51 @@ def _land(spark, small_folder, landing, chunks=3):
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_stream_revenue_equals_batch_over_whole_feed(spark, folder, data):
-    from conftest import data_dir
-
     source = data_dir(data)
     raw = RawTables(spark, source)
     for _ in _land(spark, source, f"{folder}/landing"):
-        q = streams.start_revenue_by_region_month(
-            streams.feed_stream(spark, f"{folder}/landing", 1),
-            f"{folder}/states",
-            f"{folder}/revenue",
-            f"{folder}/ckpt",
-            raw.order_items,
-            raw.customers,
-            raw.regions,
-        )
-        q.awaitTermination()
+        streams.start_revenue_by_region_month(
+            streams.feed_stream(spark, f"{folder}/landing", 1), f"{folder}/states", f"{folder}/revenue", f"{folder}/ckpt", raw
+        ).awaitTermination()
     streamed = streams.read_revenue_by_region_month(spark, f"{folder}/revenue")
-    # brute force: latest record of every order, its lines, its customer rows, then sums
-    latest = winners(raw.order_updates, "order_id", ("updated_at", "seq_no"))
-    totals = stg_order_items(raw.order_items).groupBy("order_id").agg(F.sum("line_total").alias("rev"))
-    geo = raw.customers.join(raw.regions.select(F.col("region_code").alias("aws_region"), "geography"), "aws_region", "left")
-    batch = (
-        latest.where(F.lower("status") == "completed")
-        .join(totals, "order_id", "left")
-        .join(geo.select("customer_id", F.upper("geography").alias("geography")), "customer_id", "left")
-        .groupBy(F.trunc(F.col("created_at").cast("date"), "month").cast("timestamp_ntz").alias("order_month"), "geography")
-        .agg(F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(18,2)").alias("completed_revenue"),
-             F.count(F.lit(1)).alias("completed_orders"))
-    )
-    assert rows(streamed) == rows(batch)
+    assert compare(streamed, duckdb_connection(source), STREAM_REVENUE_BY_REGION_MONTH) == []
+
+
+def test_stream_revenue_survives_a_stop_between_its_writes(spark, small_folder, folder, monkeypatch):
+    raw = RawTables(spark, small_folder)
+
+    def run():
+        streams.start_revenue_by_region_month(
+            streams.feed_stream(spark, f"{folder}/landing", 1), f"{folder}/states", f"{folder}/revenue", f"{folder}/ckpt", raw
+        ).awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    for _ in _land(spark, small_folder, f"{folder}/landing", 2):
+        for step in ("merge_winners", "merge_feed"):  # before the new revenue is stored, and after
+            with monkeypatch.context() as patched:
+                patched.setattr(feed, step, stop)
+                with pytest.raises(Exception, match="stopped for the test"):
+                    run()
+        run()
+    streamed = streams.read_revenue_by_region_month(spark, f"{folder}/revenue")
+    assert compare(streamed, duckdb_connection(small_folder), STREAM_REVENUE_BY_REGION_MONTH) == []
+
+
+def test_feed_merge_appends_and_compaction_keeps_the_content(spark, small_folder, folder):
+    raw = RawTables(spark, small_folder)
+    path = f"{folder}/orders"
+    feed.create_orders_table(raw.orders, path)
+    base = set(os.listdir(path))
+    feed.merge_feed(spark, path, raw.order_updates)
+    merged, stored = rows(feed.read_orders_table(spark, path)), spark.read.parquet(path).count()
+    assert base <= set(os.listdir(path))
+    feed.merge_feed(spark, path, raw.order_updates)
+    assert spark.read.parquet(path).count() == stored
+    feed.compact_orders_table(spark, path)
+    assert rows(feed.read_orders_table(spark, path)) == merged
+    assert spark.read.parquet(path).count() == sum(merged.values())
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, small_folder, folder):
@@ -230,3 +247,16 @@ def test_csv_seed_round_trip_of_all_raw_tables(spark, odd_folder, folder):
         loaded = RawTables(spark, f"{folder}/raw").table(name)
         assert counts[name] == source.count()
         assert rows(loaded) == rows(source), name
+
+
+def test_clean_marts_hold_their_keys_whatever_rows_repeat(spark, small_folder, folder):
+    from ledgerline.plans import build
+
+    raw = RawTables(spark, small_folder)
+    day = dt.date(2026, 12, 31)
+    report = build.publish_clean_marts(raw, day, f"{folder}/once").collect()
+    assert len(report) == 12 and all(r.written and r.key_failures == 0 for r in report)
+    doubled = {name: raw.table(name).unionByName(raw.table(name)) for name in ("raw_customers", "raw_orders", "raw_order_items")}
+    assert build.publish_clean_marts(raw.replace(**doubled), day, f"{folder}/twice").collect() == report
+    removed = spark.read.parquet(f"{folder}/twice/raw_orders_quarantine")
+    assert removed.count() == 2 * raw.orders.count() - raw.orders.select("order_id").distinct().count()
