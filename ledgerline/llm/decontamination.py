@@ -42,10 +42,13 @@ def _mark(word: Column) -> Column:
 
 
 def _window_hashes(tokens: Column, size: int) -> Column:
-    """Hashes of all windows of template words; a shorter text is one window."""
+    """Hashes of all windows of template words; a shorter text is one window.
+
+    Each word is hashed once, so that the overlapping windows combine numbers instead of strings.
+    """
     return F.when(F.size(tokens) == 0, F.array().cast("array<bigint>")).otherwise(
         bind(
-            F.transform(tokens, _mark),
+            F.transform(tokens, lambda word: F.xxhash64(_mark(word))),
             lambda t: F.transform(
                 F.sequence(F.lit(1), F.greatest(F.size(t) - size + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(t, i, size))
             ),
