@@ -12,13 +12,12 @@ the number of days, not the number of orders.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import MONEY, as_date, mean, month_start, ratio, sum_or_zero
+from ledgerline.functions import MONEY, mean, month_start, ratio, sum_or_zero
 
 GroupKeys = Sequence[str | Column]
 

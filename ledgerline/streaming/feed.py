@@ -1,9 +1,8 @@
 """Structured Streaming jobs over the order change feed.
 
 The feed arrives as Parquet files in a landing folder. Every job keeps its
-progress in a checkpoint folder, and every sink write is idempotent per
-micro-batch (a re-run batch rewrites the same partitions with the same
-rows), so a stopped job resumes without loss or duplicates.
+progress in a checkpoint folder, and running a micro-batch again changes
+nothing, so a stopped job resumes without loss or duplicates.
 """
 
 from __future__ import annotations
