@@ -11,7 +11,6 @@ windows occur elsewhere; equal groups are judged whole, and only the others by s
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
