@@ -3,7 +3,8 @@
 Texts are read through overlapping windows of several sizes. MinHash values of a window, each a band of its own,
 are looked up among those of the license templates of that size; a window that holds a template shares at least
 two fifths of its shingles with it, so 32 bands miss it less than once in ten million. A retrieved template
-counts where at least four fifths of its five-word shingles stand in the window and its surroundings.
+counts where at least four fifths of its five-word shingles stand in the window and its surroundings. Templates
+of fewer than five words count where all their words follow each other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ TEMPLATES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced"),
+    ("proprietary", "All rights reserved."),
 )
 BANDS = 32
 SHINGLE = 5
@@ -40,27 +42,33 @@ LETTERS = PLAIN.copy()
 LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 0
 
 
-def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes over all words of a column, and the number of words of each value."""
-    words, counts = word_hashes(*column_bytes(column), LETTERS)
-    n = max(len(words) - SHINGLE + 1, 0)
+def _sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all sequences of ``size`` words."""
+    n = max(len(words) - size + 1, 0)
     rolled = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
+    for k in range(size):
         rolled = scramble(rolled + words[k : k + n])
-    return rolled, counts
+    return rolled
 
 
-def _templates(templates: tuple[tuple[str, str], ...]) -> dict[int, list[tuple[int, np.ndarray, np.ndarray]]]:
-    """By window size: number, distinct shingles and MinHash values of each template.
+def _templates(
+    templates: tuple[tuple[str, str], ...],
+) -> tuple[dict[int, list[tuple[int, np.ndarray, np.ndarray]]], list[tuple[int, int, np.uint64]]]:
+    """By window size: number, distinct shingles and MinHash values of each template; number, words and hash of short ones.
 
     A window of that size holds one and a quarter to two and a half times as many shingles as the template.
+    Templates without words match nothing.
     """
-    sizes = {}
+    sizes, short = {}, []
     for i, (_, text) in enumerate(templates):
-        shingles = np.unique(_shingles(pa.array([text]))[0])
+        words = word_hashes(*column_bytes(pa.array([text])), LETTERS)[0]
+        if len(words) < SHINGLE:
+            short += [(i, len(words), _sequences(words, len(words))[0])] if len(words) else []
+            continue
+        shingles = np.unique(_sequences(words, SHINGLE))
         size = 4 << max(int(np.ceil(np.log2(len(shingles) / 3))), 0)
         sizes.setdefault(size, []).append((i, shingles, np.array([(shingles * s).min() for s in _SEEDS])))
-    return sizes
+    return sizes, short
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = 0.8) -> DataFrame:
@@ -69,14 +77,14 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     One row per document and template, for the place that holds most of it; ``first_word`` counts words from 0.
     Null, empty and unlicensed texts have no row; repeated rows are reported each.
     """
-    sizes = _templates(templates)
+    sizes, short = _templates(templates)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, row0 = [], 0
             ids = batch["doc_id"].to_pylist()
             for part in chunks(batch["text"]):
-                found += [(ids[row0 + row], *rest) for row, *rest in _matches(part, sizes, containment)]
+                found += [(ids[row0 + row], *rest) for row, *rest in _matches(part, sizes, short, containment)]
                 row0 += len(part)
             rows = [dict(doc_id=d, license=templates[i][0], template=i, first_word=at, containment=c) for d, i, at, c in found]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("template", pa.int32()), ("first_word", pa.int64()), ("containment", pa.float64())]))
@@ -86,12 +94,15 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     )
 
 
-def _matches(part: pa.Array, sizes: dict, containment: float) -> list[tuple[int, int, int, float]]:
-    shingles, counts = _shingles(part)
-    if not len(shingles):
-        return []
-    starts, best = starts_of(counts), {}
-    for size, templates in sizes.items():
+def _matches(part: pa.Array, sizes: dict, short: list, containment: float) -> list[tuple[int, int, int, float]]:
+    words, counts = word_hashes(*column_bytes(part), LETTERS)
+    shingles, starts, best = _sequences(words, SHINGLE), starts_of(counts), {}
+    for number, length, wanted in short:
+        for at in np.flatnonzero(_sequences(words, length) == wanted):
+            row = int(np.searchsorted(starts, at, "right")) - 1
+            if at + length <= starts[row] + counts[row]:
+                best.setdefault((row, number), (int(at - starts[row]), 1.0))
+    for size, templates in sizes.items() if len(shingles) else ():
         step = max(size // 4, 1)
         blocks = np.arange(0, len(shingles), step)
         retrieved = np.zeros((len(templates), len(blocks)), bool)
