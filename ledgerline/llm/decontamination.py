@@ -2,13 +2,14 @@
 
 Texts become templates: numbers, names and units turn into typed slots, the other words stay, in lower case and
 without punctuation. Windows of eight template words are joined by hash. Where a document shares enough windows
-with a benchmark item, the slots of both must agree: each value of the item stands for one value in the
-document throughout, as in a question whose parameters were swapped.
+with a benchmark item, each stretch of it is laid over one place of the item, and the slots of both must agree:
+they are the same, or each value of the item stands for one value throughout, as in a question whose parameters
+were swapped. What agrees must cover enough of the item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
@@ -61,65 +62,94 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Documents (doc_id, text) that hold passages of ``benchmark`` (item_id, text), one row per pair.
 
-    Returns doc_id, item_id, item_windows, shared_windows, coverage (their ratio) and slot_consistency. Items
-    and documents without words match nothing; items shorter than a window match only a text of the same words.
-    Repeated rows count once. Windows of slots alone are ignored.
+    A pair counts from ``min_coverage`` of the item's windows on. Returns doc_id, item_id, item_windows, shared_windows, coverage
+    (their ratio) and slot_consistency (of the best stretch). Items and documents without words match nothing;
+    items shorter than a window match only a text of the same words. Repeated rows count once. Windows of slots
+    alone are ignored.
     """
     items = stored(
         benchmark.select("item_id", template_words(F.col("text")).alias("item_tokens")).distinct().where(F.size("item_tokens") > 0),
         "benchmark",
     )
-    item_windows = items.select("item_id", F.posexplode(_window_hashes(F.col("item_tokens"), window)).alias("item_at", "hash"))
-    item_windows = stored(
-        item_windows.join(items, "item_id").where(
-            F.exists(F.slice("item_tokens", F.col("item_at") + 1, window), lambda w: w >= "\u0004")
-        ).select("item_id", "hash").distinct(),
+    places = stored(
+        _windows(items.withColumn("item_text", F.xxhash64("item_tokens")), ["item_id", "item_text"], "item_tokens", window)
+        .withColumnsRenamed({"at": "item_at", "slots": "item_slots"}),
         "benchmark-windows",
     )
-    sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    sizes = places.groupBy("item_id").agg(F.countDistinct("hash").alias("item_windows"))
+    coverage = F.col("shared_windows") / F.col("item_windows")
     tokens = docs.select("doc_id", template_words(F.col("text")).alias("tokens"))
     shared = (
         tokens.select("doc_id", F.explode(F.array_distinct(_window_hashes(F.col("tokens"), window))).alias("hash"))
-        .join(item_windows, "hash")
+        .join(places.select("item_id", "hash").distinct(), "hash")
         .groupBy("doc_id", "item_id")
         .agg(F.countDistinct("hash").alias("shared_windows"))
         .join(sizes, "item_id")
-        .withColumn("coverage", F.col("shared_windows") / F.col("item_windows"))
-        .where(F.col("coverage") >= min_coverage)
+        .where(coverage >= min_coverage)
+        .select("doc_id", "item_id")
     )
-    shared = stored(shared, "leaks")
-    consistency = _slot_consistency(docs, items, shared, window)
     return (
-        shared.join(consistency, ["doc_id", "item_id"], "left")
-        .withColumn("slot_consistency", F.coalesce("slot_consistency", F.lit(1.0)))
-        .where(F.col("slot_consistency") >= min_consistency)
+        _agreeing_stretches(docs, places, stored(shared, "leaks"), window, min_consistency)
+        .groupBy("doc_id", "item_id")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).cast("long").alias("shared_windows"),
+            F.max("slot_consistency").alias("slot_consistency"),
+        )
+        .join(sizes, "item_id")
+        .withColumn("coverage", coverage)
+        .where(F.col("coverage") >= min_coverage)
         .select("doc_id", "item_id", "item_windows", "shared_windows", "coverage", "slot_consistency")
     )
 
 
-def _slot_consistency(docs: DataFrame, items: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """Per pair, the share of the item's slot values that stand for one value in the document.
+def _windows(texts: DataFrame, key: list[str], tokens: str, size: int) -> DataFrame:
+    """Place, hash and slots of each window that has other words than slots."""
+    return (
+        texts.select(*key, tokens, F.posexplode(_window_hashes(F.col(tokens), size)).alias("at", "hash"))
+        .select(*key, "at", "hash", F.slice(tokens, F.col("at") + 1, F.lit(size)).alias("words"))
+        .where(F.exists("words", lambda w: w >= "\u0004"))
+        .select(*key, "at", "hash", F.filter("words", lambda w: w < "\u0004").alias("slots"))
+    )
+
+
+def _agreeing_stretches(docs: DataFrame, places: DataFrame, shared: DataFrame, window: int, min_consistency: float) -> DataFrame:
+    """Unbroken stretches of the ``shared`` pairs whose slots agree: doc_id, item_id, hashes and slot_consistency.
 
-    Pairs without slots have no row.
+    Stretches at the same distance from their places in the item are one copy of it. A stretch agrees if all its
+    slots have the item's values, or if enough of the copy's slot values stand for one value each.
     """
-    slots = lambda tokens, at: F.slice(tokens, at + 1, F.lit(window))
-    windows = lambda df, key, tokens, at: df.select(
-        key, tokens, F.posexplode(_window_hashes(F.col(tokens), window)).alias(at, "hash")
-    ).select(key, "hash", slots(F.col(tokens), F.col(at)).alias(tokens)).where(F.exists(tokens, lambda w: w < "\u0004"))
+    copy = ["doc_id", "item_id", "item_text", "shift"]
     leaked = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", template_words(F.col("text")).alias("tokens")
     )
-    pairs = (
-        windows(leaked, "doc_id", "tokens", "at")
-        .join(windows(items, "item_id", "item_tokens", "item_at"), "hash")
-        .join(shared.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-        .select("doc_id", "item_id", F.explode(F.arrays_zip("item_tokens", "tokens")).alias("slot"))
-        .where(F.col("slot.item_tokens") < "\u0004")
-        .groupBy("doc_id", "item_id", "slot.item_tokens", "slot.tokens")
-        .count()
+    matches = (
+        _windows(leaked, ["doc_id"], "tokens", window)
+        .join(places, "hash")
+        .join(shared, ["doc_id", "item_id"], "left_semi")
+        .withColumn("shift", F.col("at") - F.col("item_at"))
+    )
+    # windows no further apart than their size leave no word between them
+    order = Window.partitionBy(*copy).orderBy("item_at")
+    matches = matches.withColumn("gap", (F.col("item_at") - F.lag("item_at").over(order) > window).cast("int"))
+    stretches = stored(
+        matches.withColumn("stretch", F.coalesce(F.sum("gap").over(order), F.lit(0)))
+        .groupBy(*copy, "stretch")
+        .agg(
+            F.collect_set("hash").alias("hashes"),
+            F.every(F.col("item_slots") == F.col("slots")).alias("same"),
+            F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))).alias("slots"),
+        ),
+        "stretches",
+    )
+    pairs = stretches.select(*copy, F.explode("slots").alias("slot")).groupBy(*copy, "slot.item_slots", "slot.slots").count()
+    values = pairs.groupBy(*copy, "item_slots").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
+    consistency = values.groupBy(*copy).agg((F.sum("usual") / F.sum("all")).alias("consistency"))
+    return (
+        stretches.join(consistency, copy, "left")
+        .withColumn("slot_consistency", F.when(F.col("same"), 1.0).otherwise(F.col("consistency")))
+        .where(F.col("slot_consistency") >= min_consistency)
+        .select("doc_id", "item_id", "hashes", "slot_consistency")
     )
-    values = pairs.groupBy("doc_id", "item_id", "item_tokens").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
-    return values.groupBy("doc_id", "item_id").agg((F.sum("usual") / F.sum("all")).alias("slot_consistency"))
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
