@@ -4,7 +4,7 @@ Texts become templates: numbers, names and units turn into typed slots, the othe
 without punctuation. Windows of eight template words are joined by hash. Where a document shares enough windows
 with a benchmark item, each stretch of it is laid over one place of the item, and the slots of both must agree:
 they are the same, or each value of the item stands for one value throughout, as in a question whose parameters
-were swapped. What agrees must cover enough of the item.
+were swapped. What agrees must cover enough of the item, or hold a long passage of it.
 """
 
 from __future__ import annotations
@@ -58,11 +58,12 @@ def _window_hashes(tokens: Column, size: int) -> Column:
 
 
 def find_benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_coverage: float = 0.3, min_consistency: float = 0.8
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_coverage: float = 0.3, min_consistency: float = 0.8, passage: int = 30
 ) -> DataFrame:
     """Documents (doc_id, text) that hold passages of ``benchmark`` (item_id, text), one row per pair.
 
-    A pair counts from ``min_coverage`` of the item's windows on. Returns doc_id, item_id, item_windows, shared_windows, coverage
+    A pair counts from ``min_coverage`` of the item's windows on, or from one unbroken stretch with as many
+    different windows as ``passage`` words have. Returns doc_id, item_id, item_windows, shared_windows, coverage
     (their ratio) and slot_consistency (of the best stretch). Items and documents without words match nothing;
     items shorter than a window match only a text of the same words. Repeated rows count once. Windows of slots
     alone are ignored.
@@ -78,6 +79,7 @@ def find_benchmark_leaks(
     )
     sizes = places.groupBy("item_id").agg(F.countDistinct("hash").alias("item_windows"))
     coverage = F.col("shared_windows") / F.col("item_windows")
+    long = max(passage - window + 1, 1)
     tokens = docs.select("doc_id", template_words(F.col("text")).alias("tokens"))
     shared = (
         tokens.select("doc_id", F.explode(F.array_distinct(_window_hashes(F.col("tokens"), window))).alias("hash"))
@@ -85,7 +87,7 @@ def find_benchmark_leaks(
         .groupBy("doc_id", "item_id")
         .agg(F.countDistinct("hash").alias("shared_windows"))
         .join(sizes, "item_id")
-        .where(coverage >= min_coverage)
+        .where((coverage >= min_coverage) | (F.col("shared_windows") >= long))
         .select("doc_id", "item_id")
     )
     return (
@@ -93,11 +95,12 @@ def find_benchmark_leaks(
         .groupBy("doc_id", "item_id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).cast("long").alias("shared_windows"),
+            F.max(F.size("hashes")).alias("longest"),
             F.max("slot_consistency").alias("slot_consistency"),
         )
         .join(sizes, "item_id")
         .withColumn("coverage", coverage)
-        .where(F.col("coverage") >= min_coverage)
+        .where((F.col("coverage") >= min_coverage) | (F.col("longest") >= long))
         .select("doc_id", "item_id", "item_windows", "shared_windows", "coverage", "slot_consistency")
     )
 
