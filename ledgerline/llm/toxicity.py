@@ -30,10 +30,9 @@ def _distinct_words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
 
 
-def _training(labels: DataFrame, sample: int) -> DataFrame:
-    """Up to ``sample`` labelled rows, those with the smallest hashes; a quarter of all ids is held out."""
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+def _training(labels: DataFrame) -> DataFrame:
+    """The labelled rows to learn from; a quarter of all ids is held out."""
+    return labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -114,12 +113,13 @@ def _fit(hits: list[np.ndarray], target: np.ndarray, size: int, steps: int = 400
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, lexicon_size: int = 2_000, cut: float = 0.3) -> DataFrame:
     """Toxicity of each row of ``docs`` (doc_id, text): doc_id, held_out, score (0 to 1) and predicted (0 or 1).
 
-    ``labels`` (doc_id, toxic) teach from at most ``sample`` rows, none of them held out; the classifier learns
-    from as many rows again with posterior labels. Null and empty texts get the score of a text without any
+    The lexicon counts the words of all ``labels`` (doc_id, toxic) that are not held out. The classifier learns
+    from at most ``sample`` of them, those with the smallest hashes, and from as many rows again with posterior labels. Null and empty texts get the score of a text without any
     lexicon word. Without labels of both kinds the listed insults alone decide.
     """
-    known = stored(_training(labels, sample), "labels")
-    lexicon = _lexicon(docs, known, lexicon_size)
+    training = stored(_training(labels), "labels")
+    lexicon = _lexicon(docs, training, lexicon_size)
+    known = stored(training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "labels-sample")
     place = {word: i for i, word in enumerate(lexicon)}
     words = docs.select("doc_id", _distinct_words(F.col("text")).alias("words"))
     found = stored(
@@ -132,7 +132,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, lex
 
     patterns = found.mapInPandas(vote, "votes int").groupBy("votes").count().toPandas()  # at most 2048 rows
     votes = (patterns["votes"].to_numpy()[:, None] >> np.arange(LEXICON_VOTERS + 3)) & 1
-    toxic = known.agg(F.avg("toxic")).first()[0] or 0.1
+    toxic = training.agg(F.avg("toxic")).first()[0] or 0.1
     posterior = dict(zip(patterns["votes"], label_model(votes, patterns["count"].to_numpy(), min(max(toxic, 0.01), 0.5)), strict=True))
 
     unlabelled = found.join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
