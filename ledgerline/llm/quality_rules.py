@@ -2,8 +2,9 @@
 
 Each document has three histograms: characters by class, marks (punctuation and digits against other symbols),
 and words by common function word. The references are the mean shares over all documents of each language, so one long document weighs no more than a short one.
-A document passes if each histogram's Jensen-Shannon distance to the nearest reference stays under its limit. Short texts scatter widely, so each test
-applies only from a minimum length on.
+A document passes if each histogram's Jensen-Shannon distance to its reference stays under its limit: that of its own language for characters and marks,
+as scripts differ, and the nearest one for common words. Short texts scatter widely, so each test applies only from a minimum length on. Languages of few
+documents have no reference, and only the length and repetition rules apply to them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import stored
 from ledgerline.llm.text import SPACE_CHARS, bind, words
 
-LANGUAGES = ("en", "de", "fr", "es")
 # frequent function words of English, German, French and Spanish
 COMMON_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for",
@@ -93,9 +93,8 @@ def document_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distance(counts: Column, reference: list[float]) -> Column:
+def _distance(counts: Column, shares: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) between a histogram and a reference distribution."""
-    shares = F.array(*[F.lit(x) for x in reference])
 
     def information(pairs: Column) -> Column:
         part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
@@ -119,43 +118,51 @@ def _marks(classes: Column) -> Column:
     return F.array(F.get(classes, F.lit(3)) + F.get(classes, F.lit(4)), F.get(classes, F.lit(5)))
 
 
-def _references(measures: DataFrame) -> list[dict[str, list[float]]]:
-    """Each histogram's mean shares over all documents of each language."""
+def _references(measures: DataFrame, least_documents: int) -> dict[str, dict[str, Column]]:
+    """By language, each histogram's mean shares over all its documents."""
 
     def means(name: str, n: int) -> Column:
         total = F.aggregate(name, F.lit(0.0), lambda s, x: s + x)
         return F.array(*[F.coalesce(F.avg(F.get(name, F.lit(i)) / F.nullif(total, F.lit(0.0))), F.lit(0.0)) for i in range(n)]).alias(name)
 
     rows = (
-        measures.where(F.col("lang").isin(*LANGUAGES))
+        measures.where(F.col("lang").isNotNull())
         .groupBy("lang")
-        .agg(means("classes", len(CHARACTER_CLASSES) + 1), means("marks", 2), means("common", len(COMMON_WORDS)))
+        .agg(F.count("*").alias("n"), means("classes", len(CHARACTER_CLASSES) + 1), means("marks", 2), means("common", len(COMMON_WORDS)))
+        .where(F.col("n") >= least_documents)
         .orderBy("lang")
         .collect()
     )
-    return [{name: r[name] for name in ("classes", "marks", "common")} for r in rows]
+    return {r["lang"]: {name: F.array(*[F.lit(x) for x in r[name]]) for name in ("classes", "marks", "common")} for r in rows}
 
 
 def apply_quality_rules(
     docs: DataFrame,
     limits: tuple[float, float, float] = (0.25, 0.35, 0.6),
     least: tuple[int, int, int] = (200, 20, 40),
+    least_documents: int = 10,
 ) -> DataFrame:
     """Counts, base rule and verdict for each row of ``docs`` (doc_id, text, lang).
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated three-word windows. ``kept`` is
-    false for these and for texts far from every language's reference. ``limits`` bound the distances of
-    characters, marks and common words; each counts only in texts with at least as many of them as ``least``
-    says. Null texts count as empty and fail. Without documents in a known language only the base rule counts.
+    false for these and for texts far from the reference. ``limits`` bound the distances of characters, marks and
+    common words; each counts only in texts with at least as many of them as ``least`` says. Null texts count as
+    empty and fail. Where ``lang`` is null or has fewer than ``least_documents`` rows, only the base rule counts
+    and the distances are 0.
     """
     measures = stored(document_measures(docs).withColumn("marks", _marks(F.col("classes"))), "quality")
-    references = _references(measures)
+    references = _references(measures, least_documents)
     names = ("classes", "marks", "common")
 
     def distance(name: str, enough: int) -> Column:
         total = F.aggregate(name, F.lit(0.0), lambda s, x: s + x)
-        nearest = F.array_min(F.array(*[_distance(F.col(name), r[name]) for r in references])) if references else F.lit(0.0)
-        return F.when(total >= enough, nearest).otherwise(0.0).alias(f"{name}_distance")
+        if not references:
+            return F.lit(0.0).alias(f"{name}_distance")
+        if name == "common":
+            far = F.array_min(F.transform(F.array(*[r[name] for r in references.values()]), lambda r: _distance(F.col(name), r)))
+        else:
+            far = _distance(F.col(name), F.create_map(*[x for lang, r in references.items() for x in (F.lit(lang), r[name])])[F.col("lang")])
+        return F.when((total >= enough) & F.col("lang").isin(*references), far).otherwise(0.0).alias(f"{name}_distance")
 
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
