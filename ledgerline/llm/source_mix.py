@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
-from ledgerline.llm.text import words
+from ledgerline.llm.text import row_key, words
 
 WEIGHTS = (3.0, 1.0, 2.0)
 
@@ -131,7 +131,11 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: one row per copy, numbered from 1 in ``mix_copy``."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    rows = docs.join(copies.dropDuplicates(["_id"]), docs["doc_id"] == F.col("_id"))
+    """``docs`` as the mix takes them: one row per copy, numbered from 1 in ``mix_copy``.
+
+    Rows without a doc_id are told apart by text and source.
+    """
+    key = row_key("text", "source")
+    copies = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    rows = docs.join(copies.dropDuplicates(["_id"]), key == F.col("_id"))
     return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("mix_copy"))

@@ -23,6 +23,11 @@ def words(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE))
 
 
+def row_key(*columns: str) -> Column:
+    """What tells a document from others: its doc_id, or a digest of each of ``columns`` where that is null."""
+    return F.struct("doc_id", *[F.when(F.col("doc_id").isNull(), F.sha2(c, 256)).alias(f"{c}_digest") for c in columns])
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as (start, end, text), in code points, end exclusive.
 
