@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.llm import (
     decontamination,
     jaccard_join,
+    lexical_search,
     license_scan,
     personal_data,
+    quality_ranking,
     quality_rules,
     repeated_passages,
     secret_scan,
@@ -64,3 +66,13 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labelled ones."""
+    return quality_ranking.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
