@@ -27,6 +27,7 @@ from ledgerline.llm.storage import stored
 from ledgerline.operators.components import connected_components
 
 BUCKETS = 1 << 18  # counters of the list-length sketch
+BROADCAST_IDS = 4_000_000  # about 64 MB
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +81,12 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_distance(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b, n_a, n_b) with their Jaccard distance and whether they link."""
-    texts = docs.select("doc_id", "text")
+    """Stored pairs (a, b, n_a, n_b) with their Jaccard distance and whether they link.
+
+    Most documents are in no pair. Where the ids of the others are few enough to be broadcast, only their texts are shuffled.
+    """
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     first = pairs.select("a", "b").join(texts, pairs["a"] == texts["doc_id"]).select("a", "b", F.col("text").alias("text_a"))
     both = first.join(texts, first["b"] == texts["doc_id"]).select("a", "b", "text_a", F.col("text").alias("text_b"))
     shared = both.mapInArrow(_overlaps, "a long, b long, shared long")
@@ -121,15 +126,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
     entries = stored(entries.join(heads, "head").select("shingle", "doc_id", "n", "b", "n_b").distinct(), "short-lists")
 
     stars = entries.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()
-    near = stars.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
+    near = stored(stars.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)"), "pairs")
     compared = stored(_with_distance(near, docs), "compared")
     links = compared.where("linked").select("a", "b")
     components = stored(connected_components(copies.union(links)), "components")
 
     for candidates in (_pivot_pairs, _merged_pairs):
         pairs = stored(candidates(_open_lists(entries, components)), "pairs")
-        involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
-        more = stored(_with_distance(pairs, docs.join(involved, "doc_id", "left_semi")).where("linked").select("a", "b"), "links")
+        more = stored(_with_distance(pairs, docs).where("linked").select("a", "b"), "links")
         if not more.isEmpty():
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.union(more))
