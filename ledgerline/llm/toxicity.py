@@ -40,8 +40,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def _lexicon(docs: DataFrame, known: DataFrame, size: int) -> list[str]:
-    """The insults and the words most typical of toxic documents."""
+def _lexicon(docs: DataFrame, known: DataFrame) -> list[str]:
+    """The insults and all words typical of toxic documents, each of which dozens of labelled documents hold."""
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return list(INSULTS)
@@ -53,8 +53,6 @@ def _lexicon(docs: DataFrame, known: DataFrame, size: int) -> list[str]:
         .agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
         .select("word", (odds * F.sqrt("hits")).alias("surprise"), odds.alias("odds"))
         .where("odds > 2 and surprise > 12")
-        .orderBy(F.desc("surprise"), "word")
-        .limit(size)
         .collect()
     )
     return sorted({*INSULTS, *(r["word"] for r in rows)})
@@ -110,15 +108,15 @@ def _fit(hits: list[np.ndarray], target: np.ndarray, size: int, steps: int = 400
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, lexicon_size: int = 2_000, cut: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, cut: float = 0.3) -> DataFrame:
     """Toxicity of each row of ``docs`` (doc_id, text): doc_id, held_out, score (0 to 1) and predicted (0 or 1).
 
     The lexicon counts the words of all ``labels`` (doc_id, toxic) that are not held out. The classifier learns
-    from at most ``sample`` of them, those with the smallest hashes, and from as many rows again with posterior labels. Null and empty texts get the score of a text without any
-    lexicon word. Without labels of both kinds the listed insults alone decide.
+    from at most ``sample`` of them, those with the smallest hashes, and from as many rows again with posterior
+    labels. Null and empty texts get the score of a text without any lexicon word. Without labels of both kinds the listed insults alone decide.
     """
     training = stored(_training(labels), "labels")
-    lexicon = _lexicon(docs, training, lexicon_size)
+    lexicon = _lexicon(docs, training)
     known = stored(training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "labels-sample")
     place = {word: i for i, word in enumerate(lexicon)}
     words = docs.select("doc_id", _distinct_words(F.col("text")).alias("words"))
