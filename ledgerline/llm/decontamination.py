@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import stored
+from ledgerline.llm.storage import few_ids, stored
 from ledgerline.llm.text import bind
 
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"  # marks in front of a slot's value
@@ -122,7 +122,7 @@ def _agreeing_stretches(docs: DataFrame, places: DataFrame, shared: DataFrame, w
     slots have the item's values, or if enough of the copy's slot values stand for one value each.
     """
     copy = ["doc_id", "item_id", "item_text", "shift"]
-    leaked = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
+    leaked = docs.join(few_ids(shared.select("doc_id")), "doc_id", "left_semi").select(
         "doc_id", template_words(F.col("text")).alias("tokens")
     )
     matches = (
@@ -157,4 +157,5 @@ def _agreeing_stretches(docs: DataFrame, places: DataFrame, shared: DataFrame, w
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    return docs.join(find_benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaking = few_ids(find_benchmark_leaks(docs, benchmark).select("doc_id"))
+    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)

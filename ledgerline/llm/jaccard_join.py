@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columnar import shingle_sets
-from ledgerline.llm.storage import stored
+from ledgerline.llm.storage import few_ids, stored
 from ledgerline.operators.components import connected_components
 
 BUCKETS = 1 << 18  # counters of the list-length sketch
-BROADCAST_IDS = 4_000_000  # about 64 MB
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +82,10 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_distance(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Stored pairs (a, b, n_a, n_b) with their Jaccard distance and whether they link.
 
-    Most documents are in no pair. Where the ids of the others are few enough to be broadcast, only their texts are shuffled.
+    Most documents are in no pair. Where few are, only their texts are shuffled.
     """
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    ids = few_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     first = pairs.select("a", "b").join(texts, pairs["a"] == texts["doc_id"]).select("a", "b", F.col("text").alias("text_a"))
     both = first.join(texts, first["b"] == texts["doc_id"]).select("a", "b", "text_a", F.col("text").alias("text_b"))
     shared = both.mapInArrow(_overlaps, "a long, b long, shared long")
@@ -198,5 +197,5 @@ def _merged_pairs(entries: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar ones, the one with the smallest doc_id."""
-    others = link_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = link_similar(docs).where("component_id <> doc_id").select("doc_id")
+    return docs.join(few_ids(others), "doc_id", "left_anti").select(*docs.columns)

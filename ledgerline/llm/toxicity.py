@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import stored
+from ledgerline.llm.storage import few_ids, stored
 
 # common English insults
 INSULTS = (
@@ -155,5 +155,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, cut
 
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those predicted to be toxic."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id")
+    return docs.join(few_ids(toxic), "doc_id", "left_anti").select(*docs.columns)
