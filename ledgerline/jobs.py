@@ -364,10 +364,11 @@ def _tested_table(mm: ShopModels, name: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared column test over raw tables, staging models and marts.
 
-    All tests form one plan, so Spark runs independent stages side by side and
-    reuses identical shuffles of the models several marts share.
+    Models that others build on are computed once and stored; all tests then form one plan, so Spark runs
+    independent stages side by side.
     """
     mm = models(spark, folder)
+    mm.store_shared()
     return quality.run_data_tests(lambda name: _tested_table(mm, name))
 
 

@@ -74,71 +74,43 @@ def column_tests(
     unique: Sequence[str] = (),
     accepted: Mapping[str, Sequence[str]] | None = None,
     relationships: Mapping[str, tuple[DataFrame, str]] | None = None,
+    known_nulls: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Failure counts of many column tests on one table, one row per test.
 
-    NOT NULL and accepted-values tests share one aggregation pass; all
-    uniqueness tests share one shuffle (columns stacked as name/value pairs).
+    The table is read once: the values of all tested columns are stacked and
+    counted together. A column that is only tested for NULL is reduced to
+    whether it is NULL, so it leaves each task as two rows at most, and one whose
+    NULLs are counted already (``known_nulls``) is not read at all.
     Columns: table_name, column_name, test_name, failures.
     """
-    accepted = accepted or {}
-    relationships = relationships or {}
-    parts: list[DataFrame] = []
-
-    aggs = [F.count(F.when(F.col(c).isNull(), 1)).cast("bigint").alias(f"not_null|{c}") for c in not_null]
-    aggs += [
-        F.countDistinct(F.when(~F.col(c).isin(list(v)), F.col(c))).cast("bigint").alias(f"accepted_values|{c}")
-        for c, v in accepted.items()
-    ]
-    if aggs:
-        wide = df.agg(*aggs)
-        names = [a for a in wide.columns]
-        long = wide.unpivot([], names, "test", "failures")
-        parts.append(
-            long.select(
-                F.lit(table).alias("table_name"),
-                F.split(F.col("test"), r"\|").getItem(1).alias("column_name"),
-                F.split(F.col("test"), r"\|").getItem(0).alias("test_name"),
-                F.col("failures"),
-            )
-        )
-
-    if unique:
-        stacked = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in unique])
-            ).alias("kv")
-        ).select("kv.c", "kv.v")
-        repeated = (
-            stacked.where(F.col("v").isNotNull())
-            .groupBy("c", "v")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .groupBy("c")
-            .agg(F.count(F.lit(1)).alias("failures"))
-        )
-        expected = df.sparkSession.createDataFrame([(c,) for c in unique], "c string")
-        parts.append(
-            expected.join(repeated, "c", "left").select(
-                F.lit(table).alias("table_name"),
-                F.col("c").alias("column_name"),
-                F.lit("unique").alias("test_name"),
-                F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
-            )
-        )
-
+    accepted, relationships, known_nulls = accepted or {}, relationships or {}, known_nulls or {}
+    values = {c: F.col(c).cast("string") for c in (*unique, *accepted)}
+    for c in not_null:
+        if c not in known_nulls:
+            values.setdefault(c, F.when(F.col(c).isNotNull(), F.lit("")))
+
+    column, value, n = F.col("column"), F.col("value"), F.col("n")
+    failures = {f"not_null|{c}": F.lit(known_nulls[c]) if c in known_nulls else F.sum(F.when((column == c) & value.isNull(), n)) for c in not_null}
+    failures |= {f"unique|{c}": F.count(F.when((column == c) & value.isNotNull() & (n > 1), 1)) for c in unique}
+    failures |= {f"accepted_values|{c}": F.count(F.when((column == c) & ~value.isin(list(v)), 1)) for c, v in accepted.items()}
+    if values:
+        stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), v.alias("value")) for c, v in values.items()])).alias("s"))
+        counted = stacked.groupBy("s.column", "s.value").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counted = df.sparkSession.range(1)
+    wide = counted.agg(*[F.coalesce(f, F.lit(0)).cast("bigint").alias(name) for name, f in failures.items()])
+    out = wide.unpivot([], wide.columns, "test", "failures").select(
+        F.lit(table).alias("table_name"),
+        F.split("test", r"\|")[1].alias("column_name"),
+        F.split("test", r"\|")[0].alias("test_name"),
+        "failures",
+    )
     for c, (parent, field) in relationships.items():
         orphans = check_relationships(df, c, parent, field)
-        parts.append(
+        out = out.unionByName(
             orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.lit("relationships").alias("test_name"),
-                "failures",
+                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit("relationships").alias("test_name"), "failures"
             )
         )
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out

@@ -1,10 +1,9 @@
 """Mart builds: compute, check, store and report, in dependency order.
 
-The core build stages the order-level intermediate model once (it feeds both the
-customer and the order marts), enforces each mart's column contract, checks its
-primary key on the staged rows, and publishes only marts whose key holds. Later
-builds of the same run read the staged marts, published or not, so they never mix
-in an older version.
+Every mart is written once, as a new version of its table. While it is written, Spark counts its rows and the NULLs
+of its tested columns; its key is then checked on the written column, and readers are switched to the new version.
+A core mart whose key is broken stays unpublished. Later builds of the same run read what this run wrote, published
+or not, so they never mix in an older version.
 """
 
 from __future__ import annotations
@@ -12,17 +11,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators.contracts import enforce_contract
 from ledgerline.plans import cleaning
 from ledgerline.plans.models import ShopModels
-from ledgerline.plans.quality import SOURCE_TABLES, run_data_tests
+from ledgerline.plans.quality import DECLARED_TESTS, SOURCE_TABLES, run_data_tests
 from ledgerline.schemas import CONTRACTS, MART_SCHEMAS
-from ledgerline.sources.sinks import read_table, stage, table_exists, write_catalog, write_table
+from ledgerline.sources.sinks import read_table, stage, table_exists, write_catalog, write_table, write_version
 from ledgerline.sources.tables import RAW_TABLES, RawTables
+from ledgerline.sources.versions import publish
 
 CORE_MARTS = (
     "dim_customers",
@@ -42,6 +44,12 @@ MART_DESCRIPTIONS = {
     "fct_geography_pnl": "Monthly regional revenue with quarter label, previous month's revenue and growth.",
 }
 FINANCE_MARTS = ("fct_revenue_recognised", "fct_product_revenue", "fct_geography_pnl")
+MART_KEYS = {
+    **{name: contract.key for name, contract in CONTRACTS.items()},
+    "mart_customer_segments": "customer_id",
+    "fct_revenue_recognised": "order_id",
+    "fct_product_revenue": "product_id",
+}
 TEST_REPORT = "data_test_results"
 CATALOG = "_catalog"
 
@@ -50,27 +58,47 @@ def mart_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def _use(models: ShopModels, name: str, df: DataFrame) -> None:
-    """Make downstream models read ``df`` for ``name`` (the model graph caches per instance)."""
-    models.__dict__[name] = df
-    models.__dict__.setdefault("built", set()).add(name)
+@dataclass(frozen=True)
+class WrittenMart:
+    """What was counted while a mart was written, and the rows whose key is NULL or repeated."""
 
+    rows: int
+    nulls: dict[str, int]
+    total_revenue: Decimal | None
+    key_failures: int
 
-def _key_failures(df: DataFrame, key: str | None) -> int:
-    return _rows_and_key_failures(df, key)[1]
 
-
-def _rows_and_key_failures(df: DataFrame, key: str | None) -> tuple[int, int]:
-    """Row count and rows whose key is NULL or repeated, in one aggregation."""
-    if key is None:
-        return df.count(), 0
+def _key_failures(df: DataFrame, key: str) -> int:
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    bad = F.col(key).isNull() | (F.col("_n") > 1)
-    r = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).alias("failures"),
-    ).first()
-    return int(r["rows"]), int(r["failures"])
+    return per_key.where(F.col(key).isNull() | (F.col("_n") > 1)).agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+
+
+def _store(models: ShopModels, out: str, name: str) -> WrittenMart:
+    """Write one mart and publish it, unless its contract declares a key that does not hold."""
+    contract = CONTRACTS.get(name)
+    df, docs = models.model(name), {}
+    if contract is not None:
+        df, docs = enforce_contract(df, contract.schema, name), contract.column_docs
+    elif name in MART_SCHEMAS:
+        df = df.select([f.name for f in MART_SCHEMAS[name].fields])
+    tested = DECLARED_TESTS[name].not_null if name in DECLARED_TESTS else ()
+    revenue = F.sum("total_revenue") if "total_revenue" in df.columns else F.max(F.lit(None).cast("decimal(18,2)"))
+    counted = Observation()
+    # counted in the task that writes a row, so a repeated task does not count twice
+    observed = df.observe(
+        counted, F.count(F.lit(1)).alias("rows"), revenue.alias("revenue"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in tested]
+    )
+    version = write_version(observed, mart_path(out, name), docs)
+    written = models.spark.read.schema(df.schema).parquet(version)
+    key = MART_KEYS.get(name)
+    failures = _key_failures(written, key) if key else 0
+    if contract is None or failures == 0:
+        publish(models.spark, mart_path(out, name), version)
+    models.use(name, written)
+    seen = counted.get
+    mart = WrittenMart(seen["rows"], {c: seen[f"null_{c}"] for c in tested}, seen["revenue"], int(failures))
+    models.written[name] = mart
+    return mart
 
 
 def _report(models: ShopModels, rows: list[tuple], schema: str) -> DataFrame:
@@ -80,29 +108,17 @@ def _report(models: ShopModels, rows: list[tuple], schema: str) -> DataFrame:
 def build_platform_marts(models: ShopModels, out: str) -> DataFrame:
     """Build, check and store the core marts and the calendar; one report row per mart.
 
-    Each mart is staged, checked (row count and key failures in one aggregation)
-    and published only when its key holds.
+    A mart is published only when its key holds.
     """
-    _use(models, "int_orders_enriched", stage(models.int_orders_enriched))
-    rows = []
-    described: dict[str, tuple[str, dict]] = {}
-    for name in CORE_MARTS:
-        contract = CONTRACTS.get(name)
-        df = models.model(name)
-        if contract is not None:
-            df = enforce_contract(df, contract.schema, name)
-        key = contract.key if contract else None
-        path = mart_path(out, name)
-        description = contract.description if contract else "One row per calendar day."
-        docs = contract.column_docs if contract else {}
-        df = stage(df, docs)
-        row_count, failures = _rows_and_key_failures(df, key)
-        if failures == 0:
-            df.write.mode("overwrite").parquet(path)
-            described[name] = (description, docs)
-        _use(models, name, df)
-        rows.append((name, row_count, failures, failures == 0))
+    models.use("int_orders_enriched", stage(models.int_orders_enriched))
+    marts = {name: _store(models, out, name) for name in CORE_MARTS}
+    described = {
+        name: (CONTRACTS[name].description, CONTRACTS[name].column_docs) if name in CONTRACTS else ("One row per calendar day.", {})
+        for name, mart in marts.items()
+        if mart.key_failures == 0
+    }
     write_catalog(models.spark, mart_path(out, CATALOG), described)
+    rows = [(name, mart.rows, mart.key_failures, mart.key_failures == 0) for name, mart in marts.items()]
     return _report(models, rows, "model string, row_count bigint, key_failures bigint, written boolean")
 
 
@@ -110,21 +126,15 @@ def stored_or_built(models: ShopModels, out: str, names: Sequence[str]) -> None:
     """Point the model graph at stored marts, except for those that this run has built itself."""
     for name in names:
         path = mart_path(out, name)
-        if name not in models.__dict__.get("built", ()) and table_exists(models.spark, path):
-            _use(models, name, read_table(models.spark, path))
+        if name not in models.written and table_exists(models.spark, path):
+            models.use(name, read_table(models.spark, path))
 
 
 def build_marketing_marts(models: ShopModels, out: str) -> DataFrame:
     """Build and store the two marketing marts from the core marts."""
     stored_or_built(models, out, CORE_MARTS)
-    rows = []
-    for name in MARKETING_MARTS:
-        df = models.model(name).select([F.col(f.name) for f in MART_SCHEMAS[name].fields])
-        write_table(df, mart_path(out, name))
-        stored = read_table(models.spark, mart_path(out, name))
-        failures = _key_failures(stored, "customer_id") if name == "mart_customer_segments" else 0
-        rows.append((name, stored.count(), failures, True))
-        _use(models, name, stored)
+    marts = {name: _store(models, out, name) for name in MARKETING_MARTS}
+    rows = [(name, mart.rows, mart.key_failures, True) for name, mart in marts.items()]
     write_catalog(models.spark, mart_path(out, CATALOG), {n: (MART_DESCRIPTIONS[n], {}) for n in MARKETING_MARTS})
     return _report(models, rows, "model string, row_count bigint, key_failures bigint, written boolean")
 
@@ -132,15 +142,8 @@ def build_marketing_marts(models: ShopModels, out: str) -> DataFrame:
 def build_finance_marts(models: ShopModels, out: str) -> DataFrame:
     """Build and store the three finance marts from the core marts."""
     stored_or_built(models, out, CORE_MARTS)
-    rows = []
-    for name in FINANCE_MARTS:
-        write_table(models.model(name), mart_path(out, name))
-        stored = read_table(models.spark, mart_path(out, name))
-        null_recognised = (
-            stored.where(F.col("recognised_revenue").isNull()).count() if name == "fct_revenue_recognised" else 0
-        )
-        rows.append((name, stored.count(), null_recognised, True))
-        _use(models, name, stored)
+    marts = {name: _store(models, out, name) for name in FINANCE_MARTS}
+    rows = [(name, mart.rows, mart.nulls.get("recognised_revenue", 0), True) for name, mart in marts.items()]
     write_catalog(models.spark, mart_path(out, CATALOG), {n: (MART_DESCRIPTIONS[n], {}) for n in FINANCE_MARTS})
     return _report(models, rows, "model string, row_count bigint, null_recognised bigint, written boolean")
 
@@ -150,11 +153,12 @@ def build_all_marts(models: ShopModels, out: str) -> DataFrame:
     core = build_platform_marts(models, out).select("model", "row_count", "written")
     marketing = build_marketing_marts(models, out).select("model", "row_count", "written")
     finance = build_finance_marts(models, out).select("model", "row_count", "written")
+
     def tested(name: str) -> DataFrame:
         name = SOURCE_TABLES.get(name, name)
         return models.raw.table(name) if name in RAW_TABLES else models.model(name)
 
-    tests = run_data_tests(tested)
+    tests = run_data_tests(tested, known_nulls={name: mart.nulls for name, mart in models.written.items()})
     write_table(tests, mart_path(out, TEST_REPORT))
     write_catalog(models.spark, mart_path(out, CATALOG), {TEST_REPORT: ("Result of every declared column test.", {})})
     stored_tests = read_table(models.spark, mart_path(out, TEST_REPORT))
@@ -168,39 +172,33 @@ def build_all_marts(models: ShopModels, out: str) -> DataFrame:
     )
 
 
-MART_KEYS = {
-    **{name: contract.key for name, contract in CONTRACTS.items()},
-    "mart_customer_segments": "customer_id",
-    "fct_revenue_recognised": "order_id",
-    "fct_product_revenue": "product_id",
-}
-
-
 def publish_clean_marts(raw: RawTables, as_of: dt.date, out: str) -> DataFrame:
     """Clean the raw tables, then build and store every mart from the clean rows; one row per mart.
 
     Rows that lose or fail are stored beside the marts with the reason. With one
     row per customer, order and line, every mart's key holds.
     """
+    models = ShopModels(clean_raw_tables(raw, out), as_of)
+    build_platform_marts(models, out)
+    build_marketing_marts(models, out)
+    build_finance_marts(models, out)
+    rows = [
+        (name, mart.rows, mart.total_revenue, mart.key_failures, mart.key_failures == 0)
+        for name, mart in models.written.items()
+    ]
+    return _report(
+        models, rows, "model string, row_count bigint, total_revenue decimal(18,2), key_failures bigint, written boolean"
+    )
+
+
+def clean_raw_tables(raw: RawTables, out: str) -> RawTables:
+    """``raw`` with one row per customer, order and valid order line; removed rows are stored in ``out`` with the reason."""
     clean = {}
-    for name, cleaned in {
+    for name, (kept, removed) in {
         "raw_customers": cleaning.dedupe_raw_customers(raw.customers),
         "raw_orders": cleaning.dedupe_raw_orders(raw.orders),
         "raw_order_items": cleaning.quarantine_bad_order_lines(raw.order_items),
     }.items():
-        kept, removed = cleaned
         write_table(removed, mart_path(out, f"{name}_quarantine"))
         clean[name] = stage(kept)
-    models = ShopModels(raw.replace(**clean), as_of)
-    build_platform_marts(models, out)
-    build_marketing_marts(models, out)
-    build_finance_marts(models, out)
-    rows = []
-    for name in (*CORE_MARTS, *MARKETING_MARTS, *FINANCE_MARTS):
-        mart = models.model(name)
-        row_count, failures = _rows_and_key_failures(mart, MART_KEYS.get(name))
-        total = mart.agg(F.sum("total_revenue")).first()[0] if "total_revenue" in mart.columns else None
-        rows.append((name, row_count, total, failures, failures == 0))
-    return _report(
-        models, rows, "model string, row_count bigint, total_revenue decimal(18,2), key_failures bigint, written boolean"
-    )
+    return raw.replace(**clean)

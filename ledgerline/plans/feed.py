@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import winners
-from ledgerline.sources.sinks import read_table, write_table
+from ledgerline.sources.sinks import append_rows, read_table, write_table
 from ledgerline.schemas import RAW_SCHEMAS
 
 ORDER_COLUMNS = [f.name for f in RAW_SCHEMAS["raw_orders"].fields]
@@ -60,7 +60,7 @@ def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None
     incoming = feed_candidates(order_updates).withColumn("_stored", F.lit(False))
     # the precedence covers every column, so a record that is stored already ties and loses
     best = winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
-    best.where(~F.col("_stored")).select(*STORED_COLUMNS).write.mode("append").parquet(path)
+    append_rows(best.where(~F.col("_stored")).select(*STORED_COLUMNS), path)
 
 
 def compact_orders_table(spark: SparkSession, path: str) -> None:
@@ -91,5 +91,5 @@ def append_new_orders(spark: SparkSession, orders_path: str, order_updates: Data
     new = new_orders_from_feed(stored, order_updates).checkpoint(eager=True)
     n = new.count()
     if n:
-        new.write.mode("append").parquet(orders_path)
+        append_rows(new, orders_path)
     return n

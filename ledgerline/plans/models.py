@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.functions import as_date
 from ledgerline.plans import core, finance, marketing, staging
+from ledgerline.sources.sinks import stage
 from ledgerline.sources.tables import RawTables
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
@@ -39,6 +40,7 @@ ALL_MODELS = (
     "fct_product_revenue",
     "fct_geography_pnl",
 )
+SHARED_MODELS = ("int_orders_enriched", "dim_customers", "fct_orders", "fct_customer_lifetime_value", "fct_revenue_by_region", "fct_product_performance")
 
 
 class ShopModels:
@@ -48,6 +50,11 @@ class ShopModels:
         self.raw = raw
         self.spark = raw.spark
         self.as_of = as_date(as_of)
+        self.written: dict = {}  # marts that a build of this instance has stored, with what it counted
+
+    def use(self, name: str, df: DataFrame) -> None:
+        """Make downstream models read ``df`` for ``name``."""
+        self.__dict__[name] = df
 
     # staging
     @cached_property
@@ -133,6 +140,11 @@ class ShopModels:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def store_shared(self, names: tuple[str, ...] = SHARED_MODELS) -> None:
+        """Compute models that others build on once, in dependency order; all further use reads the stored rows."""
+        for name in names:
+            self.use(name, stage(self.model(name)))
+
     def register_views(self, names: tuple[str, ...] = ALL_MODELS) -> None:
         """Expose models to SQL (``spark.sql("select ... from fct_orders")``) without storing them."""
         for name in names:

@@ -91,11 +91,13 @@ SOURCE_TABLES = {"aws_regions": "cloud_regions"}
 def run_data_tests(
     table: Callable[[str], DataFrame],
     select: Mapping[str, TableTests] | Iterable[str] | None = None,
+    known_nulls: Mapping[str, Mapping[str, int]] | None = None,
 ) -> DataFrame:
     """Run the declared tests; ``table(name)`` supplies each tested table or model.
 
     ``select`` limits the run to some tables (their names, or name-to-tests
-    mappings of one's own). Returns one row per test: table_name, column_name,
+    mappings of one's own). ``known_nulls`` has NULL counts by table and column
+    that are known from writing a table. Returns one row per test: table_name, column_name,
     test_name, failures, status.
     """
     if select is None:
@@ -108,7 +110,7 @@ def run_data_tests(
     for name, spec in tests.items():
         df = table(name)
         rels = {c: (table(parent), field_) for c, (parent, field_) in spec.relationships.items()}
-        parts.append(column_tests(df, name, spec.not_null, spec.unique, spec.accepted, rels))
+        parts.append(column_tests(df, name, spec.not_null, spec.unique, spec.accepted, rels, (known_nulls or {}).get(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

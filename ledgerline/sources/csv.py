@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.schemas import RAW_SCHEMAS
-from ledgerline.sources.sinks import write_table
+from ledgerline.sources.sinks import read_table, write_table
 from ledgerline.sources.tables import RAW_TABLES
 
 
@@ -47,7 +47,7 @@ def load_raw_tables(spark: SparkSession, csv_folder: str, raw_folder: str) -> Da
         target = os.path.join(raw_folder, f"{name}.parquet")
         write_table(load_csv(spark, os.path.join(csv_folder, name), RAW_SCHEMAS[name]), target)
         counts.append(
-            spark.read.parquet(target).groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS rows_loaded")
+            read_table(spark, target).groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS rows_loaded")
         )
     out = counts[0]
     for c in counts[1:]:

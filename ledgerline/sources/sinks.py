@@ -1,9 +1,9 @@
 """Writers and readers of stored tables: full replace, append, delete, partitioned and dated snapshots.
 
 Tables are Parquet folders. Writes go through Spark's committers, so a failed
-task attempt leaves no partial output. A full replace first writes the new rows
-to a fresh folder and copies them over the old table only once they are complete,
-so a failing computation leaves the table as it was.
+task attempt leaves no partial output. A full replace writes the new rows once, as
+a new version beside the old one, and then switches readers over in a single step
+(``ledgerline.sources.versions``): a stop at any point leaves a whole table readable.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions import as_date
 from ledgerline.session import new_run_folder
+from ledgerline.sources.versions import current, new_version, publish
 
 
 def with_docs(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
@@ -36,18 +37,25 @@ def stage(df: DataFrame, column_docs: Mapping[str, str] | None = None) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_version(df: DataFrame, path: str, column_docs: Mapping[str, str] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path``, still unpublished; returns its folder."""
+    version = new_version(path)
+    with_docs(df, column_docs or {}).write.parquet(version)
+    return version
+
+
 def write_table(df: DataFrame, path: str, column_docs: Mapping[str, str] | None = None) -> None:
     """Replace the table at ``path`` in full; column descriptions travel in the Parquet schema.
 
-    The old table is touched only after all new rows are staged, so ``df`` may also read from ``path``.
+    ``df`` may also read from ``path``: the old rows stay where they are.
     """
-    stage(df, column_docs).write.mode("overwrite").parquet(path)
+    publish(df.sparkSession, path, write_version(df, path, column_docs))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored at ``path``; errors other than its absence are raised."""
     try:
-        spark.read.parquet(path)
+        spark.read.parquet(current(spark, path))
         return True
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -56,8 +64,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of the table at ``path``."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(current(spark, path))
 
 
 def write_catalog(spark: SparkSession, path: str, entries: Mapping[str, tuple[str, Mapping[str, str]]]) -> None:
@@ -84,7 +93,7 @@ def write_catalog(spark: SparkSession, path: str, entries: Mapping[str, tuple[st
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a table; existing files are left as they are."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(current(df.sparkSession, path))
 
 
 def delete_rows(spark: SparkSession, path: str, predicate: Column, schema: StructType | None = None) -> DataFrame:
@@ -98,14 +107,15 @@ def delete_rows(spark: SparkSession, path: str, predicate: Column, schema: Struc
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace the folder with Parquet partitioned by ``by``.
+    """Replace the table at ``path`` in full by one partitioned by ``by``.
 
     Rows are rebalanced on the partition columns first: each folder gets few
     files, while adaptive execution still splits a hot partition across
     several tasks.
     """
-    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*by).parquet(path)
+    version = new_version(path)
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(version)
+    publish(df.sparkSession, path, version)
 
 
 def write_snapshot(df: DataFrame, root: str, snapshot_date: str | dt.date, column: str = "snapshot_date") -> None:

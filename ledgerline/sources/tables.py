@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import RAW_SCHEMAS
+from ledgerline.sources.versions import current
 
 RAW_TABLES = (
     "raw_customers",
@@ -30,7 +31,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one raw table of ``folder`` under its declared schema (no footer schema inference)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(current(spark, table_path(folder, name)))
 
 
 @dataclass

@@ -18,7 +18,8 @@ from ledgerline.plans.models import ShopModels
 from ledgerline.schemas import RAW_SCHEMAS
 from ledgerline.session import new_run_folder
 from ledgerline.sources.csv import load_csv
-from ledgerline.sources.sinks import delete_rows, read_snapshot, write_snapshot
+from ledgerline.sources import versions
+from ledgerline.sources.sinks import delete_rows, read_snapshot, read_table, write_snapshot
 from ledgerline.sources.tables import RawTables
 from ledgerline.streaming import feed as streams
 
@@ -164,15 +165,15 @@ def test_feed_merge_appends_and_compaction_keeps_the_content(spark, small_folder
     raw = RawTables(spark, small_folder)
     path = f"{folder}/orders"
     feed.create_orders_table(raw.orders, path)
-    base = set(os.listdir(path))
+    base = set(os.listdir(versions.current(spark, path)))
     feed.merge_feed(spark, path, raw.order_updates)
-    merged, stored = rows(feed.read_orders_table(spark, path)), spark.read.parquet(path).count()
-    assert base <= set(os.listdir(path))
+    merged, stored = rows(feed.read_orders_table(spark, path)), read_table(spark, path).count()
+    assert base < set(os.listdir(versions.current(spark, path)))
     feed.merge_feed(spark, path, raw.order_updates)
-    assert spark.read.parquet(path).count() == stored
+    assert read_table(spark, path).count() == stored
     feed.compact_orders_table(spark, path)
     assert rows(feed.read_orders_table(spark, path)) == merged
-    assert spark.read.parquet(path).count() == sum(merged.values())
+    assert read_table(spark, path).count() == sum(merged.values())
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, small_folder, folder):
@@ -220,7 +221,7 @@ def test_core_build_keeps_descriptions(spark, small_folder, folder):
     catalog = spark.read.parquet(f"{folder}/{build.CATALOG}")
     tables = {r.table_name: r.table_description for r in catalog.where("column_name IS NULL").collect()}
     assert set(tables) == {m for m, r in report.items() if r.written}
-    stored = spark.read.parquet(f"{folder}/dim_products")
+    stored = read_table(spark, f"{folder}/dim_products")
     assert stored.schema["product_id"].metadata.get("comment") == "Catalog product key"
 
 
@@ -258,5 +259,5 @@ def test_clean_marts_hold_their_keys_whatever_rows_repeat(spark, small_folder, f
     assert len(report) == 12 and all(r.written and r.key_failures == 0 for r in report)
     doubled = {name: raw.table(name).unionByName(raw.table(name)) for name in ("raw_customers", "raw_orders", "raw_order_items")}
     assert build.publish_clean_marts(raw.replace(**doubled), day, f"{folder}/twice").collect() == report
-    removed = spark.read.parquet(f"{folder}/twice/raw_orders_quarantine")
+    removed = read_table(spark, f"{folder}/twice/raw_orders_quarantine")
     assert removed.count() == 2 * raw.orders.count() - raw.orders.select("order_id").distinct().count()
