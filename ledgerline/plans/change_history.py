@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions import MONEY, hour_start, sum_or_zero
 from ledgerline.plans.metrics import side_by_side
 
+PERCENTILES = (50, 90, 99)
+
 
 def order_status_history(order_updates: DataFrame) -> DataFrame:
     """Each order's periods of one status, without gaps or overlaps; the last one is current.
@@ -39,18 +41,25 @@ def feed_latency_by_hour(order_updates: DataFrame) -> DataFrame:
     seconds = F.expr("CAST(CAST(emitted_at - updated_at AS INTERVAL SECOND) AS DECIMAL(18,6))")
     records = order_updates.where("updated_at IS NOT NULL").dropDuplicates(["seq_no"])
     counted = records.groupBy(hour_start(F.col("updated_at")).alias("window_start"), seconds.alias("seconds")).agg(F.count("*").alias("n"))
-    within = Window.partitionBy("window_start")
-    ranked = counted.select(
-        "*",
-        F.sum("n").over(within.orderBy("seconds")).alias("up_to"),
-        F.sum("n").over(within).alias("total"),
+    counted = counted.withColumn("whole", F.floor("seconds"))
+    # first whole seconds: how many records lie below each, and which of them hold a percentile
+    hour = Window.partitionBy("window_start")
+    wholes = counted.groupBy("window_start", "whole").agg(F.sum("n").alias("n_whole"), F.max("seconds").alias("longest"))
+    wholes = wholes.select(
+        "*", (F.sum("n_whole").over(hour.orderBy("whole")) - F.col("n_whole")).alias("below"), F.sum("n_whole").over(hour).alias("total")
     )
-
-    def percentile(p: int):
-        return F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("seconds"))).alias(f"p{p}_seconds")
-
-    return ranked.groupBy("window_start").agg(
-        F.sum("n").alias("n_records"), percentile(50), percentile(90), percentile(99), F.max("seconds").alias("max_seconds")
+    reached = lambda count, p: count * 100 >= F.col("total") * p
+    holds = [~reached(F.col("below"), p) & reached(F.col("below") + F.col("n_whole"), p) for p in PERCENTILES]
+    boundary = wholes.where(holds[0] | holds[1] | holds[2]).select("window_start", "whole", "below", "total")
+    # then the exact latencies, only within those seconds; a busy hour is shared by as many tasks as it has such seconds
+    up_to = F.col("below") + F.sum("n").over(Window.partitionBy("window_start", "whole").orderBy("seconds"))
+    ranked = counted.join(boundary, ["window_start", "whole"]).select("window_start", "seconds", "total", up_to.alias("up_to"))
+    percentiles = ranked.groupBy("window_start").agg(
+        *[F.min(F.when(reached(F.col("up_to"), p), F.col("seconds"))).alias(f"p{p}_seconds") for p in PERCENTILES]
+    )
+    totals = wholes.groupBy("window_start").agg(F.sum("n_whole").alias("n_records"), F.max("longest").alias("max_seconds"))
+    return totals.join(percentiles, "window_start").select(
+        "window_start", "n_records", *[f"p{p}_seconds" for p in PERCENTILES], "max_seconds"
     )
 
 

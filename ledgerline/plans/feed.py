@@ -5,12 +5,17 @@ beat what is stored, and readers take each order's winning row. Which row wins
 is decided by one associative rule (``max`` over a precedence struct), so
 merging batch by batch, in any order, or re-running a merge after a stop gives
 the same table as one merge of everything. ``compact_orders_table`` folds the
-appended rows into the table; run it when few merges are due, say nightly.
+appended rows into the table; run it between merges, say nightly.
+
+The table is stored in the order of ``order_id``, so that Parquet's page statistics
+let a merge read little more than the pages that hold the orders of its batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import winners
@@ -24,6 +29,7 @@ ORDER_COLUMNS = [f.name for f in RAW_SCHEMAS["raw_orders"].fields]
 MERGE_PRECEDENCE = ("updated_at", "_src", "_seq_no", "status", "customer_id", "created_at")
 STORED_COLUMNS = [*ORDER_COLUMNS, "_src", "_seq_no"]
 NIGHTLY, FEED = 0, 1
+ID_CELLS = 256  # parts of a batch's id span that are read or skipped
 
 
 def nightly_candidates(raw_orders: DataFrame) -> DataFrame:
@@ -44,14 +50,38 @@ def latest_feed_records(order_updates: DataFrame) -> DataFrame:
     return winners(order_updates, "order_id", ("updated_at", "seq_no"), ORDER_COLUMNS)
 
 
+def _by_order(df: DataFrame) -> DataFrame:
+    return df.repartitionByRange("order_id").sortWithinPartitions("order_id")
+
+
 def create_orders_table(raw_orders: DataFrame, path: str) -> None:
     """Store the nightly orders, one row per order, as the table that merges append to."""
-    write_table(merge_winners(nightly_candidates(raw_orders)), path)
+    write_table(_by_order(merge_winners(nightly_candidates(raw_orders))), path)
+
+
+def near_ids(ids: DataFrame, key: str = "order_id") -> Column:
+    """Whether ``key`` lies in a range that holds some of ``ids``: a filter that Parquet checks by statistics.
+
+    The span of the ids is cut into cells, and neighbouring cells in use are joined to ranges.
+    """
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // ID_CELLS + 1
+    cells = sorted(r[0] for r in ids.select(F.expr(f"({key} - {low}L) div {width}L")).distinct().collect() if r[0] is not None)
+    ranges: list[list[int]] = []
+    for cell in cells:
+        if ranges and ranges[-1][1] == cell - 1:
+            ranges[-1][1] = cell
+        else:
+            ranges.append([cell, cell])
+    return reduce(Column.__or__, [F.col(key).between(low + first * width, low + (last + 1) * width - 1) for first, last in ranges])
 
 
 def stored_rows_of(spark: SparkSession, path: str, order_updates: DataFrame) -> DataFrame:
     """The stored rows of the orders that ``order_updates`` mentions."""
-    return read_table(spark, path).join(order_updates.select("order_id").distinct(), "order_id", "left_semi").select(*STORED_COLUMNS)
+    ids = order_updates.select("order_id").distinct()
+    return read_table(spark, path).where(near_ids(ids)).join(ids, "order_id", "left_semi").select(*STORED_COLUMNS)
 
 
 def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None:
@@ -60,12 +90,12 @@ def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None
     incoming = feed_candidates(order_updates).withColumn("_stored", F.lit(False))
     # the precedence covers every column, so a record that is stored already ties and loses
     best = winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
-    append_rows(best.where(~F.col("_stored")).select(*STORED_COLUMNS), path)
+    append_rows(_by_order(best.where(~F.col("_stored")).select(*STORED_COLUMNS)), path)
 
 
 def compact_orders_table(spark: SparkSession, path: str) -> None:
     """Rewrite the table with one row per order; its content as read stays the same."""
-    write_table(merge_winners(read_table(spark, path)), path)
+    write_table(_by_order(merge_winners(read_table(spark, path))), path)
 
 
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,151 +1,104 @@
 """Incremental refresh of the stored order fact table.
 
-The stored table is Parquet partitioned by order month (the month of
-``order_date``; an order's month never changes), because changes concentrate
-on recent orders. Beside it, a small state table keeps order-independent
-fingerprints of the inputs: order rows per order month, order lines per hash
-bucket of ``order_id``, customer rows per hash bucket of ``customer_id``, and
-the region table as a whole, plus the high-water mark of ``updated_at``.
-
-A refresh fingerprints the current inputs with one map-side aggregation each,
-finds the months whose orders changed directly or through a changed line or
-customer (both traced to the months of the orders they touch, before and
-after), recomputes fct_orders for those months only and rewrites just their
-partitions. The result equals a full rebuild whatever changed: new, changed
-or deleted orders, lines or customers.
+The table is stored by the month of ``order_date``; changes concentrate on recent months. Beside it lies one digest
+for the rows of each order and month, for the lines of each order and for the attributes of each customer. A refresh
+joins the digests of the current inputs with those of the last run. Keys whose digest differs lead to the months of
+their orders, and only those months are computed and written again. The result equals a full rebuild whatever
+changed: new, changed or deleted orders, lines, customers or regions.
+
+Each refresh is a version of its own (``ledgerline.sources.versions``): the months that changed, the new digests and
+a list of the folders that now make up the table, most of them in earlier versions. Readers switch to all of it at
+once, and a refresh that stops halfway leaves table and digests as they were.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.models import ShopModels
 from ledgerline.schemas import CONTRACTS
-from ledgerline.sources.sinks import read_table, table_exists
+from ledgerline.sources.sinks import stage
 from ledgerline.sources.tables import RawTables
+from ledgerline.sources.versions import current, new_version, publish
 
-N_BUCKETS = 256
-PARTITION = "order_month_start"
-FCT_COLUMNS = [f.name for f in CONTRACTS["fct_orders"].schema.fields]
-
-
-def _bucket(col: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(N_BUCKETS)).cast("int")
+FCT_SCHEMA = CONTRACTS["fct_orders"].schema
+MONTH = "order_month_start"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a month
 
 
 def _month(ts: str) -> Column:
-    return F.trunc(F.col(ts).cast("date"), "month")
-
+    return F.coalesce(F.trunc(F.col(ts).cast("date"), "month").cast("string"), F.lit(NO_MONTH))
 
-def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
 
+def _digests(df: DataFrame, kind: str, key: str, month: Column | None = None) -> DataFrame:
+    """(kind, id, month, digest): a digest of all rows of a key, whatever their order."""
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    groups = df.groupBy(F.col(key).alias("id"), (F.lit("") if month is None else month).alias("month"))
+    return groups.agg(F.xxhash64(F.sum(row), F.count(F.lit(1))).alias("digest")).select(F.lit(kind).alias("kind"), "id", "month", "digest")
 
-def _fingerprint(df: DataFrame, group: Column, kind: str) -> DataFrame:
-    """(kind, part, fp): an order-independent hash-sum and row count of each group of rows."""
-    return df.groupBy(group.cast("string").alias("part")).agg(
-        F.sum(_row_hash(df)).cast("string").alias("_sum"), F.count(F.lit(1)).alias("_n")
-    ).select(F.lit(kind).alias("kind"), "part", F.concat_ws(":", "_sum", F.col("_n").cast("string")).alias("fp"))
 
-
-def input_fingerprints(raw: RawTables) -> DataFrame:
-    regions = raw.regions
+def input_digests(raw: RawTables) -> DataFrame:
+    customers = ShopModels(raw).dim_customers
     return (
-        _fingerprint(raw.orders, _month("created_at"), "orders")
-        .unionByName(_fingerprint(raw.order_items, _bucket("order_id"), "lines"))
-        .unionByName(_fingerprint(raw.customers, _bucket("customer_id"), "customers"))
-        .unionByName(_fingerprint(regions, F.lit("all"), "regions"))
+        _digests(raw.orders, "order", "order_id", _month("created_at"))
+        .unionByName(_digests(raw.order_items, "lines", "order_id"))
+        .unionByName(_digests(customers, "customer", "customer_id"))
     )
 
 
-def _state_path(path: str) -> str:
-    return path.rstrip("/") + "_refresh_state"
-
-
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.hint("rebalance", PARTITION).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.partitionBy(PARTITION).parquet(path)
+def _changed_months(orders: DataFrame, now: DataFrame, before: DataFrame) -> set[str]:
+    """Months of the orders whose own rows, lines or customer differ between two sets of digests."""
+    keys = ["kind", "id", "month"]
+    # null ids belong to one group like any other
+    same = [now[k].eqNullSafe(before[k]) for k in keys]
+    differ = ~now["digest"].eqNullSafe(before["digest"])
+    changed = stage(now.join(before, same, "full").where(differ).select(*[F.coalesce(now[k], before[k]).alias(k) for k in keys]))
+    of = lambda kind, key: changed.where(F.col("kind") == kind).select(F.col("id").alias(key)).distinct()
+    placed = orders.select("order_id", "customer_id", _month("created_at").alias("month"))
+    months = (
+        changed.where("kind = 'order'").select("month")
+        .union(placed.join(of("lines", "order_id"), "order_id", "left_semi").select("month"))
+        .union(placed.join(of("customer", "customer_id"), "customer_id", "left_semi").select("month"))
+    )
+    return {r["month"] for r in months.distinct().collect()}  # as many rows as there are order months
 
 
-def _affected_months(raw: RawTables, stored: DataFrame, changed: list) -> set | None:
-    """Order months to recompute, or None when everything must be rebuilt."""
-    if any(r["kind"] == "regions" for r in changed):
+def _folders(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """The folder of each month of the current table; None where nothing is stored."""
+    version = current(spark, path)
+    if version == path:
         return None
-    months = {r["part"] for r in changed if r["kind"] == "orders"}
-    line_buckets = [int(r["part"]) for r in changed if r["kind"] == "lines"]
-    customer_buckets = [int(r["part"]) for r in changed if r["kind"] == "customers"]
-    touched = []
-    if line_buckets:
-        touched.append(raw.orders.where(_bucket("order_id").isin(line_buckets)).select(_month("created_at").alias("m")))
-        touched.append(stored.where(_bucket("order_id").isin(line_buckets)).select(F.col(PARTITION).alias("m")))
-    if customer_buckets:
-        touched.append(raw.orders.where(_bucket("customer_id").isin(customer_buckets)).select(_month("created_at").alias("m")))
-        touched.append(stored.where(_bucket("customer_id").isin(customer_buckets)).select(F.col(PARTITION).alias("m")))
-    for t in touched:
-        # at most one row per order month
-        months |= {r["m"].isoformat() if r["m"] is not None else None for r in t.distinct().collect()}
-    return months
+    return {r["month"]: r["folder"] for r in spark.read.parquet(f"{version}/months").collect()}
 
 
 def refresh_fct_orders(raw: RawTables, path: str) -> DataFrame:
     """Bring the stored fct_orders at ``path`` up to date with ``raw``; returns a one-row report."""
-    spark = raw.spark
-    state = _state_path(path)
-    fps = input_fingerprints(raw).checkpoint(eager=True)
-    hwm = raw.orders.agg(F.max("updated_at").alias("high_water_mark"))
-    months: set | None = None
-    if table_exists(spark, path) and table_exists(spark, f"{state}/fingerprints"):
-        old = read_table(spark, f"{state}/fingerprints")
-        same = F.col("n.kind") == F.col("o.kind")
-        diff = (
-            fps.alias("n")
-            .join(old.alias("o"), same & F.col("n.part").eqNullSafe(F.col("o.part")), "full")
-            .where(~F.col("n.fp").eqNullSafe(F.col("o.fp")))
-            .select(
-                F.coalesce(F.col("n.kind"), F.col("o.kind")).alias("kind"),
-                F.coalesce(F.col("n.part"), F.col("o.part")).alias("part"),
-            )
-        )
-        # bounded by the number of months plus 2 x N_BUCKETS + 1 rows
-        months = _affected_months(raw, read_table(spark, path), diff.collect())
-
-    if months is None:
-        rebuilt = ShopModels(raw).fct_orders.withColumn(PARTITION, _month("order_date"))
-        _write(rebuilt, path, dynamic=False)
-        mode, n_months = "full", -1
+    spark, version = raw.spark, new_version(path)
+    folders = _folders(spark, path)
+    input_digests(raw).write.parquet(f"{version}/digests")
+    now = spark.read.parquet(f"{version}/digests")
+    if folders is None:
+        mode, folders, months = "full", {}, None
+        orders = raw.orders
     else:
-        mode, n_months = "incremental", len(months)
-        if months:
-            listed = [m for m in months if m is not None]
-            in_scope = F.col("_m").isin(listed) if listed else F.lit(False)
-            if None in months:
-                in_scope = in_scope | F.col("_m").isNull()
-            orders = raw.orders.withColumn("_m", _month("created_at").cast("string")).where(in_scope).drop("_m")
-            lines = raw.order_items.join(orders.select("order_id"), "order_id", "left_semi")
-            rebuilt = (
-                ShopModels(raw.replace(raw_orders=orders, raw_order_items=lines))
-                .fct_orders.withColumn(PARTITION, _month("order_date"))
-                .checkpoint(eager=True)
-            )
-            present = {r[PARTITION].isoformat() if r[PARTITION] else None for r in rebuilt.select(PARTITION).distinct().collect()}
-            if present == months:
-                _write(rebuilt, path, dynamic=True)
-            else:
-                # a month lost all its orders: dynamic overwrite cannot empty a partition, so rewrite the table
-                stored = read_table(spark, path)
-                keep = ~F.col(PARTITION).cast("string").isin(listed) if listed else F.lit(True)
-                if None in months:
-                    keep = keep & F.col(PARTITION).isNotNull()
-                table = stored.where(keep).unionByName(rebuilt.select(*stored.columns)).checkpoint(eager=True)
-                _write(table, path, dynamic=False)
-
-    fps.write.mode("overwrite").parquet(f"{state}/fingerprints")
-    hwm.write.mode("overwrite").parquet(f"{state}/high_water_mark")
-    return spark.createDataFrame([(mode, n_months)], "mode string, rewritten_months int")
+        mode = "incremental"
+        months = _changed_months(raw.orders, now, spark.read.parquet(f"{current(spark, path)}/digests"))
+        orders = raw.orders.where(_month("created_at").isin(sorted(months)))
+        folders = {m: f for m, f in folders.items() if m not in months}
+    if months is None or months:
+        lines = raw.order_items if months is None else raw.order_items.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+        rebuilt = ShopModels(raw.replace(raw_orders=orders, raw_order_items=lines)).fct_orders.withColumn(MONTH, _month("order_date"))
+        rebuilt.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{version}/rows")
+        # a month that lost all its orders has no folder any more
+        written = [r["month"] for r in orders.select(_month("created_at").alias("month")).distinct().collect()]
+        folders |= {m: f"{version}/rows/{MONTH}={m}" for m in written}
+    listed = spark.createDataFrame(sorted(folders.items()), "month string, folder string")
+    listed.coalesce(1).write.parquet(f"{version}/months")
+    publish(spark, path, version)
+    return spark.createDataFrame([(mode, len(folders) if months is None else len(months))], "mode string, rewritten_months int")
 
 
 def read_fct_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*FCT_COLUMNS)
+    folders = sorted((_folders(spark, path) or {}).values())
+    return spark.read.schema(FCT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], FCT_SCHEMA)

@@ -7,7 +7,7 @@ nothing, so a stopped job resumes without loss or duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,9 @@ from ledgerline.plans import feed as feed_merge
 from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items, stg_orders
 from ledgerline.functions import MONEY, hour_start
 from ledgerline.schemas import RAW_SCHEMAS
-from ledgerline.sources.sinks import read_table, table_exists, write_table
+from ledgerline.sources.sinks import read_table, stage, table_exists, write_table
 from ledgerline.sources.tables import RawTables
+from ledgerline.sources.versions import new_version
 
 FEED_SCHEMA = RAW_SCHEMAS["order_updates"]
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
@@ -160,7 +161,14 @@ def _weighted(orders: DataFrame, weight: int) -> DataFrame:
     return completed.select("order_id", "customer_id", "order_month", F.lit(weight).alias("weight"))
 
 
-def completed_revenue(orders: DataFrame, totals: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
+def customer_geographies(customers: DataFrame, regions: DataFrame) -> DataFrame:
+    """The geography of every customer row, with how many rows of a customer have it."""
+    geographies = stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography")
+    located = stg_customers(customers).where("customer_id IS NOT NULL").join(geographies, "aws_region", "left")
+    return located.groupBy("customer_id", "geography").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def completed_revenue(orders: DataFrame, totals: DataFrame, geographies: DataFrame) -> DataFrame:
     """Revenue and number of completed orders per order month and geography, each order times its ``weight``.
 
     Totals and customers are first cut to those of ``orders``, so that a small
@@ -176,14 +184,13 @@ def completed_revenue(orders: DataFrame, totals: DataFrame, customers: DataFrame
             F.sum("weight").alias("n_orders"),
         )
     )
-    geographies = stg_aws_regions(regions).select(F.col("region_code").alias("aws_region"), "geography")
-    located = (
-        stg_customers(customers)
-        .join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
-        .join(geographies, "aws_region", "left")
-        .select("customer_id", "geography")
+    located = geographies.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
+    rows = F.coalesce(F.col("n_rows"), F.lit(1))  # an order of an unknown customer counts once, without geography
+    return _by_group(
+        per_customer.join(located, "customer_id", "left").select(
+            "order_month", "geography", (F.col("revenue") * rows).alias("revenue"), (F.col("n_orders") * rows).alias("n_orders")
+        )
     )
-    return _by_group(per_customer.join(located, "customer_id", "left"))
 
 
 def _by_group(parts: DataFrame) -> DataFrame:
@@ -192,10 +199,12 @@ def _by_group(parts: DataFrame) -> DataFrame:
     )
 
 
-def _store_revenue(revenue: DataFrame, sink_path: str, slot: int, batch_id: int) -> None:
-    """Store one batch's result as a single small file: at most one row per month and geography.
+def _store_revenue(revenue: DataFrame, sink_path: str, slot: int, batch_id: int, revision: int, geographies: str) -> None:
+    """Store a result as a single small file: at most one row per month and geography.
 
-    Groups without completed orders go; a row for the batch itself keeps even an empty result readable.
+    Every row names the last batch in it and the table of customer geographies it was computed with, so both
+    change in one step. Groups without completed orders go; a row for the result itself keeps even an empty one
+    readable.
     """
     marker = revenue.sparkSession.range(1).select(
         F.lit(None).cast("timestamp_ntz").alias("order_month"),
@@ -203,41 +212,77 @@ def _store_revenue(revenue: DataFrame, sink_path: str, slot: int, batch_id: int)
         F.lit(0).cast("decimal(28,2)").alias("revenue"),
         F.lit(0).cast("bigint").alias("n_orders"),
     )
-    rows = revenue.where("n_orders > 0").unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows = revenue.where("n_orders > 0").unionByName(marker).select(
+        "*", F.lit(revision).cast("bigint").alias("revision"), F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(geographies).alias("geographies")
+    )
     rows.coalesce(1).write.mode("overwrite").parquet(f"{sink_path}/slot={slot}")
 
 
-def _latest(spark: SparkSession, sink_path: str) -> tuple[int, int]:
-    """(batch_id, slot) of the last stored result."""
-    last = read_table(spark, sink_path).agg(F.max(F.struct("batch_id", "slot")).alias("last")).first()["last"]
-    return last["batch_id"], last["slot"]
+def _latest(spark: SparkSession, sink_path: str) -> Row:
+    """revision, batch_id, geographies and slot of the last stored result."""
+    return read_table(spark, sink_path).agg(F.max(F.struct("revision", "batch_id", "geographies", "slot")).alias("last")).first()["last"]
+
+
+def _change_revenue(spark: SparkSession, sink_path: str, last: Row, change: DataFrame, batch_id: int, geographies: str) -> None:
+    """Add ``change`` to the last result and store the sum in the slot that the last one does not use."""
+    previous = read_table(spark, f"{sink_path}/slot={last['slot']}").select("order_month", "geography", "revenue", "n_orders")
+    _store_revenue(_by_group(previous.unionByName(change)), sink_path, 1 - last["slot"], batch_id, last["revision"] + 1, geographies)
 
 
-def apply_revenue_batch(
-    batch: DataFrame, batch_id: int, state_path: str, sink_path: str, customers: DataFrame, regions: DataFrame
-) -> None:
+def _records_path(state_path: str, slot: int) -> str:
+    """The feed records of the batch whose result is in ``slot``."""
+    return f"{state_path}/records/slot={slot}"
+
+
+def apply_revenue_batch(batch: DataFrame, batch_id: int, state_path: str, sink_path: str) -> None:
     """Bring the stored revenue and the orders table up to date with one micro-batch.
 
     The revenue changes by what the batch's orders counted for after it less
     what they counted for before, so an order that is returned, or moves to
-    another month or customer, leaves its former group. The new result goes to
-    the slot that the previous one does not use, and only then do the records
-    enter the orders table. A batch that is run again therefore either starts
-    from the same two tables or finds its result stored and only merges its records.
+    another month or customer, leaves its former group. The batch's records and
+    the new result are stored first, and only then do the records enter the
+    orders table. A batch that is run again therefore either starts from the same
+    two tables or finds its result stored and only merges its records.
     """
     spark = batch.sparkSession
     orders_path = f"{state_path}/orders"
-    done, slot = _latest(spark, sink_path)
-    if batch_id > done:
+    last = _latest(spark, sink_path)
+    if batch_id > last["batch_id"]:
+        records = _records_path(state_path, 1 - last["slot"])
+        batch.write.mode("overwrite").parquet(records)
+        batch = spark.read.schema(batch.schema).parquet(records)
         before = feed_merge.stored_rows_of(spark, orders_path, batch)
         after = feed_merge.merge_winners(before.unionByName(feed_merge.feed_candidates(batch)))
         orders = _weighted(feed_merge.merge_winners(before), -1).unionByName(_weighted(after, 1))
-        change = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), customers, regions)
-        previous = read_table(spark, f"{sink_path}/slot={slot}").drop("batch_id")
-        _store_revenue(_by_group(previous.unionByName(change)), sink_path, 1 - slot, batch_id)
+        change = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), read_table(spark, last["geographies"]))
+        _change_revenue(spark, sink_path, last, change, batch_id, last["geographies"])
     feed_merge.merge_feed(spark, orders_path, batch)
 
 
+def move_customers(spark: SparkSession, state_path: str, sink_path: str, raw: RawTables) -> None:
+    """Correct the stored revenue for customers whose geography differs in the current export.
+
+    Their completed orders leave the old geographies and enter the new ones. Run it between batches, after each
+    customer export; ``start_revenue_by_region_month`` does so too.
+    """
+    last = _latest(spark, sink_path)
+    records = _records_path(state_path, last["slot"])
+    if table_exists(spark, records):  # a stop may have kept them out of the orders table
+        feed_merge.merge_feed(spark, f"{state_path}/orders", read_table(spark, records, FEED_SCHEMA))
+    before, current = read_table(spark, last["geographies"]), customer_geographies(raw.customers, raw.regions)
+    content = [F.count(F.lit(1)), F.expr("bit_xor(xxhash64(customer_id, geography, n_rows))")]
+    if before.agg(*content).first() == current.agg(*content).first():
+        return
+    path = new_version(f"{state_path}/geographies")
+    current.write.parquet(path)
+    after = read_table(spark, path)
+    moved = stage(before.exceptAll(after).union(after.exceptAll(before)).select("customer_id").distinct())
+    theirs = feed_merge.read_orders_table(spark, f"{state_path}/orders").join(moved, "customer_id", "left_semi")
+    totals = read_table(spark, f"{state_path}/order_totals")
+    change = completed_revenue(_weighted(theirs, -1), totals, before).unionByName(completed_revenue(_weighted(theirs, 1), totals, after))
+    _change_revenue(spark, sink_path, last, change, last["batch_id"], path)
+
+
 def start_revenue_by_region_month(
     stream: DataFrame,
     state_path: str,
@@ -248,25 +293,27 @@ def start_revenue_by_region_month(
 ) -> StreamingQuery:
     """Keep completed revenue per order month and geography current from the feed.
 
-    The first start stores the nightly orders, the line total of every order
-    and the revenue they give. State, sink and checkpoint belong together:
-    start all three afresh or none.
+    The first start stores the nightly orders, the line total of every order,
+    each customer's geography and the revenue they give; later ones first follow
+    customers who have moved. State, sink and checkpoint belong together: start
+    all three afresh or none.
     """
     spark = stream.sparkSession
-    if not table_exists(spark, sink_path):
+    if table_exists(spark, sink_path):
+        move_customers(spark, state_path, sink_path, raw)
+    else:
         feed_merge.create_orders_table(raw.orders, f"{state_path}/orders")
         write_table(order_totals(raw.order_items), f"{state_path}/order_totals")
+        geographies = new_version(f"{state_path}/geographies")
+        customer_geographies(raw.customers, raw.regions).write.parquet(geographies)
         orders = _weighted(feed_merge.read_orders_table(spark, f"{state_path}/orders"), 1)
-        totals = read_table(spark, f"{state_path}/order_totals")
-        _store_revenue(completed_revenue(orders, totals, raw.customers, raw.regions), sink_path, 0, -1)
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: apply_revenue_batch(batch, batch_id, state_path, sink_path, raw.customers, raw.regions)
-    )
+        revenue = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), read_table(spark, geographies))
+        _store_revenue(revenue, sink_path, 0, -1, 0, geographies)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_revenue_batch(batch, batch_id, state_path, sink_path))
     return _start(writer, checkpoint, available_now)
 
 
 def read_revenue_by_region_month(spark: SparkSession, sink_path: str) -> DataFrame:
     """The result after the last finished batch."""
-    _, slot = _latest(spark, sink_path)
-    rows = read_table(spark, f"{sink_path}/slot={slot}").where("n_orders > 0")
+    rows = read_table(spark, f"{sink_path}/slot={_latest(spark, sink_path)['slot']}").where("n_orders > 0")
     return rows.select("order_month", "geography", F.col("revenue").cast(MONEY).alias("total_revenue"))

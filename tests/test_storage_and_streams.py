@@ -161,6 +161,39 @@ def test_stream_revenue_survives_a_stop_between_its_writes(spark, small_folder,
     assert compare(streamed, duckdb_connection(small_folder), STREAM_REVENUE_BY_REGION_MONTH) == []
 
 
+def test_stream_revenue_follows_customers_who_move(spark, small_folder, folder, monkeypatch):
+    raw = RawTables(spark, small_folder)
+    regions = [r.region_code for r in raw.regions.collect()]
+    moved = raw.replace(
+        raw_customers=raw.customers.where("customer_id % 11 <> 0").withColumn(
+            "aws_region", F.when(F.col("customer_id") % 3 == 0, F.lit(regions[0])).when(F.col("customer_id") % 3 == 1, F.lit(regions[-1])).otherwise(F.col("aws_region"))
+        )
+    )
+
+    def run(tables):
+        streams.start_revenue_by_region_month(
+            streams.feed_stream(spark, f"{folder}/landing", 1), f"{folder}/states", f"{folder}/revenue", f"{folder}/ckpt", tables
+        ).awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    landing = _land(spark, small_folder, f"{folder}/landing", 2)
+    next(landing)
+    run(raw)
+    next(landing)
+    with monkeypatch.context() as patched:
+        patched.setattr(feed, "merge_feed", stop)  # after the result is stored, before the orders are
+        patched.setattr(streams, "move_customers", lambda *_: None)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run(raw)
+    run(moved)
+    merged = feed.merge_winners(feed.nightly_candidates(raw.orders).unionByName(feed.feed_candidates(raw.order_updates)))
+    orders = ShopModels(moved.replace(raw_orders=merged.select(*feed.ORDER_COLUMNS))).fct_orders.where("is_completed")
+    rebuilt = orders.groupBy("order_month", "geography").agg(F.coalesce(F.sum("order_revenue"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue"))
+    assert rows(streams.read_revenue_by_region_month(spark, f"{folder}/revenue")) == rows(rebuilt)
+
+
 def test_feed_merge_appends_and_compaction_keeps_the_content(spark, small_folder, folder):
     raw = RawTables(spark, small_folder)
     path = f"{folder}/orders"
@@ -193,6 +226,54 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_folder, folder):
     assert rows(incremental.read_fct_orders(spark, path)) == rows(ShopModels(changed).fct_orders)
 
 
+def test_one_changed_line_rewrites_one_month(spark, odd_folder, folder, monkeypatch):
+    raw, path = RawTables(spark, odd_folder), f"{folder}/fct_orders"
+    assert incremental.refresh_fct_orders(raw, path).first().mode == "full"
+    assert tuple(incremental.refresh_fct_orders(raw, path).first()) == ("incremental", 0)
+    dated = raw.orders.where("created_at is not null").groupBy("order_id").count().where("count = 1")
+    line = raw.order_items.join(dated, "order_id", "left_semi").where("quantity is not null").agg(F.min("order_item_id")).first()[0]
+    more = raw.replace(raw_order_items=raw.order_items.withColumn("quantity", F.when(F.col("order_item_id") == line, 77).otherwise(F.col("quantity"))))
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            incremental.refresh_fct_orders(more, path)
+    assert rows(incremental.read_fct_orders(spark, path)) == rows(ShopModels(raw).fct_orders)
+    assert tuple(incremental.refresh_fct_orders(more, path).first()) == ("incremental", 1)
+    assert rows(incremental.read_fct_orders(spark, path)) == rows(ShopModels(more).fct_orders)
+    # a month loses all its orders, and orders without a date are stored too
+    month = more.orders.where("created_at is not null").agg(F.date_trunc("month", F.min("created_at"))).first()[0]
+    fewer = more.replace(raw_orders=more.orders.where((F.date_trunc("month", "created_at") > F.lit(month)) | F.col("created_at").isNull()))
+    assert incremental.refresh_fct_orders(fewer, path).first().rewritten_months == 1
+    assert rows(incremental.read_fct_orders(spark, path)) == rows(ShopModels(fewer).fct_orders)
+
+
+def scanned_rows(df) -> int:
+    """Rows that the Parquet scan of ``df`` passed on."""
+    node = df._jdf.queryExecution().executedPlan()
+    df._jdf.queryExecution().toRdd().count()
+    while node.children().size():
+        node = node.children().apply(0)
+    return node.metrics().get("numOutputRows").get().value()
+
+
+def test_a_small_batch_reads_few_stored_orders(spark, folder):
+    orders = spark.range(600_000).selectExpr(
+        "id * 7 AS order_id", "id % 100 AS customer_id", "'pending' AS status", "timestamp_ntz'2026-01-01' AS created_at", "timestamp_ntz'2026-01-02' AS updated_at"
+    )
+    path = f"{folder}/orders"
+    feed.create_orders_table(orders, path)
+    batch = orders.where("order_id in (70, 77, 2100000)").selectExpr("order_id AS seq_no", "* except (status, updated_at)", "'completed' AS status", "timestamp_ntz'2026-01-03' AS updated_at")
+    found = feed.stored_rows_of(spark, path, batch)
+    assert found.count() == 3
+    assert 3 <= scanned_rows(read_table(spark, path).where(feed.near_ids(batch))) < 60_000
+    feed.merge_feed(spark, path, batch)
+    assert feed.read_orders_table(spark, path).where("status = 'completed'").count() == 3
+
+
 def test_partitioned_rewrite_replaces_whole_folder(spark, small_folder, folder):
     orders = ShopModels(RawTables(spark, small_folder)).fct_orders
     storage.write_orders_partitioned(orders, f"{folder}/o")
