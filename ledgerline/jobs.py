@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import MONEY
 from ledgerline.operators import checks
 from ledgerline.operators.dedupe import winners
-from ledgerline.plans import accounts, analytics, build, change_history, churn_model, cleaning, feed, quality, reviews, storage
+from ledgerline.plans import accounts, analytics, build, change_history, churn_model, cleaning, comparison, feed, quality, recommendations, reviews, storage
 from ledgerline.plans import metrics as m
 from ledgerline.plans import saved_queries as q
 from ledgerline.plans.models import ShopModels
@@ -535,6 +535,41 @@ def champion_kpis_by_geography(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.segment_kpis_by_geography(mm.int_orders_enriched, mm.fct_customer_lifetime_value, "champion", AS_OF)
 
 
+def clean_tables(raw: RawTables) -> RawTables:
+    """The raw tables with one row per customer, order and valid order line."""
+    return raw.replace(
+        raw_customers=cleaning.dedupe_raw_customers(raw.customers)[0],
+        raw_orders=cleaning.dedupe_raw_orders(raw.orders)[0],
+        raw_order_items=cleaning.quarantine_bad_order_lines(raw.order_items)[0],
+    )
+
+
+def customer_revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly revenue per geography by new, returning, growing, shrinking and lost customers, from clean tables."""
+    return reviews.customer_revenue_movements(ShopModels(clean_tables(RawTables(spark, folder)), AS_OF).fct_orders)
+
+
+def compare_order_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes in the order mart once it is built from clean tables with the change feed merged in."""
+    raw = RawTables(spark, folder)
+    both = feed.nightly_candidates(raw.orders).unionByName(feed.feed_candidates(raw.order_updates))
+    new = raw.replace(
+        raw_customers=cleaning.dedupe_raw_customers(raw.customers)[0],
+        raw_orders=feed.merge_winners(both).select(*feed.ORDER_COLUMNS),
+        raw_order_items=cleaning.quarantine_bad_order_lines(raw.order_items)[0],
+    )
+    review = f"{new_run_folder(spark, 'comparison')}/modified_orders"
+    return comparison.compare_versions(ShopModels(raw, AS_OF).fct_orders, ShopModels(new, AS_OF).fct_orders, "order_id", review)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every customer that they have not bought yet."""
+    mm = models(spark, folder)
+    return recommendations.recommend_products(
+        mm.raw.customers, recommendations.purchases(mm.stg_orders, mm.stg_order_items, mm.stg_products)
+    )
+
+
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Status periods of every order, from the change feed."""
     return change_history.order_status_history(RawTables(spark, folder).order_updates)

@@ -845,3 +845,57 @@ SELECT g.geography, g.m AS metric_time__month,
 FROM grid g LEFT JOIN growth r ON r.geography IS NOT DISTINCT FROM g.geography AND r.metric_time__month = g.m
 """
 )
+
+
+def _chain_over(**tables: str) -> str:
+    """The model chain with the rows of SQL statements in place of raw tables."""
+    chain = MODEL_CHAIN.strip()
+    for name, sql in tables.items():
+        chain = chain.replace(f"FROM {name})", f"FROM ({sql}) {name}_rows)")
+    return chain
+
+
+CUSTOMER_REVENUE_MOVEMENTS = f"""
+WITH {_chain_over(raw_customers=DEDUPE_RAW_CUSTOMERS, raw_orders=DEDUPE_RAW_ORDERS, raw_order_items=QUARANTINE_BAD_ORDER_LINES)},
+b AS (SELECT customer_id, geography, CAST(date_trunc('quarter', order_date) AS TIMESTAMP) AS q, coalesce(sum(order_revenue), 0) AS rev
+      FROM fct_orders WHERE is_completed AND customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+f AS (SELECT customer_id, min(q) AS first_q FROM b GROUP BY 1),
+p AS (SELECT coalesce(n.customer_id, o.customer_id) AS customer_id, coalesce(n.geography, o.geography) AS geography,
+             coalesce(n.q, o.q + INTERVAL 3 MONTH) AS q, o.rev AS opening, n.rev AS closing
+      FROM b n FULL JOIN b o ON n.customer_id = o.customer_id AND n.q = o.q + INTERVAL 3 MONTH),
+s AS (SELECT geography, q, coalesce(sum(opening), 0) AS opening,
+             coalesce(sum(closing) FILTER (WHERE q = first_q), 0) AS new,
+             coalesce(sum(closing) FILTER (WHERE opening IS NULL AND q > first_q), 0) AS again,
+             coalesce(sum(closing - opening) FILTER (WHERE closing > opening), 0) AS expansion,
+             coalesce(sum(opening - closing) FILTER (WHERE closing < opening), 0) AS contraction,
+             coalesce(sum(opening) FILTER (WHERE closing IS NULL), 0) AS lost,
+             coalesce(sum(closing), 0) AS closing
+      FROM p JOIN f USING (customer_id) WHERE q <= (SELECT max(q) FROM b) GROUP BY 1, 2)
+SELECT geography, q AS quarter_start, opening AS opening_revenue, new AS new_revenue, again AS returning_revenue,
+       expansion AS expansion_revenue, contraction AS contraction_revenue, lost AS lost_revenue, closing AS closing_revenue,
+       CASE WHEN opening > 0 THEN {_div("closing - new - again", "opening", 6, 2, 2)} END AS net_retention
+FROM s
+"""
+
+_ORDER_COLUMNS = (
+    "customer_id", "customer_name", "company", "aws_region", "region_name", "geography", "customer_tier", "status",
+    "is_completed", "order_date", "order_month", "item_count", "total_units", "order_revenue",
+)
+COMPARE_ORDER_MARTS = f"""
+WITH o AS (WITH {MODEL_CHAIN.strip()} SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM fct_orders),
+w AS (WITH {_chain_over(raw_customers=DEDUPE_RAW_CUSTOMERS, raw_orders=REFRESH_ORDERS_FROM_FEED, raw_order_items=QUARANTINE_BAD_ORDER_LINES)}
+      SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM fct_orders),
+repeated AS (SELECT order_id FROM o WHERE n > 1 UNION SELECT order_id FROM w WHERE n > 1),
+j AS (SELECT o.order_id AS old_id, w.order_id AS new_id,
+             {", ".join(f"o.{c} IS DISTINCT FROM w.{c} AS {c}" for c in _ORDER_COLUMNS)}
+      FROM (SELECT * FROM o ANTI JOIN repeated USING (order_id)) o FULL JOIN (SELECT * FROM w ANTI JOIN repeated USING (order_id)) w
+      ON o.order_id = w.order_id),
+m AS (SELECT * FROM j WHERE old_id IS NOT NULL AND new_id IS NOT NULL AND ({" OR ".join(_ORDER_COLUMNS)})),
+r AS (SELECT 'repeated' AS row_status, NULL AS column_name, count(*) AS n_orders FROM repeated
+      UNION ALL SELECT 'removed', NULL, count(*) FROM j WHERE new_id IS NULL
+      UNION ALL SELECT 'added', NULL, count(*) FROM j WHERE old_id IS NULL
+      UNION ALL SELECT 'identical', NULL, count(*) FROM j WHERE old_id = new_id AND NOT ({" OR ".join(_ORDER_COLUMNS)})
+      UNION ALL SELECT 'modified', NULL, count(*) FROM m
+      {" ".join(f"UNION ALL SELECT 'modified', '{c}', count(*) FROM m WHERE {c}" for c in _ORDER_COLUMNS)})
+SELECT row_status, CAST(column_name AS VARCHAR) AS column_name, n_orders FROM r WHERE n_orders > 0
+"""

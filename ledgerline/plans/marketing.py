@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date, midnight, ratio
@@ -30,18 +30,24 @@ def marketing_segment(ltv_segment, recent, total_orders) -> F.Column:
 
 def mart_customer_segments(
     fct_customer_lifetime_value: DataFrame,
-    fct_orders: DataFrame,
+    int_orders_enriched: DataFrame,
     as_of: str | dt.date,
     recency_days: int = RECENCY_DAYS,
 ) -> DataFrame:
-    """One row per lifetime-value row with recent activity, marketing segment and campaign flags."""
+    """One row per lifetime-value row with recent activity, marketing segment and campaign flags.
+
+    Recent orders are summed per customer before they meet any customer row, so a hot account joins as one row. The
+    order mart repeats an order for each row of its customer, and the number of recent orders counts them all.
+    """
     cutoff = midnight(as_date(as_of) - dt.timedelta(days=recency_days))
     recent_orders = (
-        fct_orders.where(F.col("is_completed") & (F.col("order_date") >= cutoff) & F.col("customer_id").isNotNull())
+        int_orders_enriched.where(F.col("is_completed") & (F.col("created_at") >= cutoff) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("_recent"))
+        .agg(F.max("created_at").alias("last_order_date"), F.count(F.lit(1)).alias("_orders"))
     )
-    joined = fct_customer_lifetime_value.join(recent_orders, "customer_id", "left")
+    rows = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    joined = fct_customer_lifetime_value.withColumn("_rows", rows).join(recent_orders, "customer_id", "left")
+    joined = joined.withColumn("_recent", F.col("_orders") * F.col("_rows")).drop("_orders", "_rows")
     orders_last_90d = F.coalesce(F.col("_recent"), F.lit(0))
     recent = orders_last_90d > 0
     seg = F.col("ltv_segment")

@@ -118,7 +118,7 @@ class ShopModels:
     # marketing
     @cached_property
     def mart_customer_segments(self) -> DataFrame:
-        return marketing.mart_customer_segments(self.fct_customer_lifetime_value, self.fct_orders, self.as_of)
+        return marketing.mart_customer_segments(self.fct_customer_lifetime_value, self.int_orders_enriched, self.as_of)
 
     @cached_property
     def mart_region_performance(self) -> DataFrame:

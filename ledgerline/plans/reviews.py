@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import MONEY, RATE, as_date, midnight, ratio
+from ledgerline.functions import MONEY, RATE, as_date, midnight, ratio, sum_or_zero
 from ledgerline.plans.metrics import customer_metrics, revenue_mom_growth, side_by_side
 
 
@@ -138,3 +138,52 @@ def segment_kpis_by_geography(
         F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
         "avg_ltv",
     )
+
+
+def customer_revenue_movements(fct_orders: DataFrame) -> DataFrame:
+    """What moved each geography's revenue from one quarter to the next, and its net revenue retention.
+
+    Expects one row per order. Orders are first summed per customer and quarter; a customer then adds to a quarter
+    as a new, returning or continuing buyer, and to the quarter after the last purchase as a lost one.
+    """
+    quarter = F.trunc(F.col("order_date").cast("date"), "quarter")
+    buyers = (
+        fct_orders.where(F.col("is_completed") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", "geography", quarter.alias("quarter"))
+        .agg(sum_or_zero(F.col("order_revenue")).alias("revenue"))
+    )
+    own = Window.partitionBy("customer_id").orderBy("quarter")
+    latest = F.max("quarter").alias("latest")
+    buyers = buyers.select(
+        "*", F.lag("quarter").over(own).alias("last_quarter"), F.lag("revenue").over(own).alias("last_revenue"), F.lead("quarter").over(own).alias("next_quarter")
+    )
+    after = F.add_months("quarter", 3)
+    stayed = F.col("last_quarter") == F.add_months("quarter", -3)
+    change = F.when(stayed, F.col("revenue") - F.col("last_revenue"))
+    nothing = F.lit(0)
+    bought = buyers.select(
+        "geography",
+        "quarter",
+        F.when(stayed, F.col("last_revenue")).alias("opening"),
+        F.when(F.col("last_quarter").isNull(), F.col("revenue")).alias("new"),
+        F.when(~stayed, F.col("revenue")).alias("returning"),
+        F.greatest(change, nothing).alias("expansion"),
+        F.greatest(-change, nothing).alias("contraction"),
+        nothing.alias("lost"),
+        F.col("revenue").alias("closing"),
+    )
+    left = buyers.where(F.col("next_quarter").isNull() | (F.col("next_quarter") > after)).select(
+        "geography", after.alias("quarter"), F.col("revenue").alias("opening"), F.col("revenue").alias("lost")
+    )
+    # a single row: the last quarter with any buyer
+    until = buyers.agg(latest)
+    rows = bought.unionByName(left, allowMissingColumns=True).join(F.broadcast(until), F.col("quarter") <= F.col("latest"))
+    parts = ("opening", "new", "returning", "expansion", "contraction", "lost", "closing")
+    sums = rows.groupBy("geography", "quarter").agg(*[sum_or_zero(F.col(c)).alias(f"{c}_revenue") for c in parts])
+    kept = F.col("closing_revenue") - F.col("new_revenue") - F.col("returning_revenue")
+    return sums.select(
+        "geography",
+        F.col("quarter").cast("timestamp_ntz").alias("quarter_start"),
+        *[f"{c}_revenue" for c in parts],
+        F.when(F.col("opening_revenue") > 0, ratio(kept, F.col("opening_revenue"), 6)).alias("net_retention"),
+    )

@@ -32,6 +32,7 @@ PAIRS = {
         "product_affinity_pairs", "churn_features", "run_data_tests", "revenue_by_category_month", "build_platform_marts",
         "product_return_rates", "order_status_history", "feed_latency_by_hour", "revenue_restatements",
         "customer_tier_migration", "resolve_customer_accounts", "champion_kpis_by_geography", "monthly_business_review",
+        "customer_revenue_movements", "compare_order_marts",
     ]
 }
 
