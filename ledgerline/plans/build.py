@@ -1,9 +1,8 @@
 """Mart builds: compute, check, store and report, in dependency order.
 
-Every mart is written once, as a new version of its table. While it is written, Spark counts its rows and the NULLs
-of its tested columns; its key is then checked on the written column, and readers are switched to the new version.
-A core mart whose key is broken stays unpublished. Later builds of the same run read what this run wrote, published
-or not, so they never mix in an older version.
+Every mart is written once, as a new version of its table. One pass over its tested columns then counts its rows and
+NULLs and checks its key, and readers are switched to the new version. A core mart whose key is broken stays unpublished. Later builds of
+the same run read what this run wrote, published or not, so they never mix in an older version.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.contracts import enforce_contract
@@ -60,7 +59,7 @@ def mart_path(root: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class WrittenMart:
-    """What was counted while a mart was written, and the rows whose key is NULL or repeated."""
+    """Rows, NULLs by tested column and revenue of a mart, and its rows whose key is NULL or repeated."""
 
     rows: int
     nulls: dict[str, int]
@@ -68,9 +67,18 @@ class WrittenMart:
     key_failures: int
 
 
-def _key_failures(df: DataFrame, key: str) -> int:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.where(F.col(key).isNull() | (F.col("_n") > 1)).agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+def _measure(mart: DataFrame, key: str | None, tested: Sequence[str]) -> WrittenMart:
+    """All counts of a written mart from one pass over its columns."""
+    counts = {"rows": F.count(F.lit(1))} | {f"null_{c}": F.count(F.when(F.col(c).isNull(), 1)) for c in tested}
+    if "total_revenue" in mart.columns:
+        counts["revenue"] = F.sum("total_revenue")
+    if key is None:
+        seen = mart.agg(*[value.alias(name) for name, value in counts.items()]).first().asDict()
+    else:
+        per_key = mart.groupBy(F.col(key).alias("_key")).agg(*[value.alias(name) for name, value in counts.items()])
+        broken = F.sum(F.when(F.col("_key").isNull() | (F.col("rows") > 1), F.col("rows")))
+        seen = per_key.agg(*[F.sum(name).alias(name) for name in counts], broken.alias("broken")).first().asDict()
+    return WrittenMart(seen["rows"] or 0, {c: seen[f"null_{c}"] or 0 for c in tested}, seen.get("revenue"), seen.get("broken") or 0)
 
 
 def _store(models: ShopModels, out: str, name: str) -> WrittenMart:
@@ -82,21 +90,12 @@ def _store(models: ShopModels, out: str, name: str) -> WrittenMart:
     elif name in MART_SCHEMAS:
         df = df.select([f.name for f in MART_SCHEMAS[name].fields])
     tested = DECLARED_TESTS[name].not_null if name in DECLARED_TESTS else ()
-    revenue = F.sum("total_revenue") if "total_revenue" in df.columns else F.max(F.lit(None).cast("decimal(18,2)"))
-    counted = Observation()
-    # counted in the task that writes a row, so a repeated task does not count twice
-    observed = df.observe(
-        counted, F.count(F.lit(1)).alias("rows"), revenue.alias("revenue"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in tested]
-    )
-    version = write_version(observed, mart_path(out, name), docs)
+    version = write_version(df, mart_path(out, name), docs)
     written = models.spark.read.schema(df.schema).parquet(version)
-    key = MART_KEYS.get(name)
-    failures = _key_failures(written, key) if key else 0
-    if contract is None or failures == 0:
+    mart = _measure(written, MART_KEYS.get(name), tested)
+    if contract is None or mart.key_failures == 0:
         publish(models.spark, mart_path(out, name), version)
     models.use(name, written)
-    seen = counted.get
-    mart = WrittenMart(seen["rows"], {c: seen[f"null_{c}"] for c in tested}, seen["revenue"], int(failures))
     models.written[name] = mart
     return mart
 
