@@ -90,7 +90,7 @@ def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None
     incoming = feed_candidates(order_updates).withColumn("_stored", F.lit(False))
     # the precedence covers every column, so a record that is stored already ties and loses
     best = winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
-    append_rows(_by_order(best.where(~F.col("_stored")).select(*STORED_COLUMNS)), path)
+    append_rows(best.where(~F.col("_stored")).select(*STORED_COLUMNS).sortWithinPartitions("order_id"), path)
 
 
 def compact_orders_table(spark: SparkSession, path: str) -> None:
