@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import MONEY
 from ledgerline.operators import checks
 from ledgerline.operators.dedupe import winners
-from ledgerline.plans import accounts, analytics, build, change_history, churn_model, cleaning, comparison, feed, quality, recommendations, reviews, storage
+from ledgerline.plans import accounts, analytics, build, change_history, churn_model, churn_training, cleaning, comparison, feed, quality, recommendations, reviews, storage
 from ledgerline.plans import metrics as m
 from ledgerline.plans import saved_queries as q
 from ledgerline.plans.models import ShopModels
@@ -612,3 +612,11 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's probability of no completed order in the next 90 days."""
     mm = models(spark, folder)
     return churn_model.churn_propensity(mm.raw.customers, mm.int_orders_enriched, AS_OF)
+
+
+def churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers' churn features at every past month end, as known then, with the outcome of the next 90 days."""
+    raw = RawTables(spark, folder)
+    return churn_training.churn_training_set(
+        raw.customers, raw.orders, raw.order_items, raw.order_updates, dt.date(2022, 1, 1), dt.date(2026, 9, 30)
+    )

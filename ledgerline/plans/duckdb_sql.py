@@ -899,3 +899,51 @@ r AS (SELECT 'repeated' AS row_status, NULL AS column_name, count(*) AS n_orders
       {" ".join(f"UNION ALL SELECT 'modified', '{c}', count(*) FROM m WHERE {c}" for c in _ORDER_COLUMNS)})
 SELECT row_status, CAST(column_name AS VARCHAR) AS column_name, n_orders FROM r WHERE n_orders > 0
 """
+
+# the plain way: every month end merges the orders known by then and computes the features from them
+CHURN_TRAINING_SET = _with(
+    f"""
+, cutoffs AS (
+  SELECT CAST(last_day(m) AS DATE) AS cutoff
+  FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2026-09-01', INTERVAL 1 MONTH) t(m)),
+candidates AS (
+  SELECT order_id, customer_id, status, created_at, updated_at, 0 AS src, CAST(NULL AS BIGINT) AS seq, updated_at AS known_at
+  FROM raw_orders
+  UNION ALL
+  SELECT order_id, customer_id, status, created_at, updated_at, 1, seq_no, emitted_at FROM order_updates),
+known AS (
+  SELECT * FROM cutoffs JOIN candidates ON known_at < cutoff + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY cutoff, order_id ORDER BY updated_at DESC NULLS LAST, src DESC,
+                             seq DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST,
+                             created_at DESC NULLS LAST) = 1),
+totals AS (SELECT order_id, sum(line_total) AS revenue FROM stg_order_items GROUP BY order_id),
+placed AS (
+  SELECT cutoff, customer_id, CAST(created_at AS DATE) AS day, revenue,
+         CAST(created_at AS DATE) > cutoff - INTERVAL 3 MONTH AS recent
+  FROM known LEFT JOIN totals USING (order_id)
+  WHERE lower(status) = 'completed' AND created_at < cutoff + INTERVAL 1 DAY),
+features AS (
+  SELECT cutoff, customer_id, count(*) AS orders_total, coalesce(sum(revenue), 0) AS revenue_total,
+         count(*) FILTER (WHERE recent) AS orders_3m, coalesce(sum(revenue) FILTER (WHERE recent), 0) AS revenue_3m,
+         max(day) AS last_day
+  FROM placed GROUP BY ALL),
+customers AS (SELECT customer_id, min(CAST(created_at AS DATE)) AS since FROM raw_customers GROUP BY customer_id),
+today AS ({REFRESH_ORDERS_FROM_FEED}),
+followed AS (
+  SELECT DISTINCT cutoff, customer_id FROM cutoffs
+  JOIN today ON CAST(created_at AS DATE) BETWEEN cutoff + 1 AND cutoff + 90 AND lower(status) = 'completed')
+SELECT f.cutoff, f.customer_id, orders_total, CAST(revenue_total AS DECIMAL(18,2)) AS revenue_total, orders_3m,
+       CAST(revenue_3m AS DECIMAL(18,2)) AS revenue_3m,
+       CAST(f.cutoff - last_day AS INTEGER) AS days_since_last_order, CAST(f.cutoff - since AS INTEGER) AS tenure_days,
+       n.cutoff IS NULL AS churned
+FROM features f JOIN customers c USING (customer_id)
+LEFT JOIN followed n ON n.cutoff = f.cutoff AND n.customer_id = f.customer_id
+"""
+)
+
+STREAM_OVERDUE_ORDERS = f"""
+SELECT order_id, valid_from AS pending_since, valid_to AS resolved_at, next_status AS resolved_status
+FROM (SELECT *, lead(status) OVER (PARTITION BY order_id ORDER BY valid_from) AS next_status FROM ({ORDER_STATUS_HISTORY}) h) p
+WHERE status = 'pending'
+  AND coalesce(valid_to, (SELECT max(emitted_at) FROM order_updates)) - valid_from > INTERVAL 168 HOURS
+"""

@@ -32,12 +32,12 @@ NIGHTLY, FEED = 0, 1
 ID_CELLS = 256  # parts of a batch's id span that are read or skipped
 
 
-def nightly_candidates(raw_orders: DataFrame) -> DataFrame:
-    return raw_orders.select(*ORDER_COLUMNS, F.lit(NIGHTLY).alias("_src"), F.lit(None).cast("bigint").alias("_seq_no"))
+def nightly_candidates(raw_orders: DataFrame, *others: Column) -> DataFrame:
+    return raw_orders.select(*ORDER_COLUMNS, F.lit(NIGHTLY).alias("_src"), F.lit(None).cast("bigint").alias("_seq_no"), *others)
 
 
-def feed_candidates(order_updates: DataFrame) -> DataFrame:
-    return order_updates.select(*ORDER_COLUMNS, F.lit(FEED).alias("_src"), F.col("seq_no").alias("_seq_no"))
+def feed_candidates(order_updates: DataFrame, *others: Column) -> DataFrame:
+    return order_updates.select(*ORDER_COLUMNS, F.lit(FEED).alias("_src"), F.col("seq_no").alias("_seq_no"), *others)
 
 
 def merge_winners(candidates: DataFrame) -> DataFrame:

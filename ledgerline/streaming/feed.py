@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import feed as feed_merge
-from ledgerline.plans.staging import stg_aws_regions, stg_customers, stg_order_items, stg_orders
+from ledgerline.plans.staging import order_totals, stg_aws_regions, stg_customers, stg_orders
 from ledgerline.functions import MONEY, hour_start
 from ledgerline.schemas import RAW_SCHEMAS
 from ledgerline.sources.sinks import read_table, stage, table_exists, write_table
@@ -32,7 +32,8 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 16)
     )
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run the writer's stream over what has arrived, or every minute."""
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -65,7 +66,7 @@ def append_to_change_log(batch: DataFrame, log_path: str) -> None:
 
 def start_feed_ingest(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land the feed into a change log with one row per seq_no; late records are kept."""
-    return _start(
+    return start_query(
         stream.writeStream.foreachBatch(lambda batch, _id: append_to_change_log(batch, log_path)),
         checkpoint,
         available_now,
@@ -80,7 +81,7 @@ def start_orders_upsert(
     spark: SparkSession, stream: DataFrame, orders_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Merge each micro-batch into the stored orders table (see ``ledgerline.plans.feed``)."""
-    return _start(
+    return start_query(
         stream.writeStream.foreachBatch(lambda batch, _id: feed_merge.merge_feed(spark, orders_path, batch)),
         checkpoint,
         available_now,
@@ -139,7 +140,7 @@ def start_changes_per_hour(
     """Keep status changes per hour current; the change log lives beside the sink."""
     log_path = sink_path.rstrip("/") + "_change_log"
     writer = stream.writeStream.foreachBatch(lambda batch, _id: apply_changes_batch(batch, log_path, sink_path))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_changes_per_hour(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -150,12 +151,6 @@ def read_changes_per_hour(spark: SparkSession, sink_path: str) -> DataFrame:
 # completed revenue per month and geography
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """Line revenue per order."""
-    priced = stg_order_items(lines).where(F.col("order_id").isNotNull())
-    return priced.groupBy("order_id").agg(F.sum("line_total").cast("decimal(18,2)").alias("order_revenue"))
-
-
 def _weighted(orders: DataFrame, weight: int) -> DataFrame:
     completed = stg_orders(orders).where("is_completed")
     return completed.select("order_id", "customer_id", "order_month", F.lit(weight).alias("weight"))
@@ -310,7 +305,7 @@ def start_revenue_by_region_month(
         revenue = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), read_table(spark, geographies))
         _store_revenue(revenue, sink_path, 0, -1, 0, geographies)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_revenue_batch(batch, batch_id, state_path, sink_path))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_revenue_by_region_month(spark: SparkSession, sink_path: str) -> DataFrame:

@@ -32,7 +32,7 @@ PAIRS = {
         "product_affinity_pairs", "churn_features", "run_data_tests", "revenue_by_category_month", "build_platform_marts",
         "product_return_rates", "order_status_history", "feed_latency_by_hour", "revenue_restatements",
         "customer_tier_migration", "resolve_customer_accounts", "champion_kpis_by_geography", "monthly_business_review",
-        "customer_revenue_movements", "compare_order_marts",
+        "customer_revenue_movements", "compare_order_marts", "churn_training_set",
     ]
 }
 
@@ -58,7 +58,7 @@ ODD_SUBSET = [
     "dedupe_raw_orders", "dedupe_raw_customers", "quarantine_bad_order_lines", "refresh_orders_from_feed",
     "product_affinity_pairs", "churn_features", "product_return_rates", "order_status_history", "feed_latency_by_hour",
     "revenue_restatements", "customer_tier_migration", "resolve_customer_accounts", "champion_kpis_by_geography",
-    "monthly_business_review",
+    "monthly_business_review", "churn_training_set",
 ]
 
 
