@@ -133,9 +133,12 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: one row per copy, numbered from 1 in ``mix_copy``.
 
-    Rows without a doc_id are told apart by text and source.
+    Rows without a doc_id are told apart by text and source. Other columns may have any name; a ``mix_copy`` that
+    ``docs`` has already, from an earlier mix, gives way to the new one.
     """
     key = row_key("text", "source")
-    copies = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    rows = docs.join(copies.dropDuplicates(["_id"]), key == F.col("_id"))
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("mix_copy"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    mix = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0")
+    copies = mix.select(F.col("doc_id").alias("key"), "copies").dropDuplicates(["key"])
+    columns = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "mix_copy"]
+    return rows.join(copies, "key").select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("mix_copy"))
