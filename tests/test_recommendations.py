@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ledgerline.plans import recommendations
 from ledgerline.plans.comparison import compare_versions
 from ledgerline.plans.models import ShopModels
 from ledgerline.plans.recommendations import numbered, purchases, recommend_products
@@ -51,6 +52,24 @@ def test_purchases_leave_out_products_no_longer_sold(spark, small_folder):
     assert found.join(models.stg_products.where("is_active = false"), "product_id", "left_semi").isEmpty()
 
 
+def test_blocks_of_customers_and_products_give_the_exact_best(spark, monkeypatch):
+    for name, size in {"USER_BLOCK": 30, "ITEM_BLOCK": 150, "SCORED_TOGETHER": 7, "COLUMN": 4}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    pick = random.Random(4)
+    vector = lambda: [float(pick.randint(-50, 50)) for _ in range(5)]
+    users = [(u, vector(), pick.sample(range(400), 60)) for u in range(70)]
+    items = [(i, vector()) for i in range(400)]
+    got = recommendations.best_products(
+        spark.createDataFrame(users, "user int, features array<float>, bought array<int>"),
+        spark.createDataFrame(items, "item int, features array<float>"), 10,
+    ).collect()
+    for user, taste, bought in users:
+        scores = {i: sum(a * b for a, b in zip(taste, v)) for i, v in items if i not in bought}
+        mine = sorted((r for r in got if r.user == user), key=lambda r: r["rank"])
+        assert [r.score for r in mine] == sorted(scores.values(), reverse=True)[:10]
+        assert all(scores[r.item] == r.score for r in mine) and len({r.item for r in mine}) == 10
+
+
 def test_numbers_are_dense_and_unique(spark):
     ids = spark.range(0, 5000).select((F.col("id") * 10**12).alias("id")).repartition(7)
     assert sorted(r.n for r in numbered(ids.union(ids), "id", "n").collect()) == list(range(5000))
