@@ -87,13 +87,14 @@ def _accepted_from(scored: DataFrame, precision: float) -> float:
     return limit
 
 
-def _accept_candidates(spans: DataFrame, sample: int, precision: float) -> DataFrame:
-    """Loose candidates that the trees accept, as (doc_id, start, end, kind)."""
+def _accept_candidates(spans: DataFrame, precision: float) -> DataFrame:
+    """Loose candidates that the trees accept, as (doc_id, start, end, kind).
+
+    Two thirds of all labelled spans train the trees, the rest set the score; a hash parts them, whatever the partitioning.
+    """
     features = spans.select("doc_id", "s.start", "s.end", "s.kind", "label", *_features(F.col("s")))
-    # a seeded sample: the rows with the smallest hashes, whatever the partitioning
-    known = features.where(F.col("label").isNotNull()).withColumn("pick", F.xxhash64("doc_id", "start", "kind"))
-    known = stored(known.orderBy("pick").limit(sample), "labelled-spans")
-    held_out = F.abs(F.col("pick") % 3) == 0
+    known = stored(features.where(F.col("label").isNotNull()), "labelled-spans")
+    held_out = F.abs(F.xxhash64("doc_id", "start", "kind") % 3) == 0
     none = features.where("false").select("doc_id", "start", "end", "kind")
     counts = {r["label"]: r["count"] for r in known.where(~held_out).groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -108,11 +109,11 @@ def _accept_candidates(spans: DataFrame, sample: int, precision: float) -> DataF
     return score(features.where(F.col("label").isNull())).where(F.col("score") >= limit).select("doc_id", "start", "end", "kind")
 
 
-def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """Personal data of each row of ``docs`` (doc_id, text): doc_id, base and spans.
 
     ``base`` holds the exact formats, ``spans`` these and the accepted candidates (kind ``likely``), both as
-    (rank, start, end, kind) in order of kind, then start. The trees learn from at most ``sample`` spans. Null
+    (rank, start, end, kind) in order of kind, then start. The trees learn from the spans of all rows. Null
     and empty texts have none; without both right and wrong spans to learn from, no candidate is accepted.
     """
     text = F.col("text")
@@ -153,7 +154,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
         found.select("doc_id", F.explode("wrong").alias("s"), F.lit(0.0).alias("label"))
     ).unionByName(found.select("doc_id", F.explode("loose").alias("s"), F.lit(None).cast("double").alias("label")))
     likely = (
-        _accept_candidates(spans, sample, precision)
+        _accept_candidates(spans, precision)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(F.lit(len(KINDS)).alias("rank"), "start", "end", "kind")).alias("likely"))
     )
