@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans import staging
+from ledgerline.plans.models import ShopModels
+from ledgerline.sources.tables import RawTables
 
 LAZY_JOBS = [
     "fct_orders", "fct_customer_lifetime_value", "fct_product_performance", "mart_customer_segments",
@@ -51,3 +54,13 @@ def test_partitioned_scan_prunes(spark, small_folder):
     plan = plan_text(storage.scan_orders_partitions(spark, path, "EMEA", dt.date(2025, 1, 1), dt.date(2025, 4, 1)))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "PartitionFilters: [" in scan and "isnotnull(geography" in scan
+
+
+def test_tasks_follow_the_number_of_order_lines(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(staging, "LINES_PER_TASK", 100)
+    models = ShopModels(RawTables(spark, small_folder))
+    n_lines = models.stg_order_items.count()
+    lines, orders = staging.dealt_by_order(models.stg_order_items, models.stg_orders)
+    assert lines.rdd.getNumPartitions() == orders.rdd.getNumPartitions() == n_lines // 100 + 1
+    sold = models.stg_order_items.where("product_id IS NOT NULL").count()
+    assert f", {sold // 100 + 1})" in plan_text(models.fct_product_performance)
