@@ -10,6 +10,9 @@ so its collisions cost time only. In each short list all documents are first com
 one, then those still apart with one picked by hash, which joins large groups of copies in linear time. Lists
 that still span several components are merged in full: pairs from different components that meet in enough
 short lists to reach T are probed.
+
+Most pairs share too little. Small counts of each document's shingles bound what a pair can share, so that only
+texts of pairs within the bound travel.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columnar import shingle_sets
-from ledgerline.llm.storage import few_ids, stored
+from ledgerline.llm.storage import BROADCAST_IDS, few_ids, stored
 from ledgerline.operators.components import connected_components
 
 BUCKETS = 1 << 18  # counters of the list-length sketch
+COUNTERS = 512  # bytes of a document's own sketch
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,24 +51,49 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _short_lists(lengths: np.ndarray) -> Callable:
-    """Entries (shingle, doc_id) of each document in its shortest inverted lists."""
+    """Entries (shingle, doc_id, n) of each document of n shingles in its shortest inverted lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = []
+            picked, sizes = [], []
             for shingles in shingle_sets(batch["text"]):
                 short = len(shingles) - (4 * len(shingles) + 4) // 5 + 1 if len(shingles) else 0
                 order = np.argsort(lengths[(shingles & np.uint64(BUCKETS - 1)).astype(np.int64)], kind="stable")
                 picked.append(shingles[order[:short]])
-            ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(p) for p in picked])
+                sizes.append(len(shingles))
+            entries = [len(p) for p in picked]
+            ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), entries)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(picked).view(np.int64) if picked else np.empty(0, np.int64)), pa.array(ids, pa.int64())],
-                ["shingle", "doc_id"],
+                [pa.array(np.concatenate(picked).view(np.int64) if picked else np.empty(0, np.int64)), pa.array(ids, pa.int64()), pa.array(np.repeat(sizes, entries), pa.int64())],
+                ["shingle", "doc_id", "n"],
             )
 
     return run
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each document fall to each of its counters; null where a count needs more than a byte."""
+    for batch in batches:
+        counts = [np.bincount((s % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) for s in shingle_sets(batch["text"])]
+        sketches = pa.array([c.astype(np.uint8).tobytes() if c.max() < 256 else None for c in counts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], sketches], ["doc_id", "sketch"])
+
+
+def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may link: two documents share no more than the smaller of both counts, summed over the counters."""
+    unknown = b"\0" * COUNTERS
+    for batch in batches:
+        x, y = (
+            np.frombuffer(b"".join(s or unknown for s in batch[name].to_pylist()), np.uint8).reshape(-1, COUNTERS)
+            for name in ("sketch_a", "sketch_b")
+        )
+        most = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        both = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+        open_ended = [batch[name].is_null().to_numpy(zero_copy_only=False) for name in ("sketch_a", "sketch_b")]
+        kept = (180 * most >= 80 * both) | open_ended[0] | open_ended[1]
+        yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(kept))
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shared shingles of each pair; each shingle of the smaller set is probed in the larger by binary search."""
     last, held = None, np.empty(0, np.uint64)
@@ -79,20 +108,24 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64())], ["a", "b", "shared"])
 
 
-def _with_distance(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Stored pairs (a, b, n_a, n_b) with their Jaccard distance and whether they link.
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Documents that are in a pair. Most are in none; where few are, only their texts are shuffled."""
+    return docs.select("doc_id", "text").join(few_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "doc_id", "left_semi")
 
-    Most documents are in no pair. Where few are, only their texts are shuffled.
-    """
-    ids = few_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    first = pairs.select("a", "b").join(texts, pairs["a"] == texts["doc_id"]).select("a", "b", F.col("text").alias("text_a"))
-    both = first.join(texts, first["b"] == texts["doc_id"]).select("a", "b", "text_a", F.col("text").alias("text_b"))
+
+def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both documents."""
+    a, b = (docs.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}")) for end in ("a", "b"))
+    return pairs.join(a, "a").join(b, "b")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the stored ``pairs`` (a, b, n_a, n_b) that link, as (a, b)."""
+    sketches = stored(_texts_of(pairs, docs).mapInArrow(_sketches, "doc_id long, sketch binary"), "sketches")
+    pairs = stored(_with_both(pairs, sketches, "sketch").mapInArrow(_within_bound, "a long, b long, n_a long, n_b long"), "pairs")
+    both = _with_both(pairs.select("a", "b"), _texts_of(pairs, docs), "text")
     shared = both.mapInArrow(_overlaps, "a long, b long, shared long")
-    union = F.col("n_a") + F.col("n_b") - F.col("shared")
-    return shared.join(pairs, ["a", "b"]).select(
-        "a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= 80 * union).alias("linked")
-    )
+    return shared.join(pairs, ["a", "b"]).where("100 * shared >= 80 * (n_a + n_b - shared)").select("a", "b")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -115,24 +148,22 @@ def link_similar(docs: DataFrame) -> DataFrame:
     members = stored(sets.join(classes, "digest").select("doc_id", "first", "n").distinct(), "classes")
     copies = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    # entries of short lists that hold several documents, with the first document of their list
-    lists = docs.mapInArrow(_short_lists(lengths), "shingle long, doc_id long")
-    head = F.min("doc_id").over(Window.partitionBy("shingle"))
-    many = F.max("doc_id").over(Window.partitionBy("shingle")) > head
-    entries = lists.select("shingle", "doc_id", head.alias("head"), many.alias("many")).where("many").drop("many")
-    entries = entries.join(members, "doc_id").select("shingle", F.col("first").alias("doc_id"), "n", "head")
-    heads = members.select(F.col("doc_id").alias("head"), F.col("first").alias("b"), F.col("n").alias("n_b"))
-    entries = stored(entries.join(heads, "head").select("shingle", "doc_id", "n", "b", "n_b").distinct(), "short-lists")
+    # entries of short lists that hold several documents, with the first one; a class is in them by its first document
+    others = members.groupBy("doc_id").agg(F.max("first").alias("first")).where("first < doc_id").select("doc_id")
+    firsts = docs.where("doc_id is not null").join(few_ids(others), "doc_id", "left_anti").select("doc_id", "text")
+    lists = firsts.mapInArrow(_short_lists(lengths), "shingle long, doc_id long, n long")
+    of_list = Window.partitionBy("shingle")
+    head, last = F.min(F.struct("doc_id", "n")).over(of_list), F.max("doc_id").over(of_list)
+    entries = lists.select("*", head.alias("head"), last.alias("last")).where("last > head.doc_id")
+    entries = stored(entries.select("shingle", "doc_id", "n", F.col("head.doc_id").alias("b"), F.col("head.n").alias("n_b")).distinct(), "short-lists")
 
     stars = entries.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()
-    near = stored(stars.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)"), "pairs")
-    compared = stored(_with_distance(near, docs), "compared")
-    links = compared.where("linked").select("a", "b")
-    components = stored(connected_components(copies.union(links)), "components")
+    near = stored(stars.where(_of_similar_size("n_a", "n_b")), "pairs")
+    components = stored(connected_components(copies.union(_linked(near, docs))), "components")
 
     for candidates in (_pivot_pairs, _merged_pairs):
-        pairs = stored(candidates(_open_lists(entries, components)), "pairs")
-        more = stored(_with_distance(pairs, docs).where("linked").select("a", "b"), "links")
+        entries = _open_lists(entries, components)
+        more = stored(_linked(stored(candidates(entries), "pairs"), docs), "links")
         if not more.isEmpty():
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.union(more))
@@ -142,23 +173,28 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
 
 def _open_lists(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """Entries of the lists that span several components, one for lists with the same documents.
+    """Entries of the lists that span several components, with the document's own one and marks of equal lists.
 
-    ``shared_lists`` holds all such lists of the document.
+    Components only grow, so lists that are closed once stay closed.
     """
-    placed = entries.select("shingle", "doc_id", "n").union(entries.select("shingle", "b", "n_b")).distinct()
-    placed = placed.join(components, placed["doc_id"] == components["node"], "left").select(
+    few = components.count() <= BROADCAST_IDS
+    own = components.select(F.col("node").alias("doc_id"), "component")
+    placed = entries.select("shingle", "doc_id", "n").join(F.broadcast(own) if few else own, "doc_id", "left").select(
         "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("own")
     )
-    lists = placed.groupBy("shingle").agg(
-        F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("size"),
-        F.expr("bit_xor(xxhash64(doc_id))").alias("x"), F.expr("bit_xor(xxhash64(doc_id, n))").alias("y"),
-    )
-    lists = lists.where("low <> high")
-    opened = stored(placed.join(lists, "shingle").select("shingle", "doc_id", "n", "own", "size", "x", "y"), "open-lists")
-    distinct = opened.groupBy("size", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle")
-    of_document = opened.groupBy("doc_id").agg(F.collect_list("shingle").alias("shared_lists"))
-    return stored(opened.join(distinct, "shingle").join(of_document, "doc_id").select("shingle", "doc_id", "n", "own", "shared_lists"), "open-lists")
+    of_list = Window.partitionBy("shingle")
+    marks = {
+        "low": F.min("own"), "high": F.max("own"), "size": F.count("*"),
+        "x": F.bit_xor(F.xxhash64("doc_id")), "y": F.bit_xor(F.xxhash64("doc_id", "n")),
+    }
+    lists = placed.select("*", *[mark.over(of_list).alias(name) for name, mark in marks.items()])
+    return stored(lists.where("low <> high").drop("low", "high"), "open-lists")
+
+
+def _different_lists(entries: DataFrame) -> DataFrame:
+    """``entries`` of one list for all that hold the same documents."""
+    one = entries.groupBy("size", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle")
+    return entries.join(few_ids(one), "shingle", "left_semi").select("shingle", "doc_id", "n", "own")
 
 
 def _of_similar_size(n: str, m: str) -> Column:
@@ -167,6 +203,7 @@ def _of_similar_size(n: str, m: str) -> Column:
 
 def _pivot_pairs(entries: DataFrame) -> DataFrame:
     """Each document with one picked by hash from each of its lists, if that is in another component."""
+    entries = _different_lists(entries)
     pivot = F.min_by(F.struct("doc_id", "n", "own"), F.xxhash64("doc_id", "shingle")).alias("p")
     pairs = entries.join(entries.groupBy("shingle").agg(pivot), "shingle").where("own <> p.own")
     return pairs.select(F.col("doc_id").alias("a"), F.col("p.doc_id").alias("b"), F.col("n").alias("n_a"), F.col("p.n").alias("n_b")).where(
@@ -180,6 +217,8 @@ def _merged_pairs(entries: DataFrame) -> DataFrame:
     What two documents share lies in the short lists of both, or in the long lists of the one whose short lists
     end first. So the short lists must hold what the longer of both long parts leaves of the required overlap.
     """
+    of_document = entries.groupBy("doc_id").agg(F.collect_list("shingle").alias("shared_lists"))
+    entries = stored(_different_lists(entries).join(of_document, "doc_id"), "open-lists")
     x, y = entries.alias("x"), entries.alias("y")
     required = F.ceil(4 * (F.col("x.n") + F.col("y.n")) / 9 - 1e-9)
     in_long_lists = F.ceil(0.8 * F.greatest("x.n", "y.n") - 1e-9) - 1
