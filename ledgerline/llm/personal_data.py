@@ -3,12 +3,16 @@
 Emails, IP addresses, card numbers and international phone numbers are found by pattern and checked (address
 parts, Luhn digit, digit counts). High-recall generators also propose looser spans: spelled-out emails, phone
 numbers without a country code, grouped account numbers. Gradient-boosted trees score these by format and
-context. They learn from spans of the exact formats against candidates that fail the same checks, and the
-score from which a candidate is accepted is set on held-out spans so that ``precision`` of those above it are right.
+context. They learn from all spans of the exact formats against all candidates that fail the same checks. The score from
+which a candidate is accepted is set so that ``precision`` of these spans above it are right, each judged by trees that
+have not seen it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,6 +33,7 @@ SPELLED_EMAIL = r"(?i)\b[a-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,63}
 LOOSE_NUMBER = r"(?<![\w+.])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,5}){2,5}(?![\w.])"
 CUES = r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|account|iban|address|\bip)\W{0,3}(no|number|is)?\W{0,3}$"
 FEATURES = ("length", "digits", "separators", "groups", "at_signs", "cue", "after_letter", "before_letter")
+FOLDS = 3
 
 
 def _digits(span: Column) -> Column:
@@ -77,8 +82,9 @@ def _features(span: Column) -> list[Column]:
 
 
 def _accepted_from(scored: DataFrame, precision: float) -> float:
-    """The lowest score from which ``precision`` of the held-out spans are right; above 1 if there is none."""
-    bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+    """The lowest score from which ``precision`` of the spans are right; above 1 if there is none."""
+    right = F.sum(F.col("weight") * F.col("label")).alias("right")
+    bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(F.sum("weight").alias("n"), right).collect()
     limit, n, right = 2.0, 0, 0.0
     for row in sorted(bins, key=lambda r: -r["bin"]):
         n, right = n + row["n"], right + row["right"]
@@ -87,26 +93,30 @@ def _accepted_from(scored: DataFrame, precision: float) -> float:
     return limit
 
 
+def _scorer(known: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What adds the score of trees that have learned from ``known``."""
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    trees = GBTClassifier(maxDepth=4, maxIter=10, seed=7, labelCol="label", weightCol="weight").fit(vectors.transform(known))
+    return lambda rows: trees.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
+
+
 def _accept_candidates(spans: DataFrame, precision: float) -> DataFrame:
     """Loose candidates that the trees accept, as (doc_id, start, end, kind).
 
-    Two thirds of all labelled spans train the trees, the rest set the score; a hash parts them, whatever the partitioning.
+    All labelled spans train the trees. To set the score, each fold of them is scored by trees that learned from the other folds;
+    a hash parts them, whatever the partitioning. Spans with equal features count as one of their number's weight.
     """
     features = spans.select("doc_id", "s.start", "s.end", "s.kind", "label", *_features(F.col("s")))
     known = stored(features.where(F.col("label").isNotNull()), "labelled-spans")
-    held_out = F.abs(F.xxhash64("doc_id", "start", "kind") % 3) == 0
-    none = features.where("false").select("doc_id", "start", "end", "kind")
-    counts = {r["label"]: r["count"] for r in known.where(~held_out).groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return none
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxDepth=4, maxIter=10, seed=7, labelCol="label").fit(vectors.transform(known.where(~held_out)))
-
-    def score(rows: DataFrame) -> DataFrame:
-        return trees.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
-
-    limit = _accepted_from(score(known.where(held_out)), precision)
-    return score(features.where(F.col("label").isNull())).where(F.col("score") >= limit).select("doc_id", "start", "end", "kind")
+    fold = F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(FOLDS)).alias("fold")
+    known = stored(known.groupBy(fold, "label", *FEATURES).agg(F.count("*").cast("double").alias("weight")), "weighted-spans")
+    folds_of = known.groupBy("label").agg(F.countDistinct("fold").alias("n")).collect()
+    if len(folds_of) < 2 or min(r["n"] for r in folds_of) < 2:  # the other folds may lack right or wrong spans
+        return features.where("false").select("doc_id", "start", "end", "kind")
+    parts = [_scorer(known.where(F.col("fold") != i))(known.where(F.col("fold") == i)) for i in range(FOLDS)]
+    limit = _accepted_from(reduce(DataFrame.union, parts), precision)
+    candidates = features.where(F.col("label").isNull())
+    return _scorer(known)(candidates).where(F.col("score") >= limit).select("doc_id", "start", "end", "kind")
 
 
 def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
