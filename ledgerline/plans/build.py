@@ -1,7 +1,7 @@
 """Mart builds: compute, check, store and report, in dependency order.
 
 Every mart is written once, as a new version of its table. One pass over its tested columns then counts its rows and
-NULLs and checks its key, and readers are switched to the new version. A core mart whose key is broken stays unpublished. Later builds of
+NULLs, another over its key column checks the key, and readers are switched to the new version. A core mart whose key is broken stays unpublished. Later builds of
 the same run read what this run wrote, published or not, so they never mix in an older version.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.contracts import enforce_contract
+from ledgerline.operators.dedupe import rows_per_key
 from ledgerline.plans import cleaning
 from ledgerline.plans.models import ShopModels
 from ledgerline.plans.quality import DECLARED_TESTS, SOURCE_TABLES, run_data_tests
@@ -68,17 +69,16 @@ class WrittenMart:
 
 
 def _measure(mart: DataFrame, key: str | None, tested: Sequence[str]) -> WrittenMart:
-    """All counts of a written mart from one pass over its columns."""
+    """All counts of a written mart from one pass over its columns, and its broken keys from the key column alone."""
     counts = {"rows": F.count(F.lit(1))} | {f"null_{c}": F.count(F.when(F.col(c).isNull(), 1)) for c in tested}
     if "total_revenue" in mart.columns:
         counts["revenue"] = F.sum("total_revenue")
-    if key is None:
-        seen = mart.agg(*[value.alias(name) for name, value in counts.items()]).first().asDict()
-    else:
-        per_key = mart.groupBy(F.col(key).alias("_key")).agg(*[value.alias(name) for name, value in counts.items()])
-        broken = F.sum(F.when(F.col("_key").isNull() | (F.col("rows") > 1), F.col("rows")))
-        seen = per_key.agg(*[F.sum(name).alias(name) for name in counts], broken.alias("broken")).first().asDict()
-    return WrittenMart(seen["rows"] or 0, {c: seen[f"null_{c}"] or 0 for c in tested}, seen.get("revenue"), seen.get("broken") or 0)
+    seen = mart.agg(*[value.alias(name) for name, value in counts.items()]).first().asDict()
+    broken = 0
+    if key is not None:
+        violations = rows_per_key(mart, key, seen["rows"]).where("key_value IS NULL OR n_rows > 1")
+        broken = violations.agg(F.sum("n_rows").alias("broken")).first()["broken"] or 0
+    return WrittenMart(seen["rows"], {c: seen[f"null_{c}"] for c in tested}, seen.get("revenue"), broken)
 
 
 def _store(models: ShopModels, out: str, name: str) -> WrittenMart:
