@@ -33,7 +33,7 @@ def rows_per_key(df: DataFrame, key: str, rows: int) -> DataFrame:
     return keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _split_shared(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_shared(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(rows that have their ``key`` to themselves, rows that share it or have none)."""
     shared = rows_per_key(df.where(F.col(key).isNotNull()), key, df.count()).where("n_rows > 1")
     shared = shared.select(F.col("key_value").alias("_shared")).checkpoint(eager=True)
@@ -51,13 +51,14 @@ def winners(df: DataFrame, key: str, order: Sequence[str | Column], columns: Seq
     count as one.
     """
     columns = list(columns or df.columns)
-    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order]
+    # each column travels once: named order columns are output columns too, and the key is the group
+    places = {c: f"_o{i}" for i, c in enumerate(order) if isinstance(c, str)} | {key: None}
     ranked = F.struct(
-        *[e.alias(f"_o{i}") for i, e in enumerate(order_exprs)],
-        *[F.col(c).alias(c) for c in columns],
+        *[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order)],
+        *[F.col(c).alias(c) for c in columns if c not in places],
     )
     best = df.groupBy(F.col(key).alias("_key")).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
+    return best.select(*[F.col("_key" if c == key else f"_best.{places.get(c, c)}").alias(c) for c in columns])
 
 
 def _row_equal(columns: Sequence[str], left: str, right: str) -> Column:
@@ -81,7 +82,7 @@ def split_winners(
     for the two outputs.
     """
     columns = df.columns
-    alone, shared = _split_shared(df, key)
+    alone, shared = split_shared(df, key)
     best = winners(shared, key, order, columns)
     copies = shared.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     marked = (
@@ -116,7 +117,7 @@ def validate_keyed_rows(
     account for every input row.
     """
     columns = df.columns
-    alone, shared = _split_shared(df, key)
+    alone, shared = split_shared(df, key)
     copies = shared.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = copies.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_versions"))
     marked = copies.join(per_key, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.dedupe import winners
+from ledgerline.operators.dedupe import split_shared, winners
 from ledgerline.sources.sinks import append_rows, read_table, write_table
 from ledgerline.schemas import RAW_SCHEMAS
 
@@ -56,7 +56,8 @@ def _by_order(df: DataFrame) -> DataFrame:
 
 def create_orders_table(raw_orders: DataFrame, path: str) -> None:
     """Store the nightly orders, one row per order, as the table that merges append to."""
-    write_table(_by_order(merge_winners(nightly_candidates(raw_orders))), path)
+    alone, shared = split_shared(nightly_candidates(raw_orders), "order_id")
+    write_table(_by_order(alone.select(*STORED_COLUMNS).unionByName(merge_winners(shared))), path)
 
 
 def near_ids(ids: DataFrame, key: str = "order_id") -> Column:
@@ -84,12 +85,21 @@ def stored_rows_of(spark: SparkSession, path: str, order_updates: DataFrame) ->
     return read_table(spark, path).where(near_ids(ids)).join(ids, "order_id", "left_semi").select(*STORED_COLUMNS)
 
 
-def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None:
-    """Append the change records that beat the stored row of their order; existing files stay as they are."""
-    stored = stored_rows_of(spark, path, order_updates).withColumn("_stored", F.lit(True))
+def merged_rows(stored: DataFrame, order_updates: DataFrame) -> DataFrame:
+    """The winning row of each order among its ``stored`` rows and change records; ``_stored`` tells which it is."""
+    stored = stored.withColumn("_stored", F.lit(True))
     incoming = feed_candidates(order_updates).withColumn("_stored", F.lit(False))
     # the precedence covers every column, so a record that is stored already ties and loses
-    best = winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
+    return winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
+
+
+def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None:
+    """Append the change records that beat the stored row of their order; existing files stay as they are."""
+    append_merged(merged_rows(stored_rows_of(spark, path, order_updates), order_updates), path)
+
+
+def append_merged(best: DataFrame, path: str) -> None:
+    """Append the rows of ``merged_rows`` that the table does not hold yet."""
     append_rows(best.where(~F.col("_stored")).select(*STORED_COLUMNS).sortWithinPartitions("order_id"), path)
 
 

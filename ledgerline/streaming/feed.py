@@ -246,12 +246,15 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state_path: str, sink_p
         records = _records_path(state_path, 1 - last["slot"])
         batch.write.mode("overwrite").parquet(records)
         batch = spark.read.schema(batch.schema).parquet(records)
-        before = feed_merge.stored_rows_of(spark, orders_path, batch)
-        after = feed_merge.merge_winners(before.unionByName(feed_merge.feed_candidates(batch)))
+        # the orders table is read once: its rows of the batch serve the revenue and the merge
+        before = stage(feed_merge.stored_rows_of(spark, orders_path, batch))
+        after = stage(feed_merge.merged_rows(before, batch))
         orders = _weighted(feed_merge.merge_winners(before), -1).unionByName(_weighted(after, 1))
         change = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), read_table(spark, last["geographies"]))
         _change_revenue(spark, sink_path, last, change, batch_id, last["geographies"])
-    feed_merge.merge_feed(spark, orders_path, batch)
+        feed_merge.append_merged(after, orders_path)
+    else:
+        feed_merge.merge_feed(spark, orders_path, batch)
 
 
 def move_customers(spark: SparkSession, state_path: str, sink_path: str, raw: RawTables) -> None:
@@ -301,7 +304,7 @@ def start_revenue_by_region_month(
         write_table(order_totals(raw.order_items), f"{state_path}/order_totals")
         geographies = new_version(f"{state_path}/geographies")
         customer_geographies(raw.customers, raw.regions).write.parquet(geographies)
-        orders = _weighted(feed_merge.read_orders_table(spark, f"{state_path}/orders"), 1)
+        orders = _weighted(read_table(spark, f"{state_path}/orders"), 1)  # just stored with one row per order
         revenue = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), read_table(spark, geographies))
         _store_revenue(revenue, sink_path, 0, -1, 0, geographies)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_revenue_batch(batch, batch_id, state_path, sink_path))
