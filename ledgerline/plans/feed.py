@@ -93,13 +93,13 @@ def merged_rows(stored: DataFrame, order_updates: DataFrame) -> DataFrame:
     return winners(stored.unionByName(incoming), "order_id", (*MERGE_PRECEDENCE, "_stored"), [*STORED_COLUMNS, "_stored"])
 
 
-def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame) -> None:
-    """Append the change records that beat the stored row of their order; existing files stay as they are."""
-    append_merged(merged_rows(stored_rows_of(spark, path, order_updates), order_updates), path)
+def merge_feed(spark: SparkSession, path: str, order_updates: DataFrame, best: DataFrame | None = None) -> None:
+    """Append the change records that beat the stored row of their order; existing files stay as they are.
 
-
-def append_merged(best: DataFrame, path: str) -> None:
-    """Append the rows of ``merged_rows`` that the table does not hold yet."""
+    ``best`` are their ``merged_rows``, where they are computed already.
+    """
+    if best is None:
+        best = merged_rows(stored_rows_of(spark, path, order_updates), order_updates)
     append_rows(best.where(~F.col("_stored")).select(*STORED_COLUMNS).sortWithinPartitions("order_id"), path)
 
 

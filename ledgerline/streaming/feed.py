@@ -241,7 +241,7 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state_path: str, sink_p
     """
     spark = batch.sparkSession
     orders_path = f"{state_path}/orders"
-    last = _latest(spark, sink_path)
+    last, after = _latest(spark, sink_path), None
     if batch_id > last["batch_id"]:
         records = _records_path(state_path, 1 - last["slot"])
         batch.write.mode("overwrite").parquet(records)
@@ -252,9 +252,7 @@ def apply_revenue_batch(batch: DataFrame, batch_id: int, state_path: str, sink_p
         orders = _weighted(feed_merge.merge_winners(before), -1).unionByName(_weighted(after, 1))
         change = completed_revenue(orders, read_table(spark, f"{state_path}/order_totals"), read_table(spark, last["geographies"]))
         _change_revenue(spark, sink_path, last, change, batch_id, last["geographies"])
-        feed_merge.append_merged(after, orders_path)
-    else:
-        feed_merge.merge_feed(spark, orders_path, batch)
+    feed_merge.merge_feed(spark, orders_path, batch, after)
 
 
 def move_customers(spark: SparkSession, state_path: str, sink_path: str, raw: RawTables) -> None:
