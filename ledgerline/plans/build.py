@@ -153,6 +153,8 @@ def build_all_marts(models: ShopModels, out: str) -> DataFrame:
     marketing = build_marketing_marts(models, out).select("model", "row_count", "written")
     finance = build_finance_marts(models, out).select("model", "row_count", "written")
 
+    models.store_shared(("int_customer_orders",))  # the one tested model that is neither a projection nor stored
+
     def tested(name: str) -> DataFrame:
         name = SOURCE_TABLES.get(name, name)
         return models.raw.table(name) if name in RAW_TABLES else models.model(name)
