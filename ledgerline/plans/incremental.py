@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans.core import int_orders_enriched
 from ledgerline.plans.models import ShopModels
 from ledgerline.schemas import CONTRACTS
 from ledgerline.sources.sinks import stage
@@ -88,7 +89,9 @@ def refresh_fct_orders(raw: RawTables, path: str) -> DataFrame:
         folders = {m: f for m, f in folders.items() if m not in months}
     if months is None or months:
         lines = raw.order_items if months is None else raw.order_items.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-        rebuilt = ShopModels(raw.replace(raw_orders=orders, raw_order_items=lines)).fct_orders.withColumn(MONTH, _month("order_date"))
+        models = ShopModels(raw.replace(raw_orders=orders, raw_order_items=lines))
+        models.use("int_orders_enriched", int_orders_enriched(models.stg_orders, models.stg_order_items, counted=raw.order_items))
+        rebuilt = models.fct_orders.withColumn(MONTH, _month("order_date"))
         rebuilt.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{version}/rows")
         # a month that lost all its orders has no folder any more
         written = [r["month"] for r in orders.select(_month("created_at").alias("month")).distinct().collect()]

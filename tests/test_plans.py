@@ -64,3 +64,15 @@ def test_tasks_follow_the_number_of_order_lines(spark, small_folder, monkeypatch
     assert lines.rdd.getNumPartitions() == orders.rdd.getNumPartitions() == n_lines // 100 + 1
     sold = models.stg_order_items.where("product_id IS NOT NULL").count()
     assert f", {sold // 100 + 1})" in plan_text(models.fct_product_performance)
+
+
+def test_order_sums_are_made_in_tasks_that_follow_the_number_of_lines(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(staging, "LINES_PER_TASK", 100)
+    raw = RawTables(spark, small_folder)
+    tasks = raw.order_items.count() // 100 + 1
+    for sums in (ShopModels(raw).int_orders_enriched, staging.order_totals(raw.order_items)):
+        plan = plan_text(sums)
+        dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
+        assert dealt and all(f", {tasks})" in line for line in dealt)
+        # no sums while scanning: those would hold as many orders as the scan has lines
+        assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
